@@ -15,7 +15,7 @@ NO_FIGURE_VALUES = ("", "NaN")
 
 def strict_date(text: Column) -> Column:
     """Parse ``yyyy-MM-dd`` text to a date; any other shape or an impossible date gives NULL."""
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def trimmed(text: Column) -> Column:

@@ -33,8 +33,7 @@ def densify_dates(df: DataFrame, date_col: str, keys: Sequence[str] = (), flag:
     joined and the key partitioning is reused by later windows on the same key.
     When ``flag`` is given it names a boolean column that is TRUE on added rows.
     """
-    w = _window(keys, date_col)
-    nxt = F.lead(date_col).over(w)
+    nxt = F.col("_next")
     gap = F.when(
         nxt > F.date_add(F.col(date_col), 1),
         F.sequence(F.date_add(F.col(date_col), 1), F.date_sub(nxt, 1)),
@@ -42,7 +41,8 @@ def densify_dates(df: DataFrame, date_col: str, keys: Sequence[str] = (), flag:
     others = [c for c in df.columns if c not in (*keys, date_col)]
     no_days = F.array().cast(f"array<{df.schema[date_col].dataType.simpleString()}>")
     days = F.concat(F.array(F.col(date_col)), F.coalesce(gap, no_days))
-    exploded = df.select(*keys, date_col, *others, F.explode(days).alias("_day"))
+    with_next = df.withColumn("_next", F.lead(date_col).over(_window(keys, date_col)))
+    exploded = with_next.select(*keys, date_col, *others, F.explode(days).alias("_day"))
     added = F.col("_day") != F.col(date_col)
     out = exploded.select(
         *keys,
