@@ -40,3 +40,41 @@ def gdp_eur_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
         "country_code", "year", "gdp_usd", "usd_per_eur",
         F.round(F.try_divide(F.col("gdp_usd"), F.col("usd_per_eur")) / F.lit(1e9), 2).alias("gdp_eur_billions"),
     )
+
+
+# ---------------------------------------------------------------- DuckDB statements
+
+def _daily_revenue_eur_sql() -> str:
+    from strata.plans.rates import TYPED_RATES_CTE
+    from strata.plans.trips import VALID_TRIPS_CTE
+
+    return TYPED_RATES_CTE + ", " + VALID_TRIPS_CTE.strip()[len("with "):] + """
+, daily as (
+  select pickup_date, count(*) as trip_count,
+         cast(sum(cast(total_amount as decimal(18,2))) as double) as revenue_usd
+  from valid group by pickup_date
+)
+select d.pickup_date, d.trip_count, d.revenue_usd, r.exchange_rate_filled as usd_per_eur,
+       round(d.revenue_usd / r.exchange_rate_filled, 2) as revenue_eur
+from daily d left join dense r
+  on r.base_currency = 'USD' and r.target_currency = 'EUR' and r.date = d.pickup_date
+"""
+
+
+def _gdp_eur_by_year_sql() -> str:
+    from strata.plans.indicator import RECORDS_CTE
+    from strata.plans.rates import TYPED_RATES_CTE
+
+    return TYPED_RATES_CTE + ", " + RECORDS_CTE.strip()[len("with "):] + """
+, yearly as (
+  select cast(year(date) as integer) as year,
+         cast(sum(cast(exchange_rate as decimal(18,6))) as double) / count(exchange_rate) as usd_per_eur
+  from dedup where currency = 'USD' and currency_denom = 'EUR' and exchange_rate is not null group by all
+)
+select g.country_code, g.year, g.gdp_usd, y.usd_per_eur, round(g.gdp_usd / y.usd_per_eur / 1e9, 2) as gdp_eur_billions
+from growth g join yearly y on g.year = y.year
+"""
+
+
+DAILY_REVENUE_EUR_SQL = _daily_revenue_eur_sql()
+GDP_EUR_BY_YEAR_SQL = _gdp_eur_by_year_sql()

@@ -202,3 +202,73 @@ def gdp_revision_log(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.col("_nonnull") > 0) & (F.col("_nonnull") < F.col("fetches")))
     return g.filter(changed).select("country_code", "year", "fetches", "first_value", "latest_value",
                                     "first_fetched_at", "latest_fetched_at")
+
+
+# ---------------------------------------------------------------- DuckDB statements
+
+RECORDS_CTE = """
+with classified as (
+  select *, case when json_valid(body) then json_type(case when json_valid(body) then body end, '$[1]') end
+              as second_type
+  from indicator_responses
+), records as (
+  select response_id, fetched_at,
+         unnest(cast(json_extract(case when second_type = 'ARRAY' then body end, '$[1]') as json[])) as r
+  from classified where second_type = 'ARRAY'
+), record_rows as (
+  select response_id, fetched_at, r->>'countryiso3code' as country_code, try_cast(r->>'date' as integer) as year,
+         cast(r->>'value' as double) as gdp_usd, r->'indicator'->>'id' as indicator_id
+  from records
+), latest as (
+  select country_code, year, gdp_usd from (
+    select *, row_number() over (partition by country_code, year order by fetched_at desc, response_id desc) as rn
+    from record_rows) where rn = 1
+), growth as (
+  select country_code, year, gdp_usd, round(gdp_usd / 1e9, 2) as gdp_usd_billions,
+         case when lag(gdp_usd) over w <> 0
+              then round((gdp_usd - lag(gdp_usd) over w) / lag(gdp_usd) over w * 100, 2) end as yoy_growth_pct
+  from latest window w as (partition by country_code order by year)
+)
+"""
+
+INDICATOR_RECORDS_SQL = RECORDS_CTE + """
+select response_id, fetched_at, country_code, year, gdp_usd, indicator_id from record_rows
+"""
+
+INDICATOR_RESPONSE_QUARANTINE_SQL = RECORDS_CTE + """
+select response_id, http_status, fetched_at,
+       case when not json_valid(body) then 'not_json' else 'no_record_list' end as reason
+from classified where second_type is distinct from 'ARRAY'
+"""
+
+LATEST_GROWTH_SQL = RECORDS_CTE + """
+select country_code, year, gdp_usd_billions, yoy_growth_pct from growth
+where yoy_growth_pct is not null order by year desc, country_code limit 3
+"""
+
+GDP_LATEST_GROWTH_BY_COUNTRY_SQL = RECORDS_CTE + """
+select country_code, year, yoy_growth_pct, gdp_usd_billions from (
+  select *, row_number() over (partition by country_code order by year desc) as rn
+  from growth where yoy_growth_pct is not null) where rn = 1
+"""
+
+GDP_GROWTH_LEADERS_SQL = RECORDS_CTE + """
+select year, rank, country_code, yoy_growth_pct from (
+  select *, cast(row_number() over (partition by year order by yoy_growth_pct desc, country_code) as integer) as rank
+  from growth where yoy_growth_pct is not null) where rank <= 3
+"""
+
+GDP_COVERAGE_SQL = RECORDS_CTE + """
+select country_code, min(year) as first_year, max(year) as last_year, count(*) as years_present,
+       count(*) filter (where gdp_usd is null) as null_values,
+       max(year) - min(year) + 1 - count(*) as missing_years
+from latest group by country_code
+"""
+
+GDP_REVISION_LOG_SQL = RECORDS_CTE + """
+select country_code, year, count(*) as fetches,
+       arg_min_null(gdp_usd, fetched_at) as first_value, arg_max_null(gdp_usd, fetched_at) as latest_value,
+       min(fetched_at) as first_fetched_at, max(fetched_at) as latest_fetched_at
+from record_rows group by country_code, year
+having count(distinct coalesce(cast(gdp_usd as varchar), '<null>')) > 1
+"""

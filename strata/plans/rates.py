@@ -199,3 +199,114 @@ def usd_eur_yearly_mean(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.col("currency") == BASE_CURRENCY) & (F.col("currency_denom") == TARGET_CURRENCY)
         & F.col("exchange_rate").isNotNull())
     return rows.groupBy(F.year("date").alias("year")).agg(exact_mean("exchange_rate", RATE_SCALE).alias("usd_per_eur"))
+
+
+# ---------------------------------------------------------------- DuckDB statements
+
+TYPED_RATES_CTE = r"""
+with typed as (
+  select source_file, line_number, downloaded_at, CURRENCY as currency, CURRENCY_DENOM as currency_denom,
+         case when regexp_matches(TIME_PERIOD, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+              then cast(try_strptime(TIME_PERIOD, '%Y-%m-%d') as date) end as date,
+         case when regexp_matches(trim(OBS_VALUE), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+              then cast(trim(OBS_VALUE) as double) end as exchange_rate,
+         TIME_PERIOD, OBS_VALUE
+  from rate_observations
+), dedup as (
+  select currency, currency_denom, date, exchange_rate, source_file, downloaded_at from (
+    select *, row_number() over (partition by currency, currency_denom, date
+                                 order by downloaded_at desc, source_file desc, line_number desc) as rn
+    from typed where date is not null) where rn = 1
+), bounds as (
+  select currency as base_currency, currency_denom as target_currency, min(date) as lo, max(date) as hi
+  from dedup group by all
+), spine as (
+  select base_currency, target_currency, cast(unnest(generate_series(lo, hi, interval 1 day)) as date) as date
+  from bounds
+), dense as (
+  select s.base_currency, s.target_currency, s.date, d.exchange_rate,
+         last_value(d.exchange_rate ignore nulls) over w as exchange_rate_filled,
+         last_value(case when d.exchange_rate is not null then s.date end ignore nulls) over w as last_observed_date
+  from spine s left join dedup d
+    on d.currency = s.base_currency and d.currency_denom = s.target_currency and d.date = s.date
+  window w as (partition by s.base_currency, s.target_currency order by s.date
+               rows between unbounded preceding and current row)
+), smoothed as (
+  select *,
+         floor((sum(cast(round(exchange_rate_filled * 1e6) as bigint)) over v + 5e1 * count(exchange_rate_filled) over v)
+               / (1e2 * nullif(count(exchange_rate_filled) over v, 0))) / 1e4 as exchange_rate_7d_avg
+  from dense
+  window v as (partition by base_currency, target_currency order by date rows between 6 preceding and current row)
+)
+"""
+
+RATE_ROWS_TYPED_SQL = TYPED_RATES_CTE + """
+select source_file, line_number, downloaded_at, currency, currency_denom, date, exchange_rate from typed
+"""
+
+RATE_QUARANTINE_SQL = TYPED_RATES_CTE + r"""
+select source_file, line_number, currency as CURRENCY, TIME_PERIOD, OBS_VALUE,
+       case when date is null then 'bad_date' else 'bad_value' end as reason
+from typed
+where date is null
+   or not (trim(OBS_VALUE) in ('', 'NaN') or regexp_matches(trim(OBS_VALUE), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'))
+"""
+
+RATES_DEDUPLICATED_SQL = TYPED_RATES_CTE + "select * from dedup"
+
+SILVER_RATES_ALL_SERIES_SQL = TYPED_RATES_CTE + """
+select base_currency, target_currency, date, exchange_rate, exchange_rate_filled, exchange_rate_7d_avg from smoothed
+"""
+
+FX_GAP_PROFILE_BY_SERIES_SQL = TYPED_RATES_CTE + """
+select base_currency, target_currency, count(*) as total_days, count(*) filter (where exchange_rate is null)
+         as missing_original, min(date) as date_from, max(date) as date_to
+from dense group by all
+"""
+
+STALE_FX_FILLS_SQL = TYPED_RATES_CTE + """
+select base_currency, target_currency, date, last_observed_date,
+       cast(date - last_observed_date as integer) as days_carried, exchange_rate_filled
+from dense where exchange_rate_filled is not null and date - last_observed_date > 4
+"""
+
+FX_MONTHLY_AVERAGE_SQL = TYPED_RATES_CTE + """
+select currency as base_currency, currency_denom as target_currency, cast(year(date) as integer) as year,
+       cast(month(date) as integer) as month, count(exchange_rate) as observed_days,
+       cast(sum(cast(exchange_rate as decimal(18,6))) as double) / count(exchange_rate) as avg_rate
+from dedup group by all
+"""
+
+FX_REVISION_CONFLICTS_SQL = TYPED_RATES_CTE + """
+, ordered as (
+  select *, first_value(exchange_rate) over w as earliest_value, last_value(exchange_rate) over w as latest_value
+  from typed where date is not null
+  window w as (partition by currency, currency_denom, date order by downloaded_at, source_file, line_number
+               rows between unbounded preceding and unbounded following)
+)
+select currency, currency_denom, date, count(distinct source_file) as files,
+       any_value(earliest_value) as earliest_value, any_value(latest_value) as latest_value
+from ordered group by all
+having count(distinct coalesce(cast(exchange_rate as varchar), '<null>')) > 1
+"""
+
+USD_EUR_LANDED_CTE = TYPED_RATES_CTE + """
+, landed as (
+  select date, exchange_rate from (
+    select *, row_number() over (partition by date order by downloaded_at desc, source_file desc, line_number desc)
+             as rn
+    from typed where currency = 'USD' and currency_denom = 'EUR' and date >= date '2024-01-01') where rn = 1
+)
+"""
+
+LATEST_FX_RATES_SQL = USD_EUR_LANDED_CTE + """
+select date, exchange_rate from landed order by date desc limit 5
+"""
+
+FX_GAP_PROFILE_SQL = USD_EUR_LANDED_CTE + """
+, usd_days as (
+  select cast(unnest(generate_series(min(date), max(date), interval 1 day)) as date) as date from landed)
+select count(*) as total_days, count(*) filter (where l.exchange_rate is null) as missing_original,
+       min(s.date) as date_from, max(s.date) as date_to
+from usd_days s left join landed l using (date)
+"""
