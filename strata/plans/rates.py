@@ -52,10 +52,16 @@ def typed_rates(raw: DataFrame) -> DataFrame:
     )
 
 
-def latest_download(typed: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key and date among rows with a date: the one from the latest download."""
+def latest_download(typed: DataFrame, keys: list[str], cluster_by_series: bool = False) -> DataFrame:
+    """One row per key and date among rows with a date: the one from the latest download.
+
+    With ``cluster_by_series`` the rows are first hash-partitioned by the series
+    keys alone, so the dedupe and any later window on the series share one shuffle.
+    """
     rows = typed.filter(F.col("date").isNotNull()).select(
         *keys, "date", "exchange_rate", "source_file", "downloaded_at", "line_number")
+    if cluster_by_series and keys:
+        rows = rows.repartition(*keys)
     return dedupe_latest(rows, [*keys, "date"], ["downloaded_at", "source_file", "line_number"])
 
 
@@ -85,8 +91,8 @@ def rate_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("source_file", "line_number", "CURRENCY", "TIME_PERIOD", "OBS_VALUE", "reason"))
 
 
-def rates_deduplicated_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    latest = latest_download(_typed(spark, base_dir), ["currency", "currency_denom"])
+def rates_deduplicated_rows(spark: SparkSession, base_dir: str, cluster_by_series: bool = False) -> DataFrame:
+    latest = latest_download(_typed(spark, base_dir), ["currency", "currency_denom"], cluster_by_series)
     return latest.select("currency", "currency_denom", "date", "exchange_rate", "source_file", "downloaded_at")
 
 
@@ -134,7 +140,8 @@ def silver_rates(spark: SparkSession, base_dir: str, at: dt.datetime | None = No
 
 def all_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dense daily series of every currency pair over the full history, with the last observed date."""
-    rows = as_series(rates_deduplicated_rows(spark, base_dir)).select(*SERIES_KEYS, "date", "exchange_rate")
+    rows = as_series(rates_deduplicated_rows(spark, base_dir, cluster_by_series=True)).select(
+        *SERIES_KEYS, "date", "exchange_rate")
     return daily_series(rows, SERIES_KEYS, "date", "exchange_rate")
 
 

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from strata.functions.codes import (
     CLEAN_PAYMENT_DEFAULT,
     CLEAN_PAYMENT_LABELS,
+    TRIP_LENGTH_BOUNDS,
+    TRIP_LENGTH_DEFAULT,
     bucketize,
     decode_codes,
 )
@@ -266,13 +268,20 @@ def vendor_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trip_type_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily counts of short, medium and long valid trips and their share of the day."""
-    from pyspark.sql import Window
-
-    counts = _valid(spark, base_dir).groupBy("pickup_date", "trip_type").agg(
-        F.count(F.lit(1)).alias("trip_count"))
-    day_total = F.sum("trip_count").over(Window.partitionBy("pickup_date"))
-    return counts.withColumn("share_pct", pct(F.col("trip_count"), day_total, 2))
+    """Daily counts of short, medium and long valid trips and their share of the day.
+
+    One aggregate per day counts every class (one shuffle, combined map-side);
+    the counts are then unpivoted into a row per class that occurs.
+    """
+    classes = [label for _, _, label in TRIP_LENGTH_BOUNDS] + [TRIP_LENGTH_DEFAULT]
+    per_day = _valid(spark, base_dir).groupBy("pickup_date").agg(
+        F.count(F.lit(1)).alias("_day_total"),
+        *[F.count_if(F.col("trip_type") == label).alias(f"_n{i}") for i, label in enumerate(classes)],
+    )
+    pairs = ", ".join(f"'{label}', _n{i}" for i, label in enumerate(classes))
+    rows = per_day.selectExpr("pickup_date", "_day_total", f"stack({len(classes)}, {pairs}) as (trip_type, trip_count)")
+    return rows.filter(F.col("trip_count") > 0).select(
+        "pickup_date", "trip_type", "trip_count", pct(F.col("trip_count"), F.col("_day_total"), 2).alias("share_pct"))
 
 
 def tip_share_by_payment(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -39,10 +39,16 @@ def test_trip_filters_and_columns_reach_the_scan(spark, sf001):
     assert "fare_amount" not in read_schema and "Airport_fee" not in read_schema
 
 
-def test_series_windows_are_partitioned_by_series(spark, sf001):
+def test_series_windows_share_one_shuffle_by_series(spark, sf001):
     text = plan_text(rates.silver_rates_all_series(spark, sf001))
     assert "SinglePartition" not in text
-    assert "hashpartitioning(base_currency" in text
+    exchanges = [line for line in text.splitlines() if "Exchange " in line]
+    assert len(exchanges) == 1 and "hashpartitioning(currency" in exchanges[0]
+
+
+def test_length_mix_needs_one_shuffle(spark, sf001):
+    text = plan_text(trips.trip_type_mix(spark, sf001))
+    assert len([line for line in text.splitlines() if "Exchange " in line]) == 1
 
 
 def test_hot_groups_are_aggregated_before_the_shuffle(spark, sf001):
