@@ -2,6 +2,7 @@
 
 from strata.operators.aggregates import (
     FACT_MEASURES,
+    catalog_row_counts,
     daily_aggregate,
     payment_summary,
     rejection_rate,
@@ -13,14 +14,19 @@ from strata.operators.calendar import (
     attach_date_key,
     calendar_names,
     calendar_parts,
+    date_hour,
     date_spine,
     dim_date_from,
+    lookup_date_key,
     spine_between,
 )
 from strata.operators.cleaning import (
     Rule,
+    cast_columns,
+    dedupe_by_key,
     dedupe_latest,
     failed_rules,
+    filter_bbox,
     filter_recent,
     filter_series_range,
     filter_valid,
@@ -32,6 +38,7 @@ from strata.operators.cleaning import (
     tag_constants,
     zone_trip_rules,
 )
+from strata.operators.merge import restrict_to_keys, upsert
 from strata.operators.ranking import latest_per_key, ranked_top_n, sort_rows, top_n, top_n_per_group
 from strata.operators.timeseries import (
     daily_series,
@@ -45,20 +52,24 @@ from strata.operators.timeseries import (
 )
 
 __all__ = [
-    "DIM_DATE_COLUMNS",
-    "FACT_MEASURES",
-    "Rule",
     "attach_date_key",
     "calendar_names",
     "calendar_parts",
+    "cast_columns",
+    "catalog_row_counts",
     "daily_aggregate",
     "daily_series",
     "date_bounds",
+    "date_hour",
     "date_spine",
+    "dedupe_by_key",
     "dedupe_latest",
     "densify_dates",
+    "DIM_DATE_COLUMNS",
     "dim_date_from",
+    "FACT_MEASURES",
     "failed_rules",
+    "filter_bbox",
     "filter_recent",
     "filter_series_range",
     "filter_valid",
@@ -68,11 +79,14 @@ __all__ = [
     "growth_pct",
     "lag_value",
     "latest_per_key",
+    "lookup_date_key",
     "moving_average",
     "payment_summary",
     "quarantine",
     "ranked_top_n",
     "rejection_rate",
+    "restrict_to_keys",
+    "Rule",
     "rule_failure_counts",
     "select_rename",
     "sort_rows",
@@ -83,5 +97,6 @@ __all__ = [
     "top_n",
     "top_n_per_group",
     "trip_measures",
+    "upsert",
     "zone_trip_rules",
 ]

@@ -93,3 +93,22 @@ def table_row_counts(spark: SparkSession, tables: dict[str, DataFrame | None]) -
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def catalog_row_counts(spark: SparkSession, names: list[str] | None = None, prefix: str | None = None) -> DataFrame:
+    """``(table_name, row_count)`` for named catalog tables or those starting with ``prefix``.
+
+    A named table that cannot be read reports NULL instead of failing the report.
+    """
+    wanted = list(names or [])
+    if prefix is not None:
+        wanted += sorted(t.name for t in spark.catalog.listTables() if t.name.startswith(prefix))
+    tables = {}
+    for name in wanted:
+        try:
+            tables[name] = spark.read.table(name)
+        except Exception:
+            tables[name] = None
+    if not tables:
+        return spark.createDataFrame([], "table_name string, row_count bigint")
+    return table_row_counts(spark, tables)

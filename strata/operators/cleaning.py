@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, DoubleType, FloatType
 
 from strata.functions.temporal import CITY_BOX, in_box
 
@@ -71,6 +72,46 @@ def all_pass(rules: Sequence[Rule]) -> Column:
     return cond
 
 
+def filter_bbox(
+    df: DataFrame,
+    points: Sequence[tuple[str, str]] = (("pickup_longitude", "pickup_latitude"),
+                                         ("dropoff_longitude", "dropoff_latitude")),
+    lon: tuple[float, float] = CITY_BOX["lon"],
+    lat: tuple[float, float] = CITY_BOX["lat"],
+) -> DataFrame:
+    """Rows whose every (longitude, latitude) point lies in the box, edges included; NULL fails."""
+    cond = F.lit(True)
+    for lon_col, lat_col in points:
+        cond = cond & in_box(F.col(lon_col), F.col(lat_col), lon, lat)
+    return df.filter(cond)
+
+
+def cast_columns(df: DataFrame, types: Mapping[str, DataType | str], date_format: str = "yyyy-MM-dd",
+                 strict: bool = False) -> DataFrame:
+    """Cast the named columns; text that does not parse gives NULL unless ``strict``.
+
+    Dates are parsed with ``date_format``.  A floating NaN becomes NULL, since
+    missing figures must not compare as numbers.  With ``strict`` a bad value
+    raises instead.
+    """
+    out = {}
+    for name, dtype in types.items():
+        target = dtype if isinstance(dtype, DataType) else _parse_type(df, dtype)
+        col = F.col(name)
+        if isinstance(target, DateType) and dict(df.dtypes)[name] == "string":
+            value = F.to_date(col, date_format) if strict else F.try_to_date(col, date_format)
+        else:
+            value = col.cast(target) if strict else col.try_cast(target)
+        if isinstance(target, (DoubleType, FloatType)):
+            value = F.when(~F.isnan(value), value)
+        out[name] = value
+    return df.withColumns(out)
+
+
+def _parse_type(df: DataFrame, ddl: str) -> DataType:
+    return df.sparkSession.createDataFrame([], f"x {ddl}").schema["x"].dataType
+
+
 def filter_valid(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Rows passing every rule."""
     return df.filter(all_pass(rules))
@@ -128,6 +169,19 @@ def filter_series_range(
     return df.filter(F.col(key_col).isin(*keys) & F.col(period_col).between(start, end))
 
 
+def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
+    """One row per key: the first by ``order_by`` ascending (by default all other columns).
+
+    Computed as a ``min_by`` aggregate, so partial winners merge before the shuffle.
+    A NULL in an ordering column sorts after every value.
+    """
+    others = [c for c in df.columns if c not in keys]
+    order = list(order_by) if order_by else others
+    rank = F.struct(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")) for c in order])
+    winner = F.min_by(F.struct(*others), rank).alias("_w")
+    return df.groupBy(*keys).agg(winner).select(*keys, "_w.*").select(*df.columns)
+
+
 def dedupe_latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """One row per key: the one with the greatest ``order_by`` values (NULLs lose).
 

@@ -65,9 +65,35 @@ def records_of(responses: DataFrame) -> DataFrame:
     )
 
 
-def latest_records(records: DataFrame) -> DataFrame:
-    """One row per (country_code, year): the record of the latest fetch."""
+def responses_from_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Landed response files, one response per file, shaped like the response table.
+
+    The file path stands for the request and its modification time for the
+    fetch time; ``response_id`` is a 63-bit hash of the path.
+    """
+    text = spark.read.option("wholetext", True).text(paths)
+    return text.select(
+        F.xxhash64(F.col("_metadata.file_path")).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("response_id"),
+        F.col("_metadata.file_path").alias("request"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("body"),
+    )
+
+
+def ingest_indicator_json(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Typed GDP records of landed JSON response files (``[metadata, records]`` each)."""
+    return records_of(responses_from_files(spark, paths))
+
+
+def latest_records(records: DataFrame, cluster_by_country: bool = False) -> DataFrame:
+    """One row per (country_code, year): the record of the latest fetch.
+
+    With ``cluster_by_country`` rows are first hash-partitioned by country, so
+    the dedupe and a later per-country window share one shuffle.
+    """
     rows = records.select("country_code", "year", "gdp_usd", "fetched_at", "response_id")
+    if cluster_by_country:
+        rows = rows.repartition("country_code")
     return dedupe_latest(rows, ["country_code", "year"], ["fetched_at", "response_id"])
 
 
@@ -106,8 +132,9 @@ def indicator_response_quarantine(spark: SparkSession, base_dir: str) -> DataFra
     return classified.filter(F.col("reason").isNotNull()).select("response_id", "http_status", "fetched_at", "reason")
 
 
-def bronze_indicator_all_rows(spark: SparkSession, base_dir: str, at: dt.datetime | None = None) -> DataFrame:
-    return land_indicator(latest_records(records_of(_responses(spark, base_dir))), at)
+def bronze_indicator_all_rows(spark: SparkSession, base_dir: str, at: dt.datetime | None = None,
+                              cluster_by_country: bool = False) -> DataFrame:
+    return land_indicator(latest_records(records_of(_responses(spark, base_dir)), cluster_by_country), at)
 
 
 def bronze_indicator_rows(spark: SparkSession, base_dir: str, at: dt.datetime | None = None,
@@ -133,7 +160,7 @@ def bronze_indicator_all(spark: SparkSession, base_dir: str, at: dt.datetime | N
 
 
 def silver_indicator_rows(spark: SparkSession, base_dir: str, at: dt.datetime | None = None) -> DataFrame:
-    return with_growth(bronze_indicator_all_rows(spark, base_dir, at), at)
+    return with_growth(bronze_indicator_all_rows(spark, base_dir, at, cluster_by_country=True), at)
 
 
 def silver_indicator(spark: SparkSession, base_dir: str, at: dt.datetime | None = None) -> DataFrame:
