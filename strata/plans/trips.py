@@ -294,6 +294,71 @@ def tip_share_by_payment(spark: SparkSession, base_dir: str) -> DataFrame:
     return sums.withColumn("tip_pct", pct(F.col("total_tip_amount"), F.col("total_fare_amount"), 2))
 
 
+# ---------------------------------------------------------------- feed quality reports
+
+# Pickup zones where the airport fee applies.
+AIRPORT_ZONES = (132, 138)
+
+# Amount columns that make up the amount charged.
+CHARGE_COMPONENTS = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+                     "improvement_surcharge", "congestion_surcharge", "Airport_fee")
+
+
+def airport_fee_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw trips by pickup class (airport zone or not) and airport-fee status, with the fees charged.
+
+    A fee outside the airport zones, or an airport pickup without one, shows a
+    meter misconfiguration; a missing fee marks an incomplete meter record.
+    """
+    raw = read_feed(spark, base_dir, "trip_records")
+    fee = F.col("Airport_fee")
+    return raw.groupBy(
+        F.when(F.col("PULocationID").isin(*AIRPORT_ZONES), "airport").otherwise("other").alias("pickup_class"),
+        F.when(fee.isNull(), "missing").when(fee == 0, "not_charged").otherwise("charged").alias("fee_status"),
+    ).agg(F.count(F.lit(1)).alias("trip_count"), exact_sum("Airport_fee").alias("total_fee"))
+
+
+def fare_component_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per pickup day, valid trips whose amount charged differs from the sum of its parts.
+
+    Parts are fare, extra, tax, tip, tolls and surcharges (a missing surcharge
+    counts as 0), added in DECIMAL so a cent of difference is a real one.
+    """
+    cents = "decimal(18,2)"
+    parts = None
+    for c in CHARGE_COMPONENTS:
+        term = F.coalesce(F.col(c), F.lit(0.0)).cast(cents)
+        parts = term if parts is None else parts + term
+    diff = F.abs(F.col("total_amount").cast(cents) - parts)
+    return _valid(spark, base_dir).groupBy("pickup_date").agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.count_if(diff > 0).alias("mismatched_trips"),
+        F.max(diff).cast("double").alias("max_difference"),
+    )
+
+
+def daily_net_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per pickup day: revenue of valid trips, reversals (rows with every amount negated) and the net.
+
+    Cleaning drops reversal rows because their total is negative, so the
+    cleaned revenue alone overstates what was kept; the net subtracts them.
+    """
+    raw = read_feed(spark, base_dir, "trip_records").filter(F.col(PICKUP).isNotNull())
+    valid = _all_zone_rules()
+    reversal = F.col("total_amount") < 0
+    daily = raw.groupBy(F.to_date(PICKUP).alias("pickup_date")).agg(
+        F.count_if(valid).alias("valid_trips"),
+        exact_sum(F.when(valid, F.col("total_amount"))).alias("valid_revenue"),
+        F.count_if(reversal).alias("reversals"),
+        exact_sum(F.when(reversal, F.col("total_amount"))).alias("reversed_amount"),
+    )
+    return daily.withColumn(
+        "net_revenue",
+        (F.coalesce(F.col("valid_revenue"), F.lit(0.0)).cast("decimal(18,2)")
+         + F.coalesce(F.col("reversed_amount"), F.lit(0.0)).cast("decimal(18,2)")).cast("double"),
+    )
+
+
 # ---------------------------------------------------------------- approximate reports
 
 def approx_daily_zone_coverage(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -450,3 +515,40 @@ select VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, t
        tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, Airport_fee, count(*) as copies
 from trip_records group by all having count(*) > 1
 """
+
+AIRPORT_FEE_AUDIT_SQL = """
+select case when PULocationID in (132, 138) then 'airport' else 'other' end as pickup_class,
+       case when Airport_fee is null then 'missing' when Airport_fee = 0 then 'not_charged' else 'charged' end
+         as fee_status,
+       count(*) as trip_count, cast(sum(cast(Airport_fee as decimal(18,2))) as double) as total_fee
+from trip_records group by all
+"""
+
+FARE_COMPONENT_CHECK_SQL = VALID_TRIPS_CTE + """
+, diffs as (
+  select pickup_date,
+         abs(cast(total_amount as decimal(18,2)) - (
+           cast(fare_amount as decimal(18,2)) + cast(extra as decimal(18,2)) + cast(mta_tax as decimal(18,2))
+           + cast(tip_amount as decimal(18,2)) + cast(tolls_amount as decimal(18,2))
+           + cast(improvement_surcharge as decimal(18,2))
+           + cast(coalesce(congestion_surcharge, 0) as decimal(18,2))
+           + cast(coalesce(Airport_fee, 0) as decimal(18,2)))) as diff
+  from valid
+)
+select pickup_date, count(*) as trip_count, count(*) filter (where diff > 0) as mismatched_trips,
+       cast(max(diff) as double) as max_difference
+from diffs group by all
+"""
+
+DAILY_NET_REVENUE_SQL = f"""
+select pickup_date, valid_trips, valid_revenue, reversals, reversed_amount,
+       cast(cast(coalesce(valid_revenue, 0) as decimal(18,2)) + cast(coalesce(reversed_amount, 0) as decimal(18,2))
+            as double) as net_revenue
+from (
+  select cast(tpep_pickup_datetime as date) as pickup_date,
+         count(*) filter (where {ZONE_RULES_SQL}) as valid_trips,
+         cast(sum(cast(total_amount as decimal(18,2))) filter (where {ZONE_RULES_SQL}) as double) as valid_revenue,
+         count(*) filter (where total_amount < 0) as reversals,
+         cast(sum(cast(total_amount as decimal(18,2))) filter (where total_amount < 0) as double) as reversed_amount
+  from trip_records where tpep_pickup_datetime is not null group by all)
+"""

@@ -25,6 +25,9 @@ CASES = {
     "vendor_daily_summary": (trips.vendor_daily_summary, trips.VENDOR_DAILY_SUMMARY_SQL),
     "trip_type_mix": (trips.trip_type_mix, trips.TRIP_TYPE_MIX_SQL),
     "tip_share_by_payment": (trips.tip_share_by_payment, trips.TIP_SHARE_BY_PAYMENT_SQL),
+    "airport_fee_audit": (trips.airport_fee_audit, trips.AIRPORT_FEE_AUDIT_SQL),
+    "fare_component_check": (trips.fare_component_check, trips.FARE_COMPONENT_CHECK_SQL),
+    "daily_net_revenue": (trips.daily_net_revenue, trips.DAILY_NET_REVENUE_SQL),
     "dim_date_trip_span": (gold.dim_date_trip_span, gold.DIM_DATE_TRIP_SPAN_SQL),
     "payment_summary": (gold.payment_summary_report, gold.PAYMENT_SUMMARY_SQL),
     "monthly_payment_revenue": (gold.monthly_payment_revenue, gold.MONTHLY_PAYMENT_REVENUE_SQL),
