@@ -18,6 +18,13 @@ from strata.plans.trips import valid_trips
 from strata.sources.readers import read_feed
 
 
+# Jobs of this module that take (spark, base_dir).
+JOBS = (
+    "daily_revenue_eur",
+    "gdp_eur_by_year",
+)
+
+
 def daily_revenue_eur(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily valid-trip revenue in dollars and in euros at that day's forward-filled USD per EUR rate."""
     daily = valid_trips(read_feed(spark, base_dir, "trip_records")).groupBy("pickup_date").agg(

@@ -51,6 +51,19 @@ FACT_COLUMNS = ["pickup_date", "payment_type", *FACT_MEASURES,
 ENRICHED_COLUMNS = [*FACT_COLUMNS, "payment_type_name", "payment_description"]
 
 
+# Jobs of this module that take (spark, base_dir).
+JOBS = (
+    "fact_daily",
+    "fact_daily_enriched",
+    "fact_daily_geo",
+    "dim_date_trip_span",
+    "payment_summary_report",
+    "monthly_payment_revenue",
+    "weekday_profile",
+    "fact_calendar_misses",
+)
+
+
 def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
     """The calendar dimension, one row per day from ``start`` to ``end``."""
     return dim_date_from(date_spine(spark, start, end))

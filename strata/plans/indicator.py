@@ -31,6 +31,21 @@ REQUEST_LAST_YEAR = 2024
 RECORD_FIELDS = ["country_code", "year", "gdp_usd", "indicator_id"]
 
 
+# Jobs of this module that take (spark, base_dir).
+JOBS = (
+    "indicator_records",
+    "indicator_response_quarantine",
+    "bronze_indicator",
+    "bronze_indicator_all",
+    "silver_indicator",
+    "latest_growth",
+    "gdp_latest_growth_by_country",
+    "gdp_growth_leaders",
+    "gdp_coverage",
+    "gdp_revision_log",
+)
+
+
 def _parsed(body: Column) -> Column:
     return F.try_parse_json(body)
 

@@ -44,6 +44,12 @@ RATE_TABLE_COLUMNS = [*RATE_KEYS, "exchange_rate", "source_file"]
 
 # ---------------------------------------------------------------- daily fact
 
+# Jobs of this module that take (spark, base_dir).
+JOBS = (
+    "fx_rates_merge",
+)
+
+
 def _cleaned_history(spark: SparkSession, root: str) -> DataFrame | None:
     store = TableStore(spark, f"{root}/cleaned")
     paths = [p for p in (store.current_path(b) for b in list_subdirs(spark, store.root)) if p]

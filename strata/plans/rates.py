@@ -39,6 +39,23 @@ SILVER_COLUMNS = ["date", "exchange_rate", "exchange_rate_filled", "exchange_rat
 RATE_SCALE = 6
 
 
+# Jobs of this module that take (spark, base_dir).
+JOBS = (
+    "rate_rows_typed",
+    "rate_quarantine",
+    "rates_deduplicated",
+    "bronze_rates",
+    "silver_rates",
+    "silver_rates_all_series",
+    "fx_gap_profile",
+    "fx_gap_profile_by_series",
+    "latest_fx_rates",
+    "fx_monthly_average",
+    "fx_revision_conflicts",
+    "stale_fx_fills",
+)
+
+
 def typed_rates(raw: DataFrame) -> DataFrame:
     """Every raw row typed: strict date and decimal rate, NULL where the text does not parse."""
     return raw.select(

@@ -17,9 +17,10 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators.aggregates import table_row_counts
-from strata.plans.gold import dim_date, enrich_fact, fact_from_trips, ENRICHED_COLUMNS
+from strata.plans.gold import ENRICHED_COLUMNS, dim_date, enrich_fact, fact_from_trips
 from strata.plans.indicator import bronze_indicator_rows, with_growth
 from strata.plans.rates import bronze_rates_rows, silver_rates_from
 from strata.plans.trips import clean_zone_trips, land
@@ -42,6 +43,12 @@ TABLE_ORDER = [
 ]
 
 
+# Jobs of this module that take (spark, base_dir).
+JOBS = (
+    "full_refresh",
+)
+
+
 def run_id_for(at: dt.datetime | None) -> str:
     """A sortable run id: the pinned clock when given, else the current time, in microseconds."""
     micros = int(at.timestamp() * 1_000_000) if at is not None else time.time_ns() // 1000
@@ -89,8 +96,6 @@ def run_full_refresh(spark: SparkSession, base_dir: str, store: TableStore, at:
 
 def _check_fact(silver: DataFrame, fact: DataFrame) -> None:
     """The fact's trip counts must add up to the cleaned trips."""
-    from pyspark.sql import functions as F
-
     cleaned = silver.count()
     counted = fact.agg(F.sum("trip_count")).first()[0] or 0
     if cleaned != counted:

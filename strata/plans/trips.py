@@ -67,6 +67,37 @@ SILVER_GPS_COLUMNS = [
 
 # ---------------------------------------------------------------- transforms
 
+# Jobs of this module that take (spark, base_dir).
+JOBS = (
+    "bronze_trips",
+    "bronze_gps_trips",
+    "silver_trips",
+    "silver_trips_geo",
+    "trip_quarantine",
+    "gps_trip_quarantine",
+    "rejection_rate_report",
+    "rejection_by_rule",
+    "daily_rejection_rate",
+    "gps_box_rejections",
+    "trip_exact_repeats",
+    "hourly_demand",
+    "zone_hour_profile",
+    "zone_pair_flows",
+    "zone_daily_fact",
+    "top_pickup_zones",
+    "vendor_daily_summary",
+    "trip_type_mix",
+    "tip_share_by_payment",
+    "airport_fee_audit",
+    "fare_component_check",
+    "daily_net_revenue",
+    "approx_daily_zone_coverage",
+    "approx_distinct_routes",
+    "approx_duration_quantiles",
+    "approx_fare_quantiles_by_payment",
+)
+
+
 def land(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:
     """The raw rows unchanged, with the landing time as ``ingestion_timestamp``."""
     return raw.withColumn("ingestion_timestamp", run_time(at))
