@@ -11,6 +11,7 @@ country-year recurs once per fetch, a handful of times at most.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from strata.sources.readers import read_feed
 from strata.sources.storage import warehouse_dir
 from strata.sources.tables import TableStore
 
+log = logging.getLogger(__name__)
+
 # The single-country request the raw GDP table was built for.
 REQUEST_COUNTRIES = ("USA",)
 REQUEST_FIRST_YEAR = 2019
@@ -160,18 +163,26 @@ def bronze_indicator_rows(spark: SparkSession, base_dir: str, at: dt.datetime |
     return land_indicator(latest_records(records), at)
 
 
-def bronze_indicator(spark: SparkSession, base_dir: str, at: dt.datetime | None = None) -> DataFrame:
-    """Land GDP for the single-country request (USA, 2019-2024) as ``bronze_worldbank_gdp``."""
-    result = TableStore(spark, warehouse_dir(spark)).write(bronze_indicator_rows(spark, base_dir, at),
-                                                           "bronze_worldbank_gdp")
+def _land_with_rejects(spark: SparkSession, base_dir: str, rows: DataFrame, table: str) -> DataFrame:
+    store = TableStore(spark, warehouse_dir(spark))
+    store.write(indicator_response_quarantine(spark, base_dir), "indicator_response_quarantine")
+    result = store.write(rows, table)
+    log.info("landed %s GDP rows into %s", result.rows, table)
     return spark.read.parquet(result.path)
 
 
+def bronze_indicator(spark: SparkSession, base_dir: str, at: dt.datetime | None = None) -> DataFrame:
+    """Land GDP for the single-country request (USA, 2019-2024) as ``bronze_worldbank_gdp``.
+
+    Responses without a record list are set aside in ``indicator_response_quarantine``.
+    """
+    return _land_with_rejects(spark, base_dir, bronze_indicator_rows(spark, base_dir, at), "bronze_worldbank_gdp")
+
+
 def bronze_indicator_all(spark: SparkSession, base_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """Land GDP of every economy and year, latest fetch winning, as ``bronze_worldbank_gdp_all``."""
-    result = TableStore(spark, warehouse_dir(spark)).write(bronze_indicator_all_rows(spark, base_dir, at),
-                                                           "bronze_worldbank_gdp_all")
-    return spark.read.parquet(result.path)
+    return _land_with_rejects(spark, base_dir, bronze_indicator_all_rows(spark, base_dir, at),
+                              "bronze_worldbank_gdp_all")
 
 
 def silver_indicator_rows(spark: SparkSession, base_dir: str, at: dt.datetime | None = None) -> DataFrame:

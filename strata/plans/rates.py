@@ -11,6 +11,7 @@ processed in parallel.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from strata.sources.readers import read_feed
 from strata.sources.storage import warehouse_dir
 from strata.sources.tables import TableStore
 
+log = logging.getLogger(__name__)
+
 # The series landed by the single-pair job: US dollars per euro.
 BASE_CURRENCY = "USD"
 TARGET_CURRENCY = "EUR"
@@ -134,8 +137,9 @@ def bronze_rates_rows(spark: SparkSession, base_dir: str, at: dt.datetime | None
 
 
 def bronze_rates(spark: SparkSession, base_dir: str, at: dt.datetime | None = None) -> DataFrame:
-    """Land the last 365 days of USD per EUR, one row per date, as ``bronze_ecb_fx``."""
+    """Land the last 365 days of USD per EUR, one row per date, as ``bronze_ecb_fx``; logs the kept rows."""
     result = TableStore(spark, warehouse_dir(spark)).write(bronze_rates_rows(spark, base_dir, at), "bronze_ecb_fx")
+    log.info("landed %s USD per EUR rates", result.rows)
     return spark.read.parquet(result.path)
 
 

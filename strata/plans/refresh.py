@@ -102,6 +102,10 @@ def _check_fact(silver: DataFrame, fact: DataFrame) -> None:
         raise RuntimeError(f"fact trip counts add up to {counted}, but {cleaned} trips were cleaned")
 
 
-def full_refresh(spark: SparkSession, base_dir: str, at: dt.datetime | None = None) -> DataFrame:
-    """Rebuild the nine layered tables in the session's warehouse and report their row counts."""
-    return run_full_refresh(spark, base_dir, TableStore(spark, warehouse_dir(spark)), at)
+def full_refresh(spark: SparkSession, base_dir: str, at: dt.datetime | None = None,
+                 run_id: str | None = None) -> DataFrame:
+    """Rebuild the nine layered tables in the session's warehouse and report their row counts.
+
+    Pass the ``run_id`` (or pinned clock ``at``) of a stopped run to complete it.
+    """
+    return run_full_refresh(spark, base_dir, TableStore(spark, warehouse_dir(spark)), at, run_id)

@@ -76,7 +76,7 @@ def _read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def stream_clean_trips(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
                        max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Append valid trips to ``<out_dir>/silver`` and failing ones to ``<out_dir>/quarantine``.
+    """Append valid trips to ``<out_dir>/silver_nyc_taxi`` and failing ones to its quarantine.
 
     Returns the cleaned table and the quarantine as they stand after the run.
     """
@@ -84,7 +84,7 @@ def stream_clean_trips(spark: SparkSession, source: str, out_dir: str, checkpoin
     stream = trip_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     valid = enrich_trips(filter_valid(stream, rules)).select(*STREAM_SILVER_COLUMNS)
     failing = quarantine(stream, rules)
-    sinks = {"silver": valid, "quarantine": failing}
+    sinks = {"silver_nyc_taxi": valid, "silver_nyc_taxi_quarantine": failing}
     queries = [
         df.writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint_dir}/{name}")
@@ -93,14 +93,19 @@ def stream_clean_trips(spark: SparkSession, source: str, out_dir: str, checkpoin
         for name, df in sinks.items()
     ]
     _await(queries)
-    return (_read_sink(spark, f"{out_dir}/silver", valid.schema),
-            _read_sink(spark, f"{out_dir}/quarantine", failing.schema))
+    return (_read_sink(spark, f"{out_dir}/silver_nyc_taxi", valid.schema),
+            _read_sink(spark, f"{out_dir}/silver_nyc_taxi_quarantine", failing.schema))
 
 
 def _upsert_groups(store: TableStore, table: str, keys: Sequence[str]):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merged = upsert(store.read(table), batch, keys)
-        store.write(merged, table)
+        # The changed groups are used twice (their keys and their rows); keep them
+        # rather than run the stateful aggregate a second time.
+        batch.persist()
+        try:
+            store.write(upsert(store.read(table), batch, keys), table)
+        finally:
+            batch.unpersist()
     return apply
 
 
