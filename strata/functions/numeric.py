@@ -1,30 +1,35 @@
 """Numeric columns: exact sums and means, percentages, rescaling.
 
-Sums of money and distances are taken in DECIMAL and cast back to double.
-A double sum depends on the order in which partitions are merged, so two
-runs over the same data on a cluster can differ in the last bits; a decimal
-sum is exact, so reruns give identical tables.  Values carry at most
-``scale`` decimals (cents, hundredths of a mile); Spark keeps decimals of up
-to 18 digits in a long, so the sum stays on the fast path.
+Sums of money and distances are taken in whole units of the last decimal
+(cents, hundredths of a mile) as 64-bit integers and divided back at the
+end.  A double sum depends on the order in which partitions are merged, so
+two runs over the same data on a cluster can differ in the last bits; an
+integer sum is exact, so reruns give identical tables.  It is also much
+faster than a DECIMAL sum, whose 28-digit buffer leaves the long fast path.
+Values must carry at most ``scale`` decimals; NaN counts as missing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 
-def exact_sum(value: Column | str, scale: int = 2, precision: int = 18) -> Column:
-    """Sum of ``value`` computed in ``DECIMAL(precision, scale)``, returned as double."""
+def scaled_units(value: Column | str, scale: int = 2) -> Column:
+    """``value`` in whole units of ``10 ** -scale`` as a long (NaN gives NULL)."""
     col = F.col(value) if isinstance(value, str) else value
-    return F.sum(col.cast(DecimalType(precision, scale))).cast("double")
+    return F.rint(F.nanvl(col, F.lit(None).cast("double")) * F.lit(float(10 ** scale))).cast("long")
 
 
-def exact_mean(value: Column | str, scale: int = 2, precision: int = 18) -> Column:
+def exact_sum(value: Column | str, scale: int = 2) -> Column:
+    """Exact sum of values with at most ``scale`` decimals, as a double; NULL when all are NULL."""
+    return F.sum(scaled_units(value, scale)) / F.lit(float(10 ** scale))
+
+
+def exact_mean(value: Column | str, scale: int = 2) -> Column:
     """Mean of the non-NULL values: the exact sum divided by their count; NULL when none."""
     col = F.col(value) if isinstance(value, str) else value
-    return F.try_divide(exact_sum(col, scale, precision), F.count(col).cast("double"))
+    return F.try_divide(exact_sum(col, scale), F.count(col).cast("double"))
 
 
 def pct(part: Column, whole: Column, scale: int) -> Column:

@@ -25,7 +25,7 @@ from strata.functions.codes import (
     bucketize,
     decode_codes,
 )
-from strata.functions.numeric import exact_sum, pct
+from strata.functions.numeric import exact_sum, pct, scaled_units
 from strata.functions.temporal import CITY_BOX, duration_minutes, in_box
 from strata.operators.aggregates import trip_measures
 from strata.operators.cleaning import (
@@ -353,18 +353,17 @@ def fare_component_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per pickup day, valid trips whose amount charged differs from the sum of its parts.
 
     Parts are fare, extra, tax, tip, tolls and surcharges (a missing surcharge
-    counts as 0), added in DECIMAL so a cent of difference is a real one.
+    counts as 0), added as whole cents so a cent of difference is a real one.
     """
-    cents = "decimal(18,2)"
     parts = None
     for c in CHARGE_COMPONENTS:
-        term = F.coalesce(F.col(c), F.lit(0.0)).cast(cents)
+        term = scaled_units(F.coalesce(F.col(c), F.lit(0.0)))
         parts = term if parts is None else parts + term
-    diff = F.abs(F.col("total_amount").cast(cents) - parts)
+    diff = F.abs(scaled_units("total_amount") - parts)
     return _valid(spark, base_dir).groupBy("pickup_date").agg(
         F.count(F.lit(1)).alias("trip_count"),
         F.count_if(diff > 0).alias("mismatched_trips"),
-        F.max(diff).cast("double").alias("max_difference"),
+        (F.max(diff) / F.lit(100.0)).alias("max_difference"),
     )
 
 
@@ -383,11 +382,9 @@ def daily_net_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(reversal).alias("reversals"),
         exact_sum(F.when(reversal, F.col("total_amount"))).alias("reversed_amount"),
     )
-    return daily.withColumn(
-        "net_revenue",
-        (F.coalesce(F.col("valid_revenue"), F.lit(0.0)).cast("decimal(18,2)")
-         + F.coalesce(F.col("reversed_amount"), F.lit(0.0)).cast("decimal(18,2)")).cast("double"),
-    )
+    net = scaled_units(F.coalesce(F.col("valid_revenue"), F.lit(0.0))) + scaled_units(
+        F.coalesce(F.col("reversed_amount"), F.lit(0.0)))
+    return daily.withColumn("net_revenue", net / F.lit(100.0))
 
 
 # ---------------------------------------------------------------- approximate reports

@@ -121,3 +121,13 @@ def test_json_response_files(spark, scratch):
             fh.write(body)
     got = ingest_indicator_json(spark, scratch).select("country_code", "year", "gdp_usd", "indicator_id").collect()
     assert sorted(map(tuple, got), key=repr) == [("AAA", 2020, 1.5e12, "G"), ("AAA", 2021, None, "G")]
+
+
+def test_dedupe_does_not_depend_on_partitioning(spark):
+    rows = [(k % 7, k % 5, float(k), None if k % 11 == 0 else f"s{k}") for k in range(500)]
+    df = spark.createDataFrame(rows, "k int, o int, v double, s string")
+    a = sorted(map(tuple, dedupe_latest(df.coalesce(1), ["k"], ["o", "v"]).collect()))
+    b = sorted(map(tuple, dedupe_latest(df.repartition(13, "o"), ["k"], ["o", "v"]).collect()))
+    c = sorted(map(tuple, dedupe_by_key(df.repartition(5), ["k"], ["s", "v"]).collect()), key=repr)
+    d = sorted(map(tuple, dedupe_by_key(df.coalesce(1), ["k"], ["s", "v"]).collect()), key=repr)
+    assert a == b and c == d
