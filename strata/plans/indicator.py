@@ -155,12 +155,17 @@ def bronze_indicator_all_rows(spark: SparkSession, base_dir: str, at: dt.datetim
     return land_indicator(latest_records(records_of(_responses(spark, base_dir)), cluster_by_country), at)
 
 
+def land_request(responses: DataFrame, countries=REQUEST_COUNTRIES, start: int = REQUEST_FIRST_YEAR,
+                 end: int = REQUEST_LAST_YEAR, at: dt.datetime | None = None) -> DataFrame:
+    """GDP of the chosen countries and years from raw responses, latest fetch winning, stamped."""
+    records = filter_series_range(records_of(responses), "country_code", countries, "year", start, end)
+    return land_indicator(latest_records(records), at)
+
+
 def bronze_indicator_rows(spark: SparkSession, base_dir: str, at: dt.datetime | None = None,
                           countries=REQUEST_COUNTRIES, start: int = REQUEST_FIRST_YEAR,
                           end: int = REQUEST_LAST_YEAR) -> DataFrame:
-    records = filter_series_range(records_of(_responses(spark, base_dir)), "country_code", countries,
-                                  "year", start, end)
-    return land_indicator(latest_records(records), at)
+    return land_request(_responses(spark, base_dir), countries, start, end, at)
 
 
 def _land_with_rejects(spark: SparkSession, base_dir: str, rows: DataFrame, table: str) -> DataFrame:
@@ -196,13 +201,18 @@ def silver_indicator(spark: SparkSession, base_dir: str, at: dt.datetime | None
     return spark.read.parquet(result.path)
 
 
-def latest_growth(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
+def latest_growth_of(silver: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` most recent non-NULL growth figures (year descending, then country code)."""
-    silver = silver_indicator_rows(spark, base_dir).filter(F.col("yoy_growth_pct").isNotNull())
-    top = silver.orderBy(F.desc("year"), F.asc("country_code")).limit(n)
+    known = silver.filter(F.col("yoy_growth_pct").isNotNull())
+    top = known.orderBy(F.desc("year"), F.asc("country_code")).limit(n)
     return top.select("country_code", "year", "gdp_usd_billions", "yoy_growth_pct")
 
 
+def latest_growth(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
+    """The ``n`` most recent non-NULL growth figures over every economy, as a growth check."""
+    return latest_growth_of(silver_indicator_rows(spark, base_dir), n)
+
+
 def gdp_latest_growth_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each economy's latest year with a known growth figure."""
     silver = silver_indicator_rows(spark, base_dir).select("country_code", "year", "yoy_growth_pct",

@@ -121,21 +121,29 @@ def rates_deduplicated(spark: SparkSession, base_dir: str) -> DataFrame:
     return rates_deduplicated_rows(spark, base_dir)
 
 
-def bronze_rates_rows(spark: SparkSession, base_dir: str, at: dt.datetime | None = None,
-                      as_of: dt.date = RUN_DATE, days: int = LOOKBACK_DAYS) -> DataFrame:
-    typed = _typed(spark, base_dir).filter(
-        (F.col("currency") == BASE_CURRENCY) & (F.col("currency_denom") == TARGET_CURRENCY))
-    recent = filter_recent(typed, "date", days, as_of)
-    latest = latest_download(recent, [])
+def land_rates(raw: DataFrame, base: str = BASE_CURRENCY, target: str = TARGET_CURRENCY,
+               as_of: dt.date | None = RUN_DATE, days: int = LOOKBACK_DAYS,
+               at: dt.datetime | None = None) -> DataFrame:
+    """One pair's rates of the last ``days`` days before ``as_of`` (today when None), one row per date.
+
+    TIME_PERIOD and OBS_VALUE are picked by name; the latest download wins.
+    """
+    typed = typed_rates(raw).filter((F.col("currency") == base) & (F.col("currency_denom") == target))
+    latest = latest_download(filter_recent(typed, "date", days, as_of), [])
     return latest.select(
         "date",
         "exchange_rate",
         run_time(at).alias("ingestion_timestamp"),
-        F.lit(BASE_CURRENCY).alias("base_currency"),
-        F.lit(TARGET_CURRENCY).alias("target_currency"),
+        F.lit(base).alias("base_currency"),
+        F.lit(target).alias("target_currency"),
     )
 
 
+def bronze_rates_rows(spark: SparkSession, base_dir: str, at: dt.datetime | None = None,
+                      as_of: dt.date = RUN_DATE, days: int = LOOKBACK_DAYS) -> DataFrame:
+    return land_rates(read_feed(spark, base_dir, "rate_observations"), as_of=as_of, days=days, at=at)
+
+
 def bronze_rates(spark: SparkSession, base_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """Land the last 365 days of USD per EUR, one row per date, as ``bronze_ecb_fx``; logs the kept rows."""
     result = TableStore(spark, warehouse_dir(spark)).write(bronze_rates_rows(spark, base_dir, at), "bronze_ecb_fx")
