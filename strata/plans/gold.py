@@ -253,3 +253,56 @@ select cast(strftime(calendar_date, '%Y%m%d') as integer) as date_id, calendar_d
        cast(case when dayofweek(calendar_date) in (0, 6) then 1 else 0 end as integer) as is_weekend
 from days
 """
+
+
+def _fact_measures_sql(source: str, measures: str) -> str:
+    return f"""
+with valid as (
+  select *, cast(tpep_pickup_datetime as date) as pickup_date,
+         round(date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) / 60.0, 2) as trip_duration_minutes
+  from {source}
+)
+select pickup_date, payment_type, {measures}
+from valid group by pickup_date, payment_type
+"""
+
+
+def _xsum(col: str) -> str:
+    return f"cast(sum(cast({col} as decimal(18,2))) as double)"
+
+
+FACT_KEY_SQL = ("cast('0x' || left(md5(coalesce(cast(pickup_date as varchar), '<null>') || '|' || "
+                "coalesce(cast(payment_type as varchar), '<null>')), 15) as bigint)")
+DATE_ID_SQL = ("case when pickup_date between date '2019-01-01' and date '2026-12-31' "
+               "then cast(strftime(pickup_date, '%Y%m%d') as integer) end")
+
+FACT_DAILY_GEO_SQL = _fact_measures_sql(
+    """(select * from gps_trip_records
+        where coalesce(pickup_longitude between -74.05 and -73.75 and pickup_latitude between 40.58 and 40.90
+                       and dropoff_longitude between -74.05 and -73.75 and dropoff_latitude between 40.58 and 40.90,
+                       false)
+          and tpep_pickup_datetime < tpep_dropoff_datetime and total_amount > 0 and passenger_count > 0)""",
+    f"""count(*) as trip_count, {_xsum('passenger_count')} as total_passengers,
+       {_xsum('trip_distance')} as total_distance_miles, {_xsum('trip_distance')} / count(*) as avg_trip_distance,
+       {_xsum('fare_amount')} as total_fare_amount, {_xsum('tip_amount')} as total_tip_amount,
+       {_xsum('tolls_amount')} as total_tolls_amount, {_xsum('total_amount')} as total_revenue,
+       {_xsum('total_amount')} / count(*) as avg_revenue_per_trip,
+       {_xsum('trip_duration_minutes')} / count(*) as avg_trip_duration_min,
+       min(tpep_pickup_datetime) as first_trip_time, max(tpep_pickup_datetime) as last_trip_time,
+       {DATE_ID_SQL} as date_id""",
+)
+
+VALID_ZONE_TRIPS_SQL = """(select * from trip_records
+        where tpep_pickup_datetime is not null and tpep_dropoff_datetime is not null
+          and tpep_pickup_datetime < tpep_dropoff_datetime
+          and total_amount > 0 and passenger_count > 0 and trip_distance >= 0)"""
+
+MERGED_FACT_SQL = _fact_measures_sql(
+    VALID_ZONE_TRIPS_SQL,
+    f"""count(*) as trip_count, {_xsum('passenger_count')} as total_passengers,
+       {_xsum('trip_distance')} as total_distance_miles, {_xsum('total_amount')} as total_revenue,
+       {_xsum('total_amount')} / count(*) as avg_revenue_per_trip,
+       {_xsum('trip_duration_minutes')} / count(*) as avg_trip_duration_min,
+       min(tpep_pickup_datetime) as first_trip_time, max(tpep_pickup_datetime) as last_trip_time,
+       {FACT_KEY_SQL} as taxi_fact_key, {DATE_ID_SQL} as date_id""",
+)

@@ -138,3 +138,18 @@ def fx_rates_merge(spark: SparkSession, base_dir: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     return current
 
+
+FX_RATES_MERGE_SQL = r"""
+with typed as (
+  select source_file, line_number, downloaded_at, CURRENCY as base_currency, CURRENCY_DENOM as target_currency,
+         case when regexp_matches(TIME_PERIOD, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+              then cast(try_strptime(TIME_PERIOD, '%Y-%m-%d') as date) end as date,
+         case when regexp_matches(trim(OBS_VALUE), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+              then cast(trim(OBS_VALUE) as double) end as exchange_rate
+  from rate_observations
+)
+select base_currency, target_currency, date, exchange_rate, source_file from (
+  select *, row_number() over (partition by base_currency, target_currency, date
+                               order by downloaded_at desc, source_file desc, line_number desc) as rn
+  from typed where date is not null) where rn = 1
+"""

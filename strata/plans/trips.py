@@ -580,3 +580,32 @@ from (
          cast(sum(cast(total_amount as decimal(18,2))) filter (where total_amount < 0) as double) as reversed_amount
   from trip_records where tpep_pickup_datetime is not null group by all)
 """
+
+TRIP_QUARANTINE_SQL = """
+select * exclude (rules), list_filter(rules, lambda r: r is not null) as failed_rules
+from (
+  select *, [case when tpep_pickup_datetime is null then 'pickup_missing' end,
+             case when tpep_dropoff_datetime is null then 'dropoff_missing' end,
+             case when tpep_dropoff_datetime <= tpep_pickup_datetime then 'not_after_pickup' end,
+             case when total_amount is null or total_amount <= 0 then 'total_not_positive' end,
+             case when passenger_count is null or passenger_count <= 0 then 'passengers_not_positive' end,
+             case when trip_distance is null or trip_distance < 0 then 'distance_negative' end] as rules
+  from trip_records)
+where len(list_filter(rules, lambda r: r is not null)) > 0
+"""
+
+GPS_TRIP_QUARANTINE_SQL = """
+select * exclude (rules), list_filter(rules, lambda r: r is not null) as failed_rules
+from (
+  select *, [case when not coalesce(pickup_longitude between -74.05 and -73.75
+                                    and pickup_latitude between 40.58 and 40.90, false)
+                  then 'pickup_outside_box' end,
+             case when not coalesce(dropoff_longitude between -74.05 and -73.75
+                                    and dropoff_latitude between 40.58 and 40.90, false)
+                  then 'dropoff_outside_box' end,
+             case when not coalesce(tpep_pickup_datetime < tpep_dropoff_datetime, false) then 'times_invalid' end,
+             case when total_amount is null or total_amount <= 0 then 'total_not_positive' end,
+             case when passenger_count is null or passenger_count <= 0 then 'passengers_not_positive' end] as rules
+  from gps_trip_records)
+where len(list_filter(rules, lambda r: r is not null)) > 0
+"""

@@ -175,3 +175,45 @@ def streaming_hourly_zone_counts(spark: SparkSession, base_dir: str) -> DataFram
     source = _feed(base_dir)
     root = job_dir(spark, "streaming_hourly_zone_counts", source)
     return stream_hourly_zone_counts(spark, source, TableStore(spark, f"{root}/tables"), f"{root}/checkpoint")
+
+
+# ---------------------------------------------------------------- DuckDB statements of the final results
+
+_VALID = """
+with valid as (
+  select *, cast(tpep_pickup_datetime as date) as pickup_date,
+         cast(hour(tpep_pickup_datetime) as integer) as pickup_hour,
+         round(date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) / 60.0, 2) as trip_duration_minutes
+  from trip_records
+  where tpep_pickup_datetime is not null and tpep_dropoff_datetime is not null
+    and tpep_pickup_datetime < tpep_dropoff_datetime
+    and total_amount > 0 and passenger_count > 0 and trip_distance >= 0
+)
+"""
+
+STREAMING_SILVER_TRIPS_SQL = _VALID + """
+select VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, pickup_date, pickup_hour, passenger_count,
+       trip_distance, PULocationID, DOLocationID, payment_type,
+       case payment_type when 1 then 'Credit card' when 2 then 'Cash' when 3 then 'No charge'
+                         when 4 then 'Dispute' else 'Unknown' end as payment_type_desc,
+       total_amount, trip_duration_minutes,
+       case when trip_duration_minutes < 15 then 'short' when trip_duration_minutes <= 45 then 'medium'
+            else 'long' end as trip_type
+from valid
+"""
+
+STREAMING_DAILY_FACT_SQL = _VALID + """
+select pickup_date, payment_type, count(*) as trip_count,
+       cast(sum(cast(passenger_count as decimal(18,2))) as double) as total_passengers,
+       cast(sum(cast(total_amount as decimal(18,2))) as double) as total_revenue,
+       cast(sum(cast(trip_duration_minutes as decimal(18,2))) as double) / count(*) as avg_trip_duration_min,
+       min(tpep_pickup_datetime) as first_trip_time, max(tpep_pickup_datetime) as last_trip_time
+from valid group by pickup_date, payment_type
+"""
+
+STREAMING_HOURLY_ZONE_COUNTS_SQL = _VALID + """
+select PULocationID, date_trunc('hour', tpep_pickup_datetime) as window_start,
+       date_trunc('hour', tpep_pickup_datetime) + interval 1 hour as window_end,
+       count(*) as trip_count, cast(sum(cast(total_amount as decimal(18,2))) as double) as total_revenue
+from valid group by all
+"""

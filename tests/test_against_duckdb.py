@@ -7,7 +7,8 @@ import os
 import duckdb
 import pytest
 
-from strata.plans import cross, gold, indicator, rates, trips
+from strata.plans import cross, gold, indicator, merges, rates, trips
+from strata.streaming import trips as streams
 
 FEEDS = ["trip_records", "gps_trip_records", "indicator_responses", "rate_observations"]
 
@@ -29,6 +30,13 @@ CASES = {
     "fare_component_check": (trips.fare_component_check, trips.FARE_COMPONENT_CHECK_SQL),
     "daily_net_revenue": (trips.daily_net_revenue, trips.DAILY_NET_REVENUE_SQL),
     "dim_date_trip_span": (gold.dim_date_trip_span, gold.DIM_DATE_TRIP_SPAN_SQL),
+    "fact_daily_geo": (gold.fact_daily_geo, gold.FACT_DAILY_GEO_SQL),
+    "trip_quarantine": (trips.trip_quarantine, trips.TRIP_QUARANTINE_SQL),
+    "gps_trip_quarantine": (trips.gps_trip_quarantine, trips.GPS_TRIP_QUARANTINE_SQL),
+    "streaming_silver_trips": (streams.streaming_silver_trips, streams.STREAMING_SILVER_TRIPS_SQL),
+    "streaming_daily_fact": (streams.streaming_daily_fact, streams.STREAMING_DAILY_FACT_SQL),
+    "streaming_hourly_zone_counts": (streams.streaming_hourly_zone_counts, streams.STREAMING_HOURLY_ZONE_COUNTS_SQL),
+    "fx_rates_merge": (merges.fx_rates_merge, merges.FX_RATES_MERGE_SQL),
     "payment_summary": (gold.payment_summary_report, gold.PAYMENT_SUMMARY_SQL),
     "monthly_payment_revenue": (gold.monthly_payment_revenue, gold.MONTHLY_PAYMENT_REVENUE_SQL),
     "weekday_profile": (gold.weekday_profile, gold.WEEKDAY_PROFILE_SQL),
