@@ -306,3 +306,28 @@ MERGED_FACT_SQL = _fact_measures_sql(
        min(tpep_pickup_datetime) as first_trip_time, max(tpep_pickup_datetime) as last_trip_time,
        {FACT_KEY_SQL} as taxi_fact_key, {DATE_ID_SQL} as date_id""",
 )
+
+# The daily fact without its run stamp.
+FACT_DAILY_UNSTAMPED_SQL = _fact_measures_sql(
+    VALID_ZONE_TRIPS_SQL,
+    f"""count(*) as trip_count, {_xsum('passenger_count')} as total_passengers,
+       {_xsum('trip_distance')} as total_distance_miles, {_xsum('trip_distance')} / count(*) as avg_trip_distance,
+       {_xsum('fare_amount')} as total_fare_amount, {_xsum('tip_amount')} as total_tip_amount,
+       {_xsum('tolls_amount')} as total_tolls_amount, {_xsum('total_amount')} as total_revenue,
+       {_xsum('total_amount')} / count(*) as avg_revenue_per_trip,
+       {_xsum('trip_duration_minutes')} / count(*) as avg_trip_duration_min,
+       min(tpep_pickup_datetime) as first_trip_time, max(tpep_pickup_datetime) as last_trip_time,
+       {FACT_KEY_SQL} as taxi_fact_key, {DATE_ID_SQL} as date_id""",
+)
+
+# The enriched daily fact without its run stamp.
+FACT_DAILY_ENRICHED_UNSTAMPED_SQL = f"""
+select *,
+       case payment_type when 1 then 'Credit Card' when 2 then 'Cash' when 3 then 'No Charge'
+            when 4 then 'Dispute' when 5 then 'Unknown' when 6 then 'Voided Trip' else 'Other' end
+         as payment_type_name,
+       case payment_type when 1 then 'Standard credit card payment' when 2 then 'Cash payment'
+            when 3 then 'No charge for trip' when 4 then 'Payment disputed' when 5 then 'Payment type not recorded'
+            when 6 then 'Trip was voided' else 'Unknown payment type' end as payment_description
+from ({FACT_DAILY_UNSTAMPED_SQL})
+"""

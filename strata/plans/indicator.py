@@ -335,3 +335,13 @@ select country_code, year, count(*) as fetches,
 from record_rows group by country_code, year
 having count(distinct coalesce(cast(gdp_usd as varchar), '<null>')) > 1
 """
+
+# Landed GDP without the stamp: every economy, and the single-country request.
+LANDED_GDP_ALL_UNSTAMPED_SQL = RECORDS_CTE + "select country_code, year, gdp_usd from latest"
+LANDED_GDP_REQUEST_UNSTAMPED_SQL = RECORDS_CTE + """
+select country_code, year, gdp_usd from (
+  select *, row_number() over (partition by country_code, year order by fetched_at desc, response_id desc) as rn
+  from record_rows where country_code = 'USA' and year between 2019 and 2024) where rn = 1
+"""
+# GDP with growth and billions, without the stamps.
+GDP_GROWTH_UNSTAMPED_SQL = RECORDS_CTE + "select country_code, year, gdp_usd, gdp_usd_billions, yoy_growth_pct from growth"

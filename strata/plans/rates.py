@@ -346,3 +346,26 @@ select count(*) as total_days, count(*) filter (where l.exchange_rate is null) a
        min(s.date) as date_from, max(s.date) as date_to
 from usd_days s left join landed l using (date)
 """
+
+# Landed USD per EUR rates without the stamp.
+LANDED_RATES_UNSTAMPED_SQL = USD_EUR_LANDED_CTE + """
+select date, exchange_rate, 'USD' as base_currency, 'EUR' as target_currency from landed
+"""
+
+# The dense USD per EUR series of the landed rates, without the stamps.
+DENSE_LANDED_RATES_UNSTAMPED_SQL = USD_EUR_LANDED_CTE + """
+, usd_days as (
+  select cast(unnest(generate_series(min(date), max(date), interval 1 day)) as date) as date from landed
+), usd_dense as (
+  select s.date, l.exchange_rate,
+         last_value(l.exchange_rate ignore nulls) over (order by s.date rows between unbounded preceding and current row)
+           as exchange_rate_filled
+  from usd_days s left join landed l using (date)
+)
+select date, exchange_rate, exchange_rate_filled,
+       floor((sum(cast(round(exchange_rate_filled * 1e6) as bigint)) over v + 5e1 * count(exchange_rate_filled) over v)
+             / (1e2 * nullif(count(exchange_rate_filled) over v, 0))) / 1e4 as exchange_rate_7d_avg,
+       'USD' as base_currency, 'EUR' as target_currency
+from usd_dense
+window v as (order by date rows between 6 preceding and current row)
+"""

@@ -609,3 +609,41 @@ from (
   from gps_trip_records)
 where len(list_filter(rules, lambda r: r is not null)) > 0
 """
+
+# The landed trip rows without the landing stamp: the feed itself.
+LANDED_TRIPS_UNSTAMPED_SQL = "select * from trip_records"
+LANDED_GPS_TRIPS_UNSTAMPED_SQL = "select * from gps_trip_records"
+
+# The cleaned zone-coded trips without the two stamps.
+CLEANED_TRIPS_UNSTAMPED_SQL = VALID_TRIPS_CTE + """
+select VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, pickup_date, pickup_hour, passenger_count,
+       trip_distance, RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID, payment_type,
+       case payment_type when 1 then 'Credit card' when 2 then 'Cash' when 3 then 'No charge'
+                         when 4 then 'Dispute' else 'Unknown' end as payment_type_desc,
+       fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, congestion_surcharge,
+       Airport_fee, total_amount, trip_duration_minutes,
+       case when trip_duration_minutes < 15 then 'short' when trip_duration_minutes <= 45 then 'medium'
+            else 'long' end as trip_type
+from valid
+"""
+
+# The cleaned GPS-coded trips without the two stamps.
+CLEANED_GPS_TRIPS_UNSTAMPED_SQL = """
+with valid as (
+  select *, cast(tpep_pickup_datetime as date) as pickup_date,
+         cast(hour(tpep_pickup_datetime) as integer) as pickup_hour,
+         round(date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) / 60.0, 2) as trip_duration_minutes
+  from gps_trip_records
+  where coalesce(pickup_longitude between -74.05 and -73.75 and pickup_latitude between 40.58 and 40.90
+                 and dropoff_longitude between -74.05 and -73.75 and dropoff_latitude between 40.58 and 40.90, false)
+    and tpep_pickup_datetime < tpep_dropoff_datetime and total_amount > 0 and passenger_count > 0
+)
+select VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, pickup_date, pickup_hour, passenger_count,
+       trip_distance, pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude, payment_type,
+       case payment_type when 1 then 'Credit card' when 2 then 'Cash' when 3 then 'No charge'
+                         when 4 then 'Dispute' else 'Unknown' end as payment_type_desc,
+       fare_amount, tip_amount, tolls_amount, total_amount, trip_duration_minutes,
+       case when trip_duration_minutes < 15 then 'short' when trip_duration_minutes <= 45 then 'medium'
+            else 'long' end as trip_type
+from valid
+"""
