@@ -7,9 +7,9 @@ interrupted write leaves the previous table readable, and nothing is
 deleted or overwritten in place.  Older versions are kept for rollback;
 pruning them is a retention decision left to the table's owner.
 
-The swap is not atomic for a reader that lists the folder while a commit
-lands, which is acceptable for a batch pipeline that runs its steps in
-order.
+A reader that lists the folder while a commit lands may still see the
+previous version, which is acceptable for a batch pipeline that runs its
+steps in order; readers of the catalog name switch in one catalog update.
 """
 
 from __future__ import annotations
@@ -60,12 +60,19 @@ class WriteResult:
 
 
 class TableStore:
-    """Versioned tables under one root folder."""
+    """Versioned tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    Each write also names the new version: as a temporary view by default, or,
+    with ``catalog=True``, as an external catalog table whose location is moved
+    to the new version (``ALTER TABLE ... SET LOCATION``), so the name persists
+    in a shared metastore and readers switch in one catalog update.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", catalog: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self.catalog = catalog
 
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -97,7 +104,7 @@ class TableStore:
         run_id: str | None = None,
         partition_by: list[str] | None = None,
     ) -> WriteResult:
-        """Write ``df`` as a new version of ``name`` and register it as a temporary view.
+        """Write ``df`` as a new version of ``name`` and point the name at it.
 
         The row count comes from an observation taken during the write, so
         the data is read once.
@@ -114,7 +121,19 @@ class TableStore:
         return WriteResult(name, path, rows)
 
     def register(self, name: str, path: str) -> None:
-        self.spark.read.format(self.fmt).load(path).createOrReplaceTempView(name)
+        if not self.catalog:
+            self.spark.read.format(self.fmt).load(path).createOrReplaceTempView(name)
+            return
+        quoted = "`" + name.replace("`", "``") + "`"
+        location = path.replace("'", "\\'")
+        if self.spark.catalog.tableExists(name):
+            table = self.spark.catalog.getTable(name)
+            if (table.tableType or "").upper() != "EXTERNAL":
+                raise RuntimeError(f"{name} is a managed table; its data would be replaced in place")
+            self.spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{location}'")
+            self.spark.sql(f"REFRESH TABLE {quoted}")
+        else:
+            self.spark.sql(f"CREATE TABLE {quoted} USING {self.fmt} LOCATION '{location}'")
 
     def write_and_read(self, df: DataFrame, name: str, run_id: str | None = None,
                        partition_by: list[str] | None = None) -> DataFrame:
@@ -123,9 +142,9 @@ class TableStore:
         return self.spark.read.format(self.fmt).load(result.path)
 
 
-def write_table(df: DataFrame, name: str, path: str, format: str = "parquet") -> WriteResult:
+def write_table(df: DataFrame, name: str, path: str, format: str = "parquet", catalog: bool = False) -> WriteResult:
     """Replace table ``name`` kept under folder ``path`` with the rows of ``df``."""
-    return TableStore(df.sparkSession, path, format).write(df, name)
+    return TableStore(df.sparkSession, path, format, catalog).write(df, name)
 
 
 def read_table(spark: SparkSession, name: str, path: str | None = None, format: str = "parquet"):

@@ -66,3 +66,14 @@ def test_restart_after_a_stop_completes_the_run(spark, scratch, sf001, monkeypat
     counts = {r.table_name: r.row_count for r in run_full_refresh(spark, sf001, store, AT).collect()}
     assert all(v is not None for v in counts.values())
     assert len(store.committed_versions("bronze_nyc_taxi_yellow")) == 1
+
+
+def test_catalog_table_follows_the_newest_version(spark, scratch):
+    store = TableStore(spark, scratch, catalog=True)
+    store.write(spark.range(3), "strata_catalog_probe")
+    assert spark.read.table("strata_catalog_probe").count() == 3
+    store.write(spark.range(8), "strata_catalog_probe")
+    assert spark.read.table("strata_catalog_probe").count() == 8
+    assert spark.catalog.getTable("strata_catalog_probe").tableType.upper() == "EXTERNAL"
+    spark.sql("DROP TABLE strata_catalog_probe")
+    assert store.read("strata_catalog_probe").count() == 8
