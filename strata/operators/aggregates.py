@@ -57,10 +57,15 @@ def daily_aggregate(df: DataFrame, keys: Sequence[str], measures: Sequence[str]
 
 
 def rejection_rate(raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """``raw_count, clean_count, removed, removed_pct`` (1 decimal, NULL when nothing was read)."""
-    r = raw.agg(F.count(F.lit(1)).alias("raw_count"))
-    c = clean.agg(F.count(F.lit(1)).alias("clean_count"))
-    return r.crossJoin(c).select(
+    """``raw_count, clean_count, removed, removed_pct`` (1 decimal, NULL when nothing was read).
+
+    Both inputs are tagged and counted in one aggregate over their union.
+    """
+    tagged = raw.select(F.lit(1).alias("_raw"), F.lit(0).alias("_clean")).unionByName(
+        clean.select(F.lit(0).alias("_raw"), F.lit(1).alias("_clean")))
+    counts = tagged.agg(F.count_if(F.col("_raw") == 1).alias("raw_count"),
+                        F.count_if(F.col("_clean") == 1).alias("clean_count"))
+    return counts.select(
         "raw_count",
         "clean_count",
         (F.col("raw_count") - F.col("clean_count")).alias("removed"),

@@ -99,6 +99,9 @@ def test_rejection_rate_of_empty_input(spark):
     empty = spark.createDataFrame([], "x int")
     r = rejection_rate(empty, empty).first()
     assert (r.raw_count, r.clean_count, r.removed, r.removed_pct) == (0, 0, 0, None)
+    raw = spark.range(12)
+    r = rejection_rate(raw, raw.filter("id % 4 = 0")).first()
+    assert (r.raw_count, r.clean_count, r.removed, r.removed_pct) == (12, 3, 9, 75.0)
 
 
 def test_catalog_row_counts_reports_missing_tables(spark):
