@@ -29,6 +29,7 @@ from strata.functions.numeric import exact_sum, pct, scaled_units
 from strata.functions.temporal import CITY_BOX, duration_minutes, in_box
 from strata.operators.aggregates import trip_measures
 from strata.operators.cleaning import (
+    all_pass,
     filter_valid,
     gps_trip_rules,
     quarantine,
@@ -217,10 +218,7 @@ def rejection_rate_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _all_zone_rules() -> Column:
-    cond = F.lit(True)
-    for rule in zone_trip_rules():
-        cond = cond & rule.passes
-    return cond
+    return all_pass(zone_trip_rules())
 
 
 def rejection_by_rule(spark: SparkSession, base_dir: str) -> DataFrame:
