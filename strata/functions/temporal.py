@@ -14,9 +14,15 @@ def duration_minutes(start: Column, end: Column, scale: int = 2) -> Column:
 
     ``unix_timestamp`` of a ``timestamp_ntz`` reads the wall clock without a
     time zone, so a daylight-saving change does not add or remove an hour.
+    The seconds are whole, so rounding half up (away from zero) is
+    ``floor((|s| * 10^scale + 30) / 60)`` in whole hundredths: exact, since a
+    quotient that is not whole lies at least 1/60 from the next integer, and
+    much cheaper than a decimal rounding per row.
     """
     seconds = F.unix_timestamp(end) - F.unix_timestamp(start)
-    return F.round(seconds / F.lit(60.0), scale)
+    units = 10 ** scale
+    hundredths = F.floor((F.abs(seconds) * F.lit(units) + F.lit(30)) / F.lit(60.0))
+    return F.signum(seconds) * hundredths / F.lit(float(units))
 
 
 def date_key(day: Column) -> Column:

@@ -399,14 +399,19 @@ def approx_distinct_routes(spark: SparkSession, base_dir: str, rsd: float = 0.01
         F.approx_count_distinct(F.struct("PULocationID", "DOLocationID"), rsd).alias("approx_routes"))
 
 
-def approx_duration_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
+# Rank error of the quantile sketches is 1/accuracy: 0.1 %, ten times inside a 1 % tolerance.
+QUANTILE_ACCURACY = 1000
+
+
+def approx_duration_quantiles(spark: SparkSession, base_dir: str, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per day, estimated median and 90th percentile of valid trip durations (rank error 1/accuracy)."""
     q = F.percentile_approx("trip_duration_minutes", [0.5, 0.9], accuracy)
     return (_valid(spark, base_dir).groupBy("pickup_date").agg(q.alias("q"))
             .select("pickup_date", F.col("q")[0].alias("p50_minutes"), F.col("q")[1].alias("p90_minutes")))
 
 
-def approx_fare_quantiles_by_payment(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
+def approx_fare_quantiles_by_payment(spark: SparkSession, base_dir: str,
+                                     accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per payment type, estimated median and 95th percentile of the amount charged."""
     q = F.percentile_approx("total_amount", [0.5, 0.95], accuracy)
     return (_valid(spark, base_dir).groupBy("payment_type").agg(q.alias("q"))
