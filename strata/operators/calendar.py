@@ -28,8 +28,19 @@ def date_spine(spark: SparkSession, start: str | dt.date, end: str | dt.date, na
 
 def spine_between(bounds: DataFrame, lo: str = "min_date", hi: str = "max_date",
                   name: str = "calendar_date") -> DataFrame:
-    """One row per day between the dates of each bounds row (from an aggregate, never collected)."""
-    return bounds.select(F.explode(F.sequence(F.col(lo), F.col(hi))).alias(name))
+    """One row per day between the dates of each bounds row (from an aggregate, never collected).
+
+    The span is first cut into months, which are spread over the cluster, and
+    each month is expanded to its days there, so a long span is not generated
+    by a single task.
+    """
+    first, last = F.col(lo), F.col(hi)
+    months = bounds.select(
+        first.alias("_lo"), last.alias("_hi"),
+        F.explode(F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("interval 1 month"))).alias("_m"),
+    ).repartition("_m")
+    days = F.sequence(F.greatest(F.col("_m"), F.col("_lo")), F.least(F.last_day(F.col("_m")), F.col("_hi")))
+    return months.select(F.explode(days).alias(name))
 
 
 def calendar_parts(df: DataFrame, date_col: str = "calendar_date") -> DataFrame:

@@ -134,3 +134,16 @@ def test_dedupe_does_not_depend_on_partitioning(spark):
     c = sorted(map(tuple, dedupe_by_key(df.repartition(5), ["k"], ["s", "v"]).collect()), key=repr)
     d = sorted(map(tuple, dedupe_by_key(df.coalesce(1), ["k"], ["s", "v"]).collect()), key=repr)
     assert a == b and c == d
+
+
+def test_spine_between_covers_every_day_across_months(spark):
+    from strata.operators.calendar import spine_between
+
+    spans = [(dt.date(2024, 1, 31), dt.date(2024, 1, 31)), (dt.date(2023, 12, 30), dt.date(2024, 3, 2)),
+             (dt.date(2002, 12, 31), dt.date(2027, 1, 1))]
+    for lo, hi in spans:
+        bounds = spark.createDataFrame([(lo, hi)], "min_date date, max_date date")
+        got = sorted(r[0] for r in spine_between(bounds).collect())
+        assert got == [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
+    empty = spark.createDataFrame([(None, None)], "min_date date, max_date date")
+    assert spine_between(empty).count() == 0
