@@ -1,0 +1 @@
+"""Incremental jobs over landed trip files: Structured Streaming with checkpoints, and file landing."""
