@@ -103,9 +103,12 @@ def _check_fact(silver: DataFrame, fact: DataFrame) -> None:
 
 
 def full_refresh(spark: SparkSession, base_dir: str, at: dt.datetime | None = None,
-                 run_id: str | None = None) -> DataFrame:
+                 run_id: str | None = None, catalog: bool = False) -> DataFrame:
     """Rebuild the nine layered tables in the session's warehouse and report their row counts.
 
     Pass the ``run_id`` (or pinned clock ``at``) of a stopped run to complete it.
+    With ``catalog`` the nine names are kept as external catalog tables that
+    point at the newest versions.
     """
-    return run_full_refresh(spark, base_dir, TableStore(spark, warehouse_dir(spark)), at, run_id)
+    store = TableStore(spark, warehouse_dir(spark), catalog=catalog)
+    return run_full_refresh(spark, base_dir, store, at, run_id)
