@@ -5,7 +5,7 @@ commit drops a ``_SUCCESS`` marker there only when every task has
 succeeded.  Readers take the newest committed version, so a failed or
 interrupted write leaves the previous table readable, and nothing is
 deleted or overwritten in place.  Older versions are kept for rollback;
-pruning them is a retention decision left to the table's owner.
+``stale_versions`` lists them for the table owner's retention job.
 
 A reader that lists the folder while a commit lands may still see the
 previous version, which is acceptable for a batch pipeline that runs its
@@ -91,6 +91,15 @@ class TableStore:
             versions = [v for v in versions if v.startswith(f"{run_id}-")]
         return f"{self.table_dir(name)}/{versions[-1]}" if versions else None
 
+    def stale_versions(self, name: str, keep: int = 2) -> list[str]:
+        """Folders of all but the newest ``keep`` committed versions, oldest first.
+
+        Nothing is deleted here: the list is for the table owner's retention job,
+        which decides when old copies are no longer needed for rollback.
+        """
+        versions = self.committed_versions(name)
+        return [f"{self.table_dir(name)}/{v}" for v in versions[:max(len(versions) - keep, 0)]]
+
     def read(self, name: str, run_id: str | None = None) -> DataFrame | None:
         path = self.current_path(name, run_id)
         if path is None:

@@ -77,3 +77,11 @@ def test_catalog_table_follows_the_newest_version(spark, scratch):
     assert spark.catalog.getTable("strata_catalog_probe").tableType.upper() == "EXTERNAL"
     spark.sql("DROP TABLE strata_catalog_probe")
     assert store.read("strata_catalog_probe").count() == 8
+
+
+def test_stale_versions_lists_all_but_the_newest(spark, scratch):
+    store = TableStore(spark, scratch)
+    paths = [store.write(spark.range(n), "t").path for n in (1, 2, 3, 4)]
+    assert store.stale_versions("t", keep=2) == paths[:2]
+    assert store.stale_versions("t", keep=10) == []
+    assert store.read("t").count() == 4
