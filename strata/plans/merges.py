@@ -50,14 +50,27 @@ JOBS = (
 )
 
 
-def _cleaned_history(spark: SparkSession, root: str) -> DataFrame | None:
+def _history_for_days(spark: SparkSession, root: str, days: list) -> DataFrame | None:
+    """Cleaned rows of every merged batch whose pickup day is in ``days``.
+
+    Each batch keeps its rows partitioned by pickup day, so only the touched
+    day folders are opened: one listing per batch, and no scan of other days.
+    """
     store = TableStore(spark, f"{root}/cleaned")
-    paths = [p for p in (store.current_path(b) for b in list_subdirs(spark, store.root)) if p]
-    if not paths:
+    wanted = {f"pickup_date={d.isoformat()}" for d in days}
+    parts = []
+    for batch in list_subdirs(spark, store.root):
+        version = store.current_path(batch)
+        if version is None:
+            continue
+        folders = [f"{version}/{name}" for name in list_subdirs(spark, version) if name in wanted]
+        if folders:
+            parts.append(spark.read.option("basePath", version).parquet(*folders))
+    if not parts:
         return None
-    history = spark.read.parquet(paths[0])
-    for path in paths[1:]:
-        history = history.unionByName(spark.read.parquet(path))
+    history = parts[0]
+    for part in parts[1:]:
+        history = history.unionByName(part)
     return history
 
 
@@ -76,11 +89,10 @@ def merge_trip_batch(spark: SparkSession, root: str, raw_batch: DataFrame, batch
     if cleaned_store.current_path(batch_id) is None:
         cleaned_store.write(valid_trips(raw_batch), batch_id, partition_by=["pickup_date"])
     batch = cleaned_store.read(batch_id)
-    touched = batch.select(*FACT_KEYS).distinct()
-
-    history = _cleaned_history(spark, root)
-    # Equality on the partition column lets Spark prune the history to the touched days.
-    affected = history.join(touched.select("pickup_date").distinct(), "pickup_date", "left_semi")
+    # The days a batch touches are a short list (its month plus a few late days);
+    # only those day folders of earlier batches are read to recompute their groups.
+    touched_days = [r[0] for r in batch.select("pickup_date").distinct().collect()]
+    affected = _history_for_days(spark, root, touched_days)
     groups = daily_aggregate(affected, ["payment_type"], MERGED_FACT_MEASURES)
     recomputed = groups.withColumns({
         "taxi_fact_key": surrogate_key(*FACT_KEYS),
