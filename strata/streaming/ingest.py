@@ -20,7 +20,7 @@ from strata.streaming.trips import trip_stream
 
 
 def land_new_files(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
-                   schema: StructType = TRIP_RECORDS, files_per_batch: int = 1) -> DataFrame:
+                   schema: StructType = TRIP_RECORDS, files_per_batch: int = 256) -> DataFrame:
     """Land every file under ``source`` not landed before into ``table_dir``; return the whole table."""
     stream = trip_stream(spark, source, schema, max_files_per_trigger=files_per_batch)
     landed = stream.withColumn("ingestion_timestamp", F.current_timestamp())
