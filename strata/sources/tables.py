@@ -85,11 +85,19 @@ class TableStore:
         ]
 
     def current_path(self, name: str, run_id: str | None = None) -> str | None:
-        """Folder of the newest committed version, or of run ``run_id`` when given."""
-        versions = self.committed_versions(name)
+        """Folder of the newest committed version, or of run ``run_id`` when given.
+
+        Versions are checked from the newest down, so the usual case costs one
+        listing and one marker lookup however many versions are kept.
+        """
+        base = self.table_dir(name)
+        versions = list_subdirs(self.spark, base)
         if run_id is not None:
             versions = [v for v in versions if v.startswith(f"{run_id}-")]
-        return f"{self.table_dir(name)}/{versions[-1]}" if versions else None
+        for version in reversed(versions):
+            if path_exists(self.spark, f"{base}/{version}/{SUCCESS_MARKER}"):
+                return f"{base}/{version}"
+        return None
 
     def stale_versions(self, name: str, keep: int = 2) -> list[str]:
         """Folders of all but the newest ``keep`` committed versions, oldest first.
