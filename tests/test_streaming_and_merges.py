@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -124,3 +125,24 @@ def test_zone_rules_are_never_null(spark):
     df = spark.createDataFrame(rows, TRIP_RECORDS)
     flags = df.select(*[r.passes.alias(r.name) for r in zone_trip_rules()]).first()
     assert all(v is not None for v in flags)
+
+
+def test_landing_resumes_after_a_stop_without_losing_or_doubling_a_file(spark, scratch):
+    source = os.path.join(scratch, "landing")
+    table, ckpt = os.path.join(scratch, "bronze"), os.path.join(scratch, "ckpt")
+    land_files(spark, source, [DAY1, DAY2, LATE])
+    # A first run that stops after landing one file: same stream, sink and checkpoint, one file per batch.
+    from strata.streaming.trips import trip_stream
+
+    first = (trip_stream(spark, f"{source}/*", max_files_per_trigger=1)
+             .withColumn("ingestion_timestamp", F.current_timestamp())
+             .writeStream.format("parquet").option("checkpointLocation", ckpt)
+             .trigger(processingTime="10 minutes").start(table))
+    deadline = time.monotonic() + 120
+    while not any(p["numInputRows"] > 0 for p in first.recentProgress) and time.monotonic() < deadline:
+        time.sleep(0.5)
+    first.stop()
+    assert spark.read.parquet(table).count() in (len(DAY1), len(DAY2), len(LATE))
+    final = land_new_files(spark, f"{source}/*", table, ckpt)
+    everything = spark.createDataFrame(DAY1 + DAY2 + LATE, TRIP_RECORDS)
+    assert multiset(final, TRIP_COLUMNS) == multiset(everything, TRIP_COLUMNS)
