@@ -146,3 +146,16 @@ def test_landing_resumes_after_a_stop_without_losing_or_doubling_a_file(spark, s
     final = land_new_files(spark, f"{source}/*", table, ckpt)
     everything = spark.createDataFrame(DAY1 + DAY2 + LATE, TRIP_RECORDS)
     assert multiset(final, TRIP_COLUMNS) == multiset(everything, TRIP_COLUMNS)
+
+
+def test_streamed_fact_continues_from_its_checkpoint(spark, scratch):
+    source = os.path.join(scratch, "landing")
+    land_files(spark, source, [DAY1, DAY2])
+    store = TableStore(spark, f"{scratch}/tables")
+    stream_daily_fact(spark, f"{source}/*", store, f"{scratch}/ckpt", max_files_per_trigger=1)
+    spark.createDataFrame(LATE, TRIP_RECORDS).coalesce(1).write.parquet(os.path.join(source, "part999"))
+    resumed = stream_daily_fact(spark, f"{source}/*", store, f"{scratch}/ckpt", max_files_per_trigger=1)
+    rebuilt = fact_from_trips(valid_trips(spark.createDataFrame(DAY1 + DAY2 + LATE, TRIP_RECORDS)))
+    cols = ["pickup_date", "payment_type", "trip_count", "total_passengers", "total_revenue",
+            "avg_trip_duration_min", "first_trip_time", "last_trip_time"]
+    assert multiset(resumed, cols) == multiset(rebuilt, cols)
