@@ -118,16 +118,30 @@ def _run_upserting(agg: DataFrame, store: TableStore, table: str, keys: Sequence
     _await([query])
 
 
+def _event_window(valid: DataFrame, late_tolerance: str | None, unit: str) -> tuple[DataFrame, list]:
+    """With a tolerance, a watermark on the pickup time and its event-time window as an extra key.
+
+    Watermarks need a ``timestamp``; the pickup wall clock is read as seconds
+    (no time zone) and turned into one.  The window key lets Spark drop a
+    group's state once the watermark passes it; it is functionally
+    determined by the reported keys, so it adds no groups.
+    """
+    if not late_tolerance:
+        return valid, []
+    timed = valid.withColumn("_event", F.timestamp_seconds(F.unix_timestamp(F.col(PICKUP))))
+    return timed.withWatermark("_event", late_tolerance), [F.window("_event", unit).alias("_w")]
+
+
 def stream_daily_fact(spark: SparkSession, source: str, store: TableStore, checkpoint_dir: str,
                       table: str = "fact_taxi_daily_stream", max_files_per_trigger: int | None = None,
                       late_tolerance: str | None = None) -> DataFrame:
     """Keep the daily fact by pickup day and payment code current as trips arrive."""
     stream = trip_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    valid = enrich_trips(filter_valid(stream, zone_trip_rules()))
-    if late_tolerance:
-        valid = valid.withWatermark(PICKUP, late_tolerance)
-    agg = valid.groupBy("pickup_date", "payment_type").agg(*trip_measures(STREAM_FACT_MEASURES))
-    _run_upserting(agg, store, table, ["pickup_date", "payment_type"], checkpoint_dir)
+    valid, extra_keys = _event_window(enrich_trips(filter_valid(stream, zone_trip_rules())), late_tolerance, "1 day")
+    keys = ["pickup_date", "payment_type"]
+    agg = (valid.groupBy(*extra_keys, *keys).agg(*trip_measures(STREAM_FACT_MEASURES))
+           .select(*keys, *STREAM_FACT_MEASURES))
+    _run_upserting(agg, store, table, keys, checkpoint_dir)
     current = store.read(table)
     return current if current is not None else spark.createDataFrame([], agg.schema)
 
@@ -135,14 +149,14 @@ def stream_daily_fact(spark: SparkSession, source: str, store: TableStore, check
 def stream_hourly_zone_counts(spark: SparkSession, source: str, store: TableStore, checkpoint_dir: str,
                               table: str = "hourly_zone_counts", max_files_per_trigger: int | None = None,
                               late_tolerance: str | None = None) -> DataFrame:
-    """Valid trips and revenue per pickup zone in one-hour pickup windows, kept current."""
+    """Valid trips and revenue per pickup zone in one-hour pickup windows (whole hours), kept current."""
     stream = trip_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    valid = filter_valid(stream, zone_trip_rules())
-    if late_tolerance:
-        valid = valid.withWatermark(PICKUP, late_tolerance)
-    agg = (valid.groupBy("PULocationID", F.window(PICKUP, "1 hour").alias("w"))
+    valid, extra_keys = _event_window(filter_valid(stream, zone_trip_rules()), late_tolerance, "1 hour")
+    start = F.date_trunc("hour", F.col(PICKUP)).alias("window_start")
+    agg = (valid.groupBy(*extra_keys, "PULocationID", start)
            .agg(*trip_measures(["trip_count", "total_revenue"]))
-           .select("PULocationID", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+           .select("PULocationID", "window_start",
+                   (F.col("window_start") + F.expr("interval 1 hour")).alias("window_end"),
                    "trip_count", "total_revenue"))
     _run_upserting(agg, store, table, ["PULocationID", "window_start"], checkpoint_dir)
     current = store.read(table)

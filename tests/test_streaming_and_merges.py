@@ -159,3 +159,18 @@ def test_streamed_fact_continues_from_its_checkpoint(spark, scratch):
     cols = ["pickup_date", "payment_type", "trip_count", "total_passengers", "total_revenue",
             "avg_trip_duration_min", "first_trip_time", "last_trip_time"]
     assert multiset(resumed, cols) == multiset(rebuilt, cols)
+
+
+def test_late_tolerance_drops_rows_older_than_the_watermark(spark, scratch):
+    source = os.path.join(scratch, "landing")
+    land_files(spark, source, [DAY1, DAY2])
+    store = TableStore(spark, f"{scratch}/tables")
+    stream_daily_fact(spark, f"{source}/*", store, f"{scratch}/ckpt", max_files_per_trigger=1,
+                      late_tolerance="1 hour")
+    # The late file lands after the stream has seen the next day, beyond the one-hour tolerance.
+    spark.createDataFrame(LATE, TRIP_RECORDS).coalesce(1).write.parquet(os.path.join(source, "part999"))
+    bounded = stream_daily_fact(spark, f"{source}/*", store, f"{scratch}/ckpt", max_files_per_trigger=1,
+                                late_tolerance="1 hour")
+    on_time = fact_from_trips(valid_trips(spark.createDataFrame(DAY1 + DAY2, TRIP_RECORDS)))
+    cols = ["pickup_date", "payment_type", "trip_count", "total_revenue"]
+    assert multiset(bounded, cols) == multiset(on_time, cols)
