@@ -37,6 +37,10 @@ STREAM_SILVER_COLUMNS = [
     "total_amount", "trip_duration_minutes", "trip_type",
 ]
 
+# Version of the stateful queries' shape; a change that old checkpoints cannot
+# restore bumps it, so the jobs start from fresh checkpoints instead.
+CHECKPOINT_LAYOUT = "2"
+
 STREAM_FACT_MEASURES = ["trip_count", "total_passengers", "total_revenue", "avg_trip_duration_min",
                         "first_trip_time", "last_trip_time"]
 
@@ -172,7 +176,7 @@ def _feed(base_dir: str) -> str:
 def streaming_silver_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean the landed zone-coded trips as a stream; returns the cleaned rows appended so far."""
     source = _feed(base_dir)
-    root = job_dir(spark, "streaming_silver_trips", source)
+    root = job_dir(spark, "streaming_silver_trips", source, CHECKPOINT_LAYOUT)
     silver, _ = stream_clean_trips(spark, source, f"{root}/tables", f"{root}/checkpoints")
     return silver
 
@@ -180,14 +184,14 @@ def streaming_silver_trips(spark: SparkSession, base_dir: str) -> DataFrame:
 def streaming_daily_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     """The daily fact kept current from the trip stream, late trips included."""
     source = _feed(base_dir)
-    root = job_dir(spark, "streaming_daily_fact", source)
+    root = job_dir(spark, "streaming_daily_fact", source, CHECKPOINT_LAYOUT)
     return stream_daily_fact(spark, source, TableStore(spark, f"{root}/tables"), f"{root}/checkpoint")
 
 
 def streaming_hourly_zone_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly pickup-zone counts kept current from the trip stream, late trips included."""
     source = _feed(base_dir)
-    root = job_dir(spark, "streaming_hourly_zone_counts", source)
+    root = job_dir(spark, "streaming_hourly_zone_counts", source, CHECKPOINT_LAYOUT)
     return stream_hourly_zone_counts(spark, source, TableStore(spark, f"{root}/tables"), f"{root}/checkpoint")
 
 
