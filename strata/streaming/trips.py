@@ -39,7 +39,7 @@ STREAM_SILVER_COLUMNS = [
 
 # Version of the stateful queries' shape; a change that old checkpoints cannot
 # restore bumps it, so the jobs start from fresh checkpoints instead.
-CHECKPOINT_LAYOUT = "2"
+CHECKPOINT_LAYOUT = "3"
 
 STREAM_FACT_MEASURES = ["trip_count", "total_passengers", "total_revenue", "avg_trip_duration_min",
                         "first_trip_time", "last_trip_time"]
@@ -156,7 +156,11 @@ def stream_hourly_zone_counts(spark: SparkSession, source: str, store: TableStor
     """Valid trips and revenue per pickup zone in one-hour pickup windows (whole hours), kept current."""
     stream = trip_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     valid, extra_keys = _event_window(filter_valid(stream, zone_trip_rules()), late_tolerance, "1 hour")
-    start = F.date_trunc("hour", F.col(PICKUP)).alias("window_start")
+    # The hour is rebuilt from the wall-clock parts, so no time zone (and no
+    # daylight-saving gap) can move a pickup into another hour.
+    p = F.col(PICKUP)
+    start = F.make_timestamp_ntz(F.year(p), F.month(p), F.dayofmonth(p), F.hour(p), F.lit(0), F.lit(0)).alias(
+        "window_start")
     agg = (valid.groupBy(*extra_keys, "PULocationID", start)
            .agg(*trip_measures(["trip_count", "total_revenue"]))
            .select("PULocationID", "window_start",

@@ -174,3 +174,18 @@ def test_late_tolerance_drops_rows_older_than_the_watermark(spark, scratch):
     on_time = fact_from_trips(valid_trips(spark.createDataFrame(DAY1 + DAY2, TRIP_RECORDS)))
     cols = ["pickup_date", "payment_type", "trip_count", "total_revenue"]
     assert multiset(bounded, cols) == multiset(on_time, cols)
+
+
+def test_hourly_windows_follow_the_wall_clock_across_daylight_saving(spark, scratch):
+    source = os.path.join(scratch, "landing")
+    # 02:00-03:00 does not exist on this day in New York; the pickup still belongs to the 02:00 window.
+    land_files(spark, source, [[trip("2024-03-10 02:30:00", 10, 1, 15.0)]])
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = stream_hourly_zone_counts(spark, f"{source}/*", TableStore(spark, f"{scratch}/t"), f"{scratch}/c")
+        rows = [(r.window_start, r.window_end) for r in got.collect()]
+        types = [f.dataType.simpleString() for f in got.schema.fields[1:3]]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert rows == [(dt.datetime(2024, 3, 10, 2), dt.datetime(2024, 3, 10, 3))]
+    assert types == ["timestamp_ntz", "timestamp_ntz"]
