@@ -138,12 +138,14 @@ def fx_rates_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     raw = read_feed(spark, base_dir, "rate_observations")
     store = TableStore(spark, f"{job_dir(spark, 'fx_rates_merge', base_dir)}/tables")
-    instants = [r[0] for r in raw.select("downloaded_at").distinct().orderBy("downloaded_at").collect()]
+    # Instants as epoch microseconds, so no time zone touches them on the way.
+    micros = F.unix_micros(F.col("downloaded_at"))
+    instants = [r[0] for r in raw.select(micros.alias("t")).distinct().orderBy("t").collect()]
     for instant in instants:
-        batch_id = f"d{int(instant.timestamp() * 1_000_000):020d}"
+        batch_id = f"d{instant:020d}"
         if store.current_path("fx_rates", batch_id) is not None:
             continue
-        merge_rate_rows(spark, store, raw.filter(F.col("downloaded_at") == F.lit(instant)), batch_id)
+        merge_rate_rows(spark, store, raw.filter(micros == F.lit(instant)), batch_id)
     current = store.read("fx_rates")
     if current is None:
         schema = "base_currency string, target_currency string, date date, exchange_rate double, source_file string"
