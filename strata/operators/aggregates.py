@@ -18,7 +18,7 @@ from strata.functions.numeric import exact_mean, exact_sum, pct
 def trip_measures(names: Sequence[str] | None = None) -> list[Column]:
     """The daily trip measures, in fact-table order, or those named in ``names`` in that order.
 
-    Sums of money and miles are exact decimal sums; means divide the exact sum
+    Sums of money and miles are exact (integer cents); means divide the exact sum
     by the count.  Nothing is rounded.
     """
     measures = {
