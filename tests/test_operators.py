@@ -147,3 +147,30 @@ def test_spine_between_covers_every_day_across_months(spark):
         assert got == [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
     empty = spark.createDataFrame([(None, None)], "min_date date, max_date date")
     assert spine_between(empty).count() == 0
+
+
+def test_strict_cast_raises_on_bad_text(spark):
+    import pytest
+
+    df = spark.createDataFrame([("2024",), ("x",)], "year string")
+    with pytest.raises(Exception):
+        cast_columns(df, {"year": "int"}, strict=True).collect()
+
+
+def test_hot_key_holding_a_third_of_rows_is_combined_before_the_shuffle(spark):
+    from strata.operators.aggregates import daily_aggregate
+
+    base = dt.datetime(2024, 1, 1, 8)
+    rows = [(161 if i % 3 == 0 else i % 50, base + dt.timedelta(minutes=i), 10.0 + i % 7, 1.0 + i % 3)
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "zone int, tpep_pickup_datetime timestamp_ntz, total_amount double, "
+                                     "passenger_count double").repartition(8)
+    agg = daily_aggregate(df, ["zone"], ["trip_count", "total_revenue", "total_passengers"])
+    hot = [r for r in agg.collect() if r.zone == 161]
+    assert sum(r.trip_count for r in hot) == 1000
+    assert sum(r.total_revenue for r in hot) == sum(r[2] for r in rows if r[0] == 161)
+    plan = agg._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan and "partial_sum" in plan
+    latest = dedupe_latest(df, ["zone"], ["tpep_pickup_datetime"])
+    assert "partial_max_by" in latest._jdf.queryExecution().executedPlan().toString()
+    assert {r.zone: r.tpep_pickup_datetime for r in latest.collect()}[161] == base + dt.timedelta(minutes=2997)
