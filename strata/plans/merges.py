@@ -87,7 +87,10 @@ def merge_trip_batch(spark: SparkSession, root: str, raw_batch: DataFrame, batch
 
     cleaned_store = TableStore(spark, f"{root}/cleaned")
     if cleaned_store.current_path(batch_id) is None:
-        cleaned_store.write(valid_trips(raw_batch), batch_id, partition_by=["pickup_date"])
+        # Rebalancing by day lets adaptive execution give each day's rows to a few
+        # tasks of even size, so a day folder gets a few large files, not one per task.
+        cleaned = valid_trips(raw_batch).hint("rebalance", "pickup_date")
+        cleaned_store.write(cleaned, batch_id, partition_by=["pickup_date"])
     batch = cleaned_store.read(batch_id)
     # The days a batch touches are a short list (its month plus a few late days);
     # only those day folders of earlier batches are read to recompute their groups.
