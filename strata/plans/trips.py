@@ -387,16 +387,37 @@ def daily_net_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- approximate reports
 
-def approx_daily_zone_coverage(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct pickup zones per day (HyperLogLog++, mergeable partial sketches)."""
+# log2 of the HyperLogLog sketch size: about 0.8 % relative standard error once a
+# sketch leaves its exact small-count mode, so 5 % is about six standard errors.
+HLL_LG_CONFIG_K = 14
+
+
+def distinct_estimate(value: Column) -> Column:
+    """Estimated distinct count of ``value`` with a mergeable HyperLogLog sketch.
+
+    Small groups are counted exactly (the sketch keeps a list of hashed
+    coupons until it fills), so a day with few trips is not off by one the
+    way a register-only sketch can be; partial sketches merge before the shuffle.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, HLL_LG_CONFIG_K))
+
+
+def zone_pair_key(pickup: str = "PULocationID", dropoff: str = "DOLocationID") -> Column:
+    """An ordered pair of zone ids packed into one 64-bit value (pickup high, dropoff low)."""
+    low = F.col(dropoff).cast("long").bitwiseAND(F.lit(0xFFFFFFFF))
+    return F.shiftleft(F.col(pickup).cast("long"), 32).bitwiseOR(low)
+
+
+def approx_daily_zone_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct pickup zones per day."""
     return _valid(spark, base_dir).groupBy("pickup_date").agg(
-        F.approx_count_distinct("PULocationID", rsd).alias("approx_pickup_zones"))
+        distinct_estimate(F.col("PULocationID")).alias("approx_pickup_zones"))
 
 
-def approx_distinct_routes(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct ordered (pickup, dropoff) zone pairs per day."""
     return _valid(spark, base_dir).groupBy("pickup_date").agg(
-        F.approx_count_distinct(F.struct("PULocationID", "DOLocationID"), rsd).alias("approx_routes"))
+        distinct_estimate(zone_pair_key()).alias("approx_routes"))
 
 
 # Rank error of the quantile sketches is 1/accuracy: 0.1 %, ten times inside a 1 % tolerance.
