@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m strata <job> <base_dir> [--show N] [--out PATH]
+    python -m strata <job> <base_dir> [--show N] [--out PATH] [--at TIME] [--run-id ID]
 
 ``base_dir`` holds the landed feeds (``<base_dir>/<feed>.parquet``).  The
 result is shown (``--show``, default 20 rows) or written as Parquet to
@@ -10,6 +10,8 @@ result is shown (``--show``, default 20 rows) or written as Parquet to
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -24,6 +26,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--out", help="write the result as Parquet to this folder instead of showing it")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--at", help="pin the run clock (ISO time) for jobs that stamp rows")
+    parser.add_argument("--run-id", help="run id of a stopped full refresh to complete")
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -35,8 +39,20 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see --list")
 
+    job = available[args.job]
+    accepted = inspect.signature(job).parameters
+    options = {}
+    if args.at:
+        if "at" not in accepted:
+            parser.error(f"{args.job} takes no pinned clock")
+        options["at"] = dt.datetime.fromisoformat(args.at)
+    if args.run_id:
+        if "run_id" not in accepted:
+            parser.error(f"{args.job} takes no run id")
+        options["run_id"] = args.run_id
+
     spark = SparkSession.builder.appName(f"strata-{args.job}").getOrCreate()
-    result = available[args.job](spark, args.base_dir)
+    result = job(spark, args.base_dir, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
