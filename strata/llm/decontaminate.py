@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.bytetext import Words, byte_set, byte_values, pack, slices
+from strata.llm.bytetext import Words, byte_set, byte_values, merged, pack, slices
 from strata.llm.tables import cut, texts, unused
 
 WINDOW = 10
@@ -151,17 +151,6 @@ class PassageIndex:
         return words, [merged(r) for r in ranges], [[self.names[i] for i in items] for items in found]
 
 
-def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The union of half-open ranges, as separate ranges in order."""
-    out: list[tuple[int, int]] = []
-    for first, end in sorted(ranges):
-        if out and first <= out[-1][1]:
-            out[-1] = out[-1][0], max(out[-1][1], end)
-        else:
-            out.append((first, end))
-    return out
-
-
 def benchmark_blocks(benchmark: DataFrame, id_col: str, text_col: str, size: int) -> Iterator[tuple[list[str], pa.Array]]:
     """The items of a benchmark in blocks of at most ``size`` words; the driver holds one at a time."""
     names: list[str] = []

@@ -12,14 +12,14 @@ repeats with all their occurrences.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.bytetext import byte_values, pack, powers, prefix_sums, range_hashes, slices
+from strata.llm.bytetext import byte_values, merged, pack, prefix_sums, range_hashes, slices
 from strata.llm.suffix_array import maximal_repeats
 from strata.llm.tables import cut, text_key, texts
 
@@ -83,15 +83,15 @@ def _anchor_lists(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -
         yield pa.record_batch([batch.column("doc_id"), batch.column("text_key"), lists], ["doc_id", "text_key", "anchors"])
 
 
-def _repeated_stretches(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -> Iterator[pa.RecordBatch]:
-    """The text of the stretches whose anchor is in the list of their document."""
+def _stretches_of(batches: Iterator[pa.RecordBatch], window: int, anchor: int, column: str) -> Iterator[pa.RecordBatch]:
+    """The text of the stretches whose anchor is in the list ``column`` of their document."""
     most = 2 * (window - anchor + 1)
     for batch in slices(batches, "text"):
         data, offsets = pack(batch.column("text"))
         found = stretches(data, offsets, window, anchor)
         edges = np.searchsorted(found[:, 0], np.arange(batch.num_rows + 1))
         wanted = np.zeros(len(found), bool)
-        for i, anchors in enumerate(batch.column("anchors")):
+        for i, anchors in enumerate(batch.column(column)):
             wanted[edges[i] : edges[i + 1]] = np.isin(found[edges[i] : edges[i + 1], 3], anchors.values.to_numpy())
         found = found[wanted]
         parts = -(-(found[:, 2] - found[:, 1]) // most)  # a run over repetitive text can be long
@@ -112,47 +112,73 @@ def _repeated_stretches(batches: Iterator[pa.RecordBatch], window: int, anchor:
         )
 
 
-SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("repeat", pa.int64())]))
 SPANS_DDL = "array<struct<start: bigint, end: bigint, repeat: bigint>>"
 
 
 def _repeats_by_anchor(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The repeats in each stretch; rows arrive sorted by anchor, and whole anchors share a suffix array."""
-    held: list[tuple[int, int, str, bytes]] = []
+    """The repeats in each stretch; rows arrive sorted by anchor, and whole anchors share a suffix array.
+
+    Equal stretches stand in the array once, and are a repeat as a whole.
+    """
+    held: list[pa.RecordBatch] = []
     size = 0
 
     def search() -> pa.RecordBatch:
-        data = np.frombuffer(b"".join(row[3] for row in held), np.uint8)
-        sizes = np.array([len(row[3]) for row in held])
+        rows = pa.Table.from_batches(held).combine_chunks()
+        places: dict[bytes, int] = {}
+        which = np.array([places.setdefault(x, len(places)) for x in rows["stretch"].to_pylist()])
+        times = np.bincount(which)
+        data = np.frombuffer(b"".join(places), np.uint8)
+        sizes = np.fromiter(map(len, places), np.int64, len(places))
         starts = np.cumsum(sizes) - sizes
-        spans: list[list[tuple[int, int]]] = [[(0, len(row[3]))] if row[1] > 1 else [] for row in held]
-        for length, positions in maximal_repeats(data, starts, window):
-            owners = np.searchsorted(starts, positions, "right") - 1
-            for owner, at in zip(owners.tolist(), (positions - starts[owners]).tolist(), strict=True):
-                spans[owner].append((at, at + length))
-        sums = prefix_sums(data, _VALUES)
-        owner = np.repeat(np.arange(len(held)), [len(s) for s in spans])
-        flat = np.array([x for s in spans for x in s], np.int64).reshape(-1, 2)
-        names = range_hashes(sums, starts[owner] + flat[:, 0], starts[owner] + flat[:, 1]).view(np.int64)
-        values = pa.StructArray.from_arrays([pa.array(flat[:, 0]), pa.array(flat[:, 1]), pa.array(names)], ["start", "end", "repeat"])
-        ends = np.concatenate([[0], np.cumsum([len(s) for s in spans])]).astype(np.int32)
-        return pa.record_batch(
-            [pa.array([row[0] for row in held]), pa.array([row[2] for row in held]), pa.ListArray.from_arrays(pa.array(ends), values)],
-            ["anchor", "digest", "spans"],
+        equal = np.flatnonzero(times > 1)
+        repeats = list(maximal_repeats(data, starts, window))
+        begin = np.concatenate([starts[equal], *(positions for _, positions in repeats)])
+        length = np.repeat([length for length, _ in repeats] or [0], [len(p) for _, p in repeats] or [0])
+        owner = np.searchsorted(starts, begin, "right") - 1
+        at = begin - starts[owner]
+        spans = np.stack([owner, at, at + np.concatenate([sizes[equal], length])], 1)
+        spans = spans[np.argsort(spans[:, 0], kind="stable")]
+        first = np.searchsorted(spans[:, 0], np.arange(len(places) + 1))
+        names = range_hashes(
+            prefix_sums(data, _VALUES), starts[spans[:, 0]] + spans[:, 1], starts[spans[:, 0]] + spans[:, 2]
+        ).view(np.int64)
+        counts = np.diff(first)[which]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        taken = np.repeat(first[which] - ends[:-1], counts) + np.arange(ends[-1])
+        offset = np.repeat(rows["start"].to_numpy(), counts)
+        values = pa.StructArray.from_arrays(
+            [pa.array(offset + spans[taken, 1]), pa.array(offset + spans[taken, 2]), pa.array(names[taken])],
+            ["start", "end", "repeat"],
         )
+        lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)
+        keys = [rows[c].chunk(0) for c in ("doc_id", "text_key")]
+        return pa.record_batch([*keys, lists], ["doc_id", "text_key", "spans"])
 
+    last = None
     for batch in batches:
-        columns = [batch.column(c).to_pylist() for c in ("anchor", "times", "digest", "stretch")]
-        for row in zip(*columns, strict=True):
-            if size >= ARRAY_BYTES and row[0] != held[-1][0]:
+        anchors = batch.column("anchor").to_numpy()
+        bytes_before = np.concatenate([[0], np.cumsum(_sizes(batch.column("stretch")))])
+        edges = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
+        if last is not None and len(anchors) and anchors[0] != last:
+            edges = np.concatenate([[0], edges])
+        begin = 0
+        for edge in edges.tolist():
+            if size + bytes_before[edge] - bytes_before[begin] >= ARRAY_BYTES:
+                held.append(batch.slice(begin, edge - begin))
                 yield search()
-                held, size = [], 0
-            held.append(row)
-            size += len(row[3])
-    if held:
+                held, size, begin = [], 0, edge
+        held.append(batch.slice(begin))
+        size += int(bytes_before[-1] - bytes_before[begin])
+        last = anchors[-1] if len(anchors) else last
+    if sum(b.num_rows for b in held):
         yield search()
 
 
+def _sizes(column: pa.Array) -> np.ndarray:
+    return pc.binary_length(column).to_numpy(zero_copy_only=False)
+
+
 def _window_hashes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """A row for each string of each stretch."""
     for batch in batches:
@@ -165,14 +191,35 @@ def _window_hashes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
             yield pa.record_batch([*same, pa.array(at), pa.array(a), pa.array(b)], ["anchor", "digest", "times", "at", "a", "b"])
 
 
-def _repeats_by_string(rows: DataFrame, window: int) -> DataFrame:
+def _repeats_by_string(found: DataFrame, window: int) -> DataFrame:
     """The same for anchors with very many stretches: each string is counted by a 128-bit hash."""
-    strings = rows.mapInArrow(
-        lambda batches: _window_hashes(batches, window), "anchor bigint, digest string, times bigint, at bigint, a bigint, b bigint"
+    found = found.withColumn("digest", F.md5("stretch"))
+    strings = (
+        found.groupBy("anchor", "digest", "stretch")
+        .agg(F.count("*").alias("times"))
+        .mapInArrow(
+            lambda batches: _window_hashes(batches, window),
+            "anchor bigint, digest string, times bigint, at bigint, a bigint, b bigint",
+        )
     )
     repeated = strings.groupBy("a", "b").agg(F.sum("times").alias("n")).where("n > 1").drop("n")
     span = F.struct(F.col("at").alias("start"), (F.col("at") + window).alias("end"), F.col("a").alias("repeat"))
-    return strings.join(repeated, ["a", "b"]).groupBy("anchor", "digest").agg(F.collect_list(span).alias("spans"))
+    spans = strings.join(repeated, ["a", "b"]).groupBy("anchor", "digest").agg(F.collect_list(span).alias("spans"))
+    start = F.col("offset")
+    return (
+        found.select("doc_id", "text_key", F.col("start").alias("offset"), "anchor", "digest")
+        .join(spans, ["anchor", "digest"])
+        .select(
+            "doc_id",
+            "text_key",
+            F.transform(
+                "spans",
+                lambda s: F.struct(
+                    (s["start"] + start).alias("start"), (s["end"] + start).alias("end"), s["repeat"].alias("repeat")
+                ),
+            ).alias("spans"),
+        )
+    )
 
 
 def repeated_passages(
@@ -192,75 +239,55 @@ def repeated_passages(
     """
     rows = texts(docs, id_col, text_col).withColumn("text_key", text_key())
     kind = rows.schema["doc_id"].dataType.simpleString()
-    anchors = rows.mapInArrow(
-        lambda batches: _anchor_lists(batches, window, anchor), f"doc_id {kind}, text_key bigint, anchors array<bigint>"
-    ).select("doc_id", "text_key", F.explode("anchors").alias("anchor"))
-    repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    lists = cut(
+        rows.mapInArrow(
+            lambda batches: _anchor_lists(batches, window, anchor), f"doc_id {kind}, text_key bigint, anchors array<bigint>"
+        )
+    )
+    anchors = lists.select("doc_id", "text_key", F.explode("anchors").alias("anchor"))
+    repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    crowded = F.col("n") > most_stretches
     wanted = (
-        anchors.join(repeated, "anchor", "left_semi")
+        anchors.join(repeated, "anchor")
         .groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
-        .agg(F.collect_set("anchor").alias("anchors"))
+        .agg(
+            F.collect_set(F.when(~crowded, F.col("anchor"))).alias("anchors"),
+            F.collect_set(F.when(crowded, F.col("anchor"))).alias("crowded"),
+        )
     )
     concerned = cut(
         rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))).drop("id", "key")
     )
-    found = concerned.mapInArrow(
-        lambda batches: _repeated_stretches(batches, window, anchor),
-        f"doc_id {kind}, text_key bigint, start bigint, anchor bigint, stretch binary",
-    ).withColumn("digest", F.md5("stretch"))
-    distinct = found.groupBy("anchor", "digest", "stretch").agg(F.count("*").alias("times"))
-    sizes = found.groupBy("anchor").agg(F.count("*").alias("n_stretches"))
-    crowded = sizes.where(F.col("n_stretches") > most_stretches).select("anchor")
+    schema = f"doc_id {kind}, text_key bigint, start bigint, anchor bigint, stretch binary"
+
+    def found(column: str) -> DataFrame:
+        return concerned.where(F.size(column) > 0).mapInArrow(
+            lambda batches: _stretches_of(batches, window, anchor, column), schema
+        )
+
     by_anchor = (
-        distinct.join(crowded, "anchor", "left_anti")
+        found("anchors")
         .repartition("anchor")
-        .sortWithinPartitions("anchor", "digest")
-        .mapInArrow(lambda batches: _repeats_by_anchor(batches, window), f"anchor bigint, digest string, spans {SPANS_DDL}")
+        .sortWithinPartitions("anchor")
+        .mapInArrow(lambda batches: _repeats_by_anchor(batches, window), f"doc_id {kind}, text_key bigint, spans {SPANS_DDL}")
+        .where(F.size("spans") > 0)
     )
-    by_string = _repeats_by_string(distinct.join(crowded, "anchor", "left_semi"), window)
-    spans = by_anchor.unionByName(by_string).where(F.size("spans") > 0)
-    occurrences = (
-        found.select("doc_id", "text_key", F.col("start").alias("offset"), "anchor", "digest")
-        .join(spans, ["anchor", "digest"])
-        .select(
-            "doc_id",
-            "text_key",
-            F.transform(
-                "spans",
-                lambda s: F.struct(
-                    (s["start"] + F.col("offset")).alias("start"), (s["end"] + F.col("offset")).alias("end"), s["repeat"].alias("repeat")
-                ),
-            ).alias("spans"),
-        )
-    )
-    return concerned.drop("anchors"), occurrences
+    return concerned.drop("anchors", "crowded"), by_anchor.unionByName(_repeats_by_string(found("crowded"), window))
 
 
 def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans, kept = [], []
-        for text, ranges in zip(batch.column("text"), batch.column("ranges"), strict=True):
-            raw, parts, own, at = text.as_buffer().to_pybytes(), [], [], 0
-            bounds = sorted((s["start"], s["end"]) for r in ranges.as_py() for s in r)
-            for start, end in bounds:
-                if own and start <= own[-1][1]:
-                    own[-1] = own[-1][0], max(own[-1][1], end)
-                else:
-                    own.append((start, end))
+        for text, ranges in zip(batch.column("text").to_pylist(), batch.column("ranges").to_pylist(), strict=True):
+            raw, parts, at = text.encode(), [], 0
+            own = merged([(s["start"], s["end"]) for r in ranges or () for s in r])
             for start, end in own:
                 parts.append(raw[at:start])
                 at = end
             spans.append([{"start": a, "end": b} for a, b in own])
             kept.append(b"".join([*parts, raw[at:]]))
-        yield pa.record_batch(
-            [
-                batch.column("doc_id"),
-                batch.column("text_key"),
-                pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                pa.array(kept, pa.binary()),
-            ],
-            ["doc_id", "text_key", "spans", "kept"],
-        )
+        found = pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
+        yield pa.record_batch([batch.column("doc_id"), found, pa.array(kept, pa.binary())], ["doc_id", "spans", "kept"])
 
 
 def remove_repeated_passages(
@@ -270,18 +297,19 @@ def remove_repeated_passages(
     most_stretches: int = MOST_STRETCHES,
     id_col: str = "doc_id",
     text_col: str = "text",
-) -> DataFrame:
-    """Every document without the bytes that a repeated string of ``window`` bytes covers.
+) -> tuple[DataFrame, DataFrame]:
+    """Documents without the bytes that a repeated string of ``window`` bytes covers.
 
-    Returns ``doc_id, spans, kept``: the removed byte ranges and the remaining bytes.
-    A string is repeated if it starts anywhere else in the corpus, the same document
-    and overlapping places included; all occurrences go.  ``kept`` is binary, as a range
-    may end inside a character.
+    The first table, ``doc_id, spans, kept``, has the documents that may hold repeats:
+    the removed byte ranges and the remaining bytes (binary, as a range may end inside
+    a character).  The second has their keys, ``id, key`` (see ``other_rows``); all
+    other documents stay as they are, and their texts need not be moved.
 
-    Hashes only choose what is compared; repeats are found on the bytes themselves,
-    but for anchors with over ``most_stretches`` stretches, whose strings are counted
-    by a 128-bit hash so that no task has to hold them together.  Equal stretches fold
-    into one before they are sorted.
+    A string is repeated if it starts anywhere else in the corpus, the same document
+    and overlapping places included; all occurrences go.  Hashes only choose what is
+    compared; repeats are found on the bytes themselves, but for anchors that occur
+    more than ``most_stretches`` times, whose strings are counted by a 128-bit hash so
+    that no task has to hold them together.
 
     NULL, empty and shorter texts stay as they are.  Equal rows are copies of each
     other and lose what they share.
@@ -289,18 +317,20 @@ def remove_repeated_passages(
     rows = texts(docs, id_col, text_col).withColumn("text_key", text_key())
     kind = rows.schema["doc_id"].dataType.simpleString()
     concerned, occurrences = repeated_passages(rows, window, anchor, most_stretches)
-    ranges = occurrences.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(F.collect_list("spans").alias("ranges"))
-    changed = (
-        concerned.dropDuplicates(["doc_id", "text_key"])
-        .join(ranges, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
-        .select("doc_id", "text_key", "text", "ranges")
-        .mapInArrow(
-            _without_spans, f"doc_id {kind}, text_key bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
-        )
-        .withColumnsRenamed({"doc_id": "id", "text_key": "key"})
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
+    ranges = occurrences.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
+        F.collect_list("spans").alias("ranges")
     )
-    return rows.join(changed, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left").select(
-        "doc_id",
-        F.coalesce("spans", F.array().cast("array<struct<start: bigint, end: bigint>>")).alias("spans"),
-        F.coalesce("kept", F.encode("text", "UTF-8")).alias("kept"),
+    changed = (
+        concerned.join(ranges, same, "left")
+        .select("doc_id", "text", "ranges")
+        .mapInArrow(_without_spans, f"doc_id {kind}, spans array<struct<start: bigint, end: bigint>>, kept binary")
     )
+    keys = concerned.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
+    return changed, keys
+
+
+def other_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows``, having ``doc_id`` and ``text_key``, whose keys are not in ``keys``."""
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
+    return rows.join(keys, same, "left_anti")

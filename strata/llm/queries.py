@@ -24,7 +24,7 @@ from strata.llm import (
     quality,
     token_files,
 )
-from strata.llm.tables import table
+from strata.llm.tables import table, text_key, texts
 from strata.sources.storage import shared_dir
 
 #: Texts scoring below this count as bad.
@@ -34,15 +34,25 @@ TOKENIZER, END_ID = "word_bpe_49k.json", 2
 
 def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What repeated 400-byte strings take from each document."""
-    found = passage_dedup.remove_repeated_passages(table(spark, folder, "documents"))
+    docs = table(spark, folder, "documents")
+    changed, keys = passage_dedup.remove_repeated_passages(docs)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    return found.select(
+    none = F.lit(0).cast("long")
+    whole = texts(docs).select(
+        "doc_id",
+        text_key().alias("text_key"),
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        none.alias("n_removed"),
+        none.alias("n_spans"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+    return changed.select(
         "doc_id",
         (F.octet_length("kept") + removed).alias("n_bytes"),
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
-    )
+    ).unionByName(passage_dedup.other_rows(whole, keys).drop("text_key"))
 
 
 def quality_weights(labels: DataFrame) -> DataFrame:
