@@ -65,7 +65,7 @@ def mix_sources(
     budget_share: float = 1.0,
     max_epochs: int = 3,
     seed: int = 0,
-    docs_per_slice: int = 20_000,
+    docs_per_slice: int = 1_000,
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
