@@ -6,7 +6,8 @@ end.  A double sum depends on the order in which partitions are merged, so
 two runs over the same data on a cluster can differ in the last bits; an
 integer sum is exact, so reruns give identical tables.  It is also much
 faster than a DECIMAL sum, whose 28-digit buffer leaves the long fast path.
-Values must carry at most ``scale`` decimals; NaN counts as missing.
+What a value has beyond ``scale`` decimals is summed apart as a double, so finer
+values lose nothing; for all others that part is exactly 0.  NaN counts as missing.
 """
 
 from __future__ import annotations
@@ -22,13 +23,15 @@ def scaled_units(value: Column | str, scale: int = 2) -> Column:
 
 
 def exact_sum(value: Column | str, scale: int = 2) -> Column:
-    """Exact sum of values with at most ``scale`` decimals, as a double; NULL when all are NULL."""
-    return F.sum(scaled_units(value, scale)) / F.lit(float(10 ** scale))
+    """Sum as a double, exact for values with at most ``scale`` decimals; NULL when all are NULL."""
+    col = F.nanvl(F.col(value) if isinstance(value, str) else value, F.lit(None).cast("double"))
+    unit = F.lit(float(10 ** scale))
+    return F.sum(scaled_units(col, scale)) / unit + F.sum(col - F.rint(col * unit) / unit)
 
 
 def exact_mean(value: Column | str, scale: int = 2) -> Column:
-    """Mean of the non-NULL values: the exact sum divided by their count; NULL when none."""
-    col = F.col(value) if isinstance(value, str) else value
+    """Mean of the values that are neither NULL nor NaN: their sum divided by their count; NULL when none."""
+    col = F.nanvl(F.col(value) if isinstance(value, str) else value, F.lit(None).cast("double"))
     return F.try_divide(exact_sum(col, scale), F.count(col).cast("double"))
 
 

@@ -50,7 +50,15 @@ JOBS = (
 
 
 def _parsed(body: Column) -> Column:
-    return F.try_parse_json(body)
+    """The body as a variant; NULL unless all of it is one JSON value.
+
+    The parser stops after the first value, so text behind it goes unnoticed.
+    Inside an array and an object, such text breaks the one or the other.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull() & F.try_parse_json(
+        F.concat(F.lit('{"b":'), body, F.lit("}"))
+    ).isNotNull()
+    return F.when(wrapped, F.try_parse_json(body))
 
 
 def _record_list(body: Column) -> Column:

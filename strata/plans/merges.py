@@ -7,9 +7,9 @@ touches, from all cleaned rows of those days, and upserts them.  Groups are
 recomputed rather than incremented, so late rows land in their day's group,
 nothing is counted twice, and replaying a batch changes nothing.
 
-``merge_rate_rows`` upserts downloaded rate files into a keyed rate table,
-in download order, and records which files it has merged so that replaying
-a file changes nothing.
+``merge_rate_rows`` merges downloaded rate files into a keyed rate table, in
+which every key keeps its latest download, so files may arrive in any order
+and more than once.
 """
 
 from __future__ import annotations
@@ -40,6 +40,8 @@ MERGED_FACT_COLUMNS = [*FACT_KEYS, *MERGED_FACT_MEASURES, "taxi_fact_key", "date
 
 RATE_KEYS = ["base_currency", "target_currency", "date"]
 RATE_TABLE_COLUMNS = [*RATE_KEYS, "exchange_rate", "source_file"]
+# Kept with each rate to tell which of two downloads is the later one.
+RATE_ORIGIN = ["downloaded_at", "line_number"]
 
 
 # ---------------------------------------------------------------- daily fact
@@ -91,12 +93,16 @@ def merge_trip_batch(spark: SparkSession, root: str, raw_batch: DataFrame, batch
         # tasks of even size, so a day folder gets a few large files, not one per task.
         cleaned = valid_trips(raw_batch).hint("rebalance", "pickup_date")
         cleaned_store.write(cleaned, batch_id, partition_by=["pickup_date"])
-    batch = cleaned_store.read(batch_id)
+    if not list_subdirs(spark, cleaned_store.current_path(batch_id)):
+        log.info("batch %s has no valid trip", batch_id)
+        batch = valid_trips(raw_batch)
+    else:
+        batch = cleaned_store.read(batch_id)
     # The days a batch touches are a short list (its month plus a few late days);
     # only those day folders of earlier batches are read to recompute their groups.
     touched_days = [r[0] for r in batch.select("pickup_date").distinct().collect()]
     affected = _history_for_days(spark, root, touched_days)
-    groups = daily_aggregate(affected, ["payment_type"], MERGED_FACT_MEASURES)
+    groups = daily_aggregate(batch if affected is None else affected, ["payment_type"], MERGED_FACT_MEASURES)
     recomputed = groups.withColumns({
         "taxi_fact_key": surrogate_key(*FACT_KEYS),
         "date_id": date_key_in_range(F.col("pickup_date"), CALENDAR_START, CALENDAR_END),
@@ -108,52 +114,26 @@ def merge_trip_batch(spark: SparkSession, root: str, raw_batch: DataFrame, batch
 
 # ---------------------------------------------------------------- rate table
 
-def _merged_files(store: TableStore) -> DataFrame | None:
-    return store.read("merged_files")
+def merge_rate_rows(spark: SparkSession, store: TableStore, raw_rows: DataFrame, batch_id: str | None = None) -> DataFrame:
+    """Merge the raw rows of downloaded files into the keyed rate table.
 
-
-def merge_rate_rows(spark: SparkSession, store: TableStore, raw_rows: DataFrame, batch_id: str) -> DataFrame:
-    """Upsert the raw rate rows of one or more downloaded files into the keyed rate table.
-
-    Files recorded as merged are skipped, so a replay changes nothing.  Within
-    the rows, the latest download wins; rows of one file that share a date
-    are identical.  Rows whose date is not ``yyyy-MM-dd`` are skipped.
+    Each key keeps the row of its latest download, whatever order files arrive in:
+    the table remembers where each rate came from, so merging a file again or an
+    older one later changes nothing.  Rows whose date is not ``yyyy-MM-dd`` are skipped.
     """
-    done = _merged_files(store)
-    rows = typed_rates(raw_rows).filter(F.col("date").isNotNull())
-    if done is not None:
-        rows = rows.join(done, "source_file", "left_anti")
-    series = as_series(rows).select(*RATE_KEYS, "exchange_rate", "source_file", "downloaded_at", "line_number")
-    latest = dedupe_latest(series, RATE_KEYS, ["downloaded_at", "source_file", "line_number"])
-    updates = latest.select(*RATE_TABLE_COLUMNS)
-    store.write(upsert(store.read("fx_rates"), updates, RATE_KEYS), "fx_rates", batch_id)
-    files = rows.select("source_file").distinct()
-    store.write(files if done is None else done.unionByName(files).distinct(), "merged_files", batch_id)
-    return store.read("fx_rates")
+    rows = as_series(typed_rates(raw_rows).filter(F.col("date").isNotNull())).select(*RATE_TABLE_COLUMNS, *RATE_ORIGIN)
+    current = store.read("merged_fx_rates")
+    if current is not None:
+        rows = rows.unionByName(current)
+    latest = dedupe_latest(rows, RATE_KEYS, ["downloaded_at", "source_file", "line_number"])
+    store.write(latest.select(*RATE_TABLE_COLUMNS, *RATE_ORIGIN), "merged_fx_rates", batch_id)
+    return store.read("merged_fx_rates").select(*RATE_TABLE_COLUMNS)
 
 
 def fx_rates_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge every downloaded rate file into the keyed rate table, in download order.
-
-    Files downloaded at the same instant are merged together: they hold
-    different series, so their order does not matter.  The list of download
-    instants is a few rows of metadata.
-    """
-    raw = read_feed(spark, base_dir, "rate_observations")
+    """Merge every downloaded rate file into the keyed rate table, later downloads winning."""
     store = TableStore(spark, f"{job_dir(spark, 'fx_rates_merge', base_dir)}/tables")
-    # Instants as epoch microseconds, so no time zone touches them on the way.
-    micros = F.unix_micros(F.col("downloaded_at"))
-    instants = [r[0] for r in raw.select(micros.alias("t")).distinct().orderBy("t").collect()]
-    for instant in instants:
-        batch_id = f"d{instant:020d}"
-        if store.current_path("fx_rates", batch_id) is not None:
-            continue
-        merge_rate_rows(spark, store, raw.filter(micros == F.lit(instant)), batch_id)
-    current = store.read("fx_rates")
-    if current is None:
-        schema = "base_currency string, target_currency string, date date, exchange_rate double, source_file string"
-        return spark.createDataFrame([], schema)
-    return current
+    return merge_rate_rows(spark, store, read_feed(spark, base_dir, "rate_observations"))
 
 
 FX_RATES_MERGE_SQL = r"""

@@ -12,6 +12,7 @@ and a rerun leaves the same tables.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 import time
 from collections.abc import Callable
@@ -49,10 +50,10 @@ JOBS = (
 )
 
 
-def run_id_for(at: dt.datetime | None) -> str:
-    """A sortable run id: the pinned clock when given, else the current time, in microseconds."""
+def run_id_for(at: dt.datetime | None, base_dir: str) -> str:
+    """The id of a run: its clock (pinned or current, in microseconds) and the feeds it reads."""
     micros = int(at.timestamp() * 1_000_000) if at is not None else time.time_ns() // 1000
-    return f"v{micros:020d}"
+    return f"{micros:020d}-{hashlib.sha1(base_dir.encode()).hexdigest()[:8]}"
 
 
 def _steps(spark: SparkSession, base_dir: str, at: dt.datetime | None,
@@ -73,7 +74,7 @@ def _steps(spark: SparkSession, base_dir: str, at: dt.datetime | None,
 def run_full_refresh(spark: SparkSession, base_dir: str, store: TableStore, at: dt.datetime | None = None,
                      run_id: str | None = None) -> DataFrame:
     """Write the nine tables of one run under ``store`` and return ``(table_name, row_count)``."""
-    run = run_id or run_id_for(at)
+    run = run_id or run_id_for(at, base_dir)
 
     def read(name: str) -> DataFrame:
         df = store.read(name, run)
@@ -82,7 +83,9 @@ def run_full_refresh(spark: SparkSession, base_dir: str, store: TableStore, at:
         return df
 
     for name, build in _steps(spark, base_dir, at, read):
-        if store.current_path(name, run) is not None:
+        written = store.current_path(name, run)
+        if written is not None:
+            store.register(name, written)
             log.info("run %s: %s already written, skipped", run, name)
             continue
         result = store.write(build(), name, run)

@@ -320,7 +320,7 @@ def tip_share_by_payment(spark: SparkSession, base_dir: str) -> DataFrame:
         exact_sum("tip_amount").alias("total_tip_amount"),
         exact_sum("fare_amount").alias("total_fare_amount"),
     )
-    return sums.withColumn("tip_pct", pct(F.col("total_tip_amount"), F.col("total_fare_amount"), 2))
+    return sums.withColumn("tip_pct", pct(F.rint(F.col("total_tip_amount") * 100), F.rint(F.col("total_fare_amount") * 100), 2))
 
 
 # ---------------------------------------------------------------- feed quality reports

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
@@ -46,10 +47,15 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
-def new_version(prefix: str | None = None) -> str:
-    """A version name that sorts after every earlier one of the same store."""
-    stamp = prefix or f"v{time.time_ns() // 1000:020d}"
-    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+def new_version(run_id: str | None = None) -> str:
+    """A version name that sorts after every earlier one of the same store, whatever run it belongs to."""
+    stamp = f"v{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
+    return f"{stamp}-{run_id}" if run_id else stamp
+
+
+def run_of(version: str) -> str | None:
+    """The run id in a version name."""
+    return version.split("-", 2)[2] if version.count("-") > 1 else None
 
 
 @dataclass(frozen=True)
@@ -93,7 +99,7 @@ class TableStore:
         base = self.table_dir(name)
         versions = list_subdirs(self.spark, base)
         if run_id is not None:
-            versions = [v for v in versions if v.startswith(f"{run_id}-")]
+            versions = [v for v in versions if run_of(v) == run_id]
         for version in reversed(versions):
             if path_exists(self.spark, f"{base}/{version}/{SUCCESS_MARKER}"):
                 return f"{base}/{version}"
@@ -133,13 +139,15 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
         rows = obs.get.get("rows")
-        self.register(name, path)
+        # A partitioned write of no rows leaves no file to take the columns from
+        self.register(name, path, df.schema if rows == 0 else None)
         log.info("wrote table %s: %s rows at %s", name, rows, path)
         return WriteResult(name, path, rows)
 
-    def register(self, name: str, path: str) -> None:
+    def register(self, name: str, path: str, schema: StructType | None = None) -> None:
         if not self.catalog:
-            self.spark.read.format(self.fmt).load(path).createOrReplaceTempView(name)
+            reader = self.spark.read.format(self.fmt)
+            (reader.schema(schema) if schema else reader).load(path).createOrReplaceTempView(name)
             return
         quoted = "`" + name.replace("`", "``") + "`"
         location = path.replace("'", "\\'")

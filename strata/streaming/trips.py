@@ -11,8 +11,7 @@ suits a scheduled job; a long-running service passes another trigger.
   aggregates in the state store and, each batch, upsert the groups that
   changed into a keyed table.  Without a watermark late rows of any age are
   counted; the state then holds one row per group (days x codes, or zones x
-  hours), which stays small.  ``late_tolerance`` bounds it, at the cost of
-  dropping rows later than that.
+  hours), which stays small.
 """
 
 from __future__ import annotations
@@ -41,6 +40,9 @@ STREAM_SILVER_COLUMNS = [
 # restore bumps it, so the jobs start from fresh checkpoints instead.
 CHECKPOINT_LAYOUT = "3"
 
+# Files in one micro-batch; a backlog becomes several batches.
+FILES_PER_BATCH = 256
+
 STREAM_FACT_MEASURES = ["trip_count", "total_passengers", "total_revenue", "avg_trip_duration_min",
                         "first_trip_time", "last_trip_time"]
 
@@ -56,9 +58,13 @@ def stream_source(spark: SparkSession, path: str) -> str:
 
 
 def trip_stream(spark: SparkSession, source: str, schema: StructType = TRIP_RECORDS,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed trip files read as a stream with the declared schema."""
-    reader = spark.readStream.schema(schema)
+                max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+    """Landed trip files read as a stream with the declared schema.
+
+    A file counts as new however old its modification time is: a backfill often
+    keeps the times of its first delivery.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_source(spark, source))
@@ -79,7 +85,7 @@ def _read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def stream_clean_trips(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
-                       max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
+                       max_files_per_trigger: int | None = FILES_PER_BATCH) -> tuple[DataFrame, DataFrame]:
     """Append valid trips to ``<out_dir>/silver_nyc_taxi`` and failing ones to its quarantine.
 
     Returns the cleaned table and the quarantine as they stand after the run.
@@ -122,28 +128,13 @@ def _run_upserting(agg: DataFrame, store: TableStore, table: str, keys: Sequence
     _await([query])
 
 
-def _event_window(valid: DataFrame, late_tolerance: str | None, unit: str) -> tuple[DataFrame, list]:
-    """With a tolerance, a watermark on the pickup time and its event-time window as an extra key.
-
-    Watermarks need a ``timestamp``; the pickup wall clock is read as seconds
-    (no time zone) and turned into one.  The window key lets Spark drop a
-    group's state once the watermark passes it; it is functionally
-    determined by the reported keys, so it adds no groups.
-    """
-    if not late_tolerance:
-        return valid, []
-    timed = valid.withColumn("_event", F.timestamp_seconds(F.unix_timestamp(F.col(PICKUP))))
-    return timed.withWatermark("_event", late_tolerance), [F.window("_event", unit).alias("_w")]
-
-
 def stream_daily_fact(spark: SparkSession, source: str, store: TableStore, checkpoint_dir: str,
-                      table: str = "fact_taxi_daily_stream", max_files_per_trigger: int | None = None,
-                      late_tolerance: str | None = None) -> DataFrame:
+                      table: str = "fact_taxi_daily_stream", max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Keep the daily fact by pickup day and payment code current as trips arrive."""
     stream = trip_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    valid, extra_keys = _event_window(enrich_trips(filter_valid(stream, zone_trip_rules())), late_tolerance, "1 day")
+    valid = enrich_trips(filter_valid(stream, zone_trip_rules()))
     keys = ["pickup_date", "payment_type"]
-    agg = (valid.groupBy(*extra_keys, *keys).agg(*trip_measures(STREAM_FACT_MEASURES))
+    agg = (valid.groupBy(*keys).agg(*trip_measures(STREAM_FACT_MEASURES))
            .select(*keys, *STREAM_FACT_MEASURES))
     _run_upserting(agg, store, table, keys, checkpoint_dir)
     current = store.read(table)
@@ -151,17 +142,16 @@ def stream_daily_fact(spark: SparkSession, source: str, store: TableStore, check
 
 
 def stream_hourly_zone_counts(spark: SparkSession, source: str, store: TableStore, checkpoint_dir: str,
-                              table: str = "hourly_zone_counts", max_files_per_trigger: int | None = None,
-                              late_tolerance: str | None = None) -> DataFrame:
+                              table: str = "hourly_zone_counts", max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Valid trips and revenue per pickup zone in one-hour pickup windows (whole hours), kept current."""
     stream = trip_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    valid, extra_keys = _event_window(filter_valid(stream, zone_trip_rules()), late_tolerance, "1 hour")
+    valid = filter_valid(stream, zone_trip_rules())
     # The hour is rebuilt from the wall-clock parts, so no time zone (and no
     # daylight-saving gap) can move a pickup into another hour.
     p = F.col(PICKUP)
     start = F.make_timestamp_ntz(F.year(p), F.month(p), F.dayofmonth(p), F.hour(p), F.lit(0), F.lit(0)).alias(
         "window_start")
-    agg = (valid.groupBy(*extra_keys, "PULocationID", start)
+    agg = (valid.groupBy("PULocationID", start)
            .agg(*trip_measures(["trip_count", "total_revenue"]))
            .select("PULocationID", "window_start",
                    (F.col("window_start") + F.expr("interval 1 hour")).alias("window_end"),

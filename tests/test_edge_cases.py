@@ -137,3 +137,11 @@ def test_calendar_dimension(spark):
 def test_spine_handles_a_single_day_and_reversed_range(spark):
     assert dim_date_from(date_spine(spark, "2024-02-29", "2024-02-29")).count() == 1
     assert date_spine(spark, "2024-03-01", "2024-02-01").count() == 0
+
+
+def test_text_around_json_makes_a_response_unusable(spark):
+    from strata.plans.indicator import classify_responses
+
+    bodies = ['[{"page": 1}, []]', "502 Bad Gateway", '[{"page": 1}, []]<html></html>', '[{"page": 1}, []], 2', '{"message": "x"}', ""]
+    got = classify_responses(spark.createDataFrame([(b,) for b in bodies], "body string")).collect()
+    assert [r.reason for r in got] == [None, "not_json", "not_json", "not_json", "no_record_list", "not_json"]

@@ -107,3 +107,9 @@ def test_surrogate_key_is_stable_and_null_aware(spark):
     b = [r.k for r in df.repartition(3).orderBy("d", "p").select(surrogate_key("d", "p").alias("k")).collect()]
     assert len(set(a)) == 3 and set(a) == set(b)
     assert all(0 <= k < 2 ** 60 for k in a)
+
+
+def test_sums_keep_finer_decimals_and_means_skip_nan(spark):
+    df = spark.createDataFrame([(0.004, 1.0), (0.004, float("nan")), (0.004, 3.0)], "fine double, gap double")
+    fine, gap = df.agg(exact_sum("fine"), exact_mean("gap")).first()
+    assert abs(fine - 0.012) < 1e-12 and gap == 2.0

@@ -161,19 +161,31 @@ def test_streamed_fact_continues_from_its_checkpoint(spark, scratch):
     assert multiset(resumed, cols) == multiset(rebuilt, cols)
 
 
-def test_late_tolerance_drops_rows_older_than_the_watermark(spark, scratch):
+def test_backfilled_file_with_an_old_time_is_read(spark, scratch):
     source = os.path.join(scratch, "landing")
     land_files(spark, source, [DAY1, DAY2])
     store = TableStore(spark, f"{scratch}/tables")
-    stream_daily_fact(spark, f"{source}/*", store, f"{scratch}/ckpt", max_files_per_trigger=1,
-                      late_tolerance="1 hour")
-    # The late file lands after the stream has seen the next day, beyond the one-hour tolerance.
-    spark.createDataFrame(LATE, TRIP_RECORDS).coalesce(1).write.parquet(os.path.join(source, "part999"))
-    bounded = stream_daily_fact(spark, f"{source}/*", store, f"{scratch}/ckpt", max_files_per_trigger=1,
-                                late_tolerance="1 hour")
-    on_time = fact_from_trips(valid_trips(spark.createDataFrame(DAY1 + DAY2, TRIP_RECORDS)))
+    stream_daily_fact(spark, f"{source}/*", store, f"{scratch}/ckpt")
+    late = os.path.join(source, "part999")
+    spark.createDataFrame(LATE, TRIP_RECORDS).coalesce(1).write.parquet(late)
+    month_ago = time.time() - 30 * 86400
+    for name in os.listdir(late):
+        os.utime(os.path.join(late, name), (month_ago, month_ago))
+    after = stream_daily_fact(spark, f"{source}/*", store, f"{scratch}/ckpt")
+    rebuilt = fact_from_trips(valid_trips(spark.createDataFrame(DAY1 + DAY2 + LATE, TRIP_RECORDS)))
     cols = ["pickup_date", "payment_type", "trip_count", "total_revenue"]
-    assert multiset(bounded, cols) == multiset(on_time, cols)
+    assert multiset(after, cols) == multiset(rebuilt, cols)
+
+
+def test_rate_files_merge_in_any_order(spark, scratch):
+    def row(file, month, value):
+        return (file, dt.datetime(2024, month, 1), 2, "EXR.D.USD.EUR.SP00.A", "D", "USD", "EUR", "SP00", "A",
+                "2024-03-01", value, "A", None)
+
+    store = TableStore(spark, f"{scratch}/tables")
+    merge_rate_rows(spark, store, spark.createDataFrame([row("july.csv", 7, "1.10")], RATE_OBSERVATIONS), "b")
+    older = spark.createDataFrame([row("april.csv", 4, "1.00")], RATE_OBSERVATIONS)
+    assert [(r.exchange_rate, r.source_file) for r in merge_rate_rows(spark, store, older, "a").collect()] == [(1.1, "july.csv")]
 
 
 def test_hourly_windows_follow_the_wall_clock_across_daylight_saving(spark, scratch):
@@ -189,3 +201,10 @@ def test_hourly_windows_follow_the_wall_clock_across_daylight_saving(spark, scra
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert rows == [(dt.datetime(2024, 3, 10, 2), dt.datetime(2024, 3, 10, 3))]
     assert types == ["timestamp_ntz", "timestamp_ntz"]
+
+
+def test_batch_without_a_valid_trip_merges(spark, scratch):
+    merge_trip_batch(spark, scratch, spark.createDataFrame(DAY1, TRIP_RECORDS), "b0")
+    before = merge_trip_batch(spark, scratch, spark.createDataFrame(DAY2, TRIP_RECORDS), "b1")
+    after = merge_trip_batch(spark, scratch, spark.createDataFrame([], TRIP_RECORDS), "b2")
+    assert multiset(after, MERGED_FACT_COLUMNS) == multiset(before, MERGED_FACT_COLUMNS)

@@ -85,3 +85,11 @@ def test_stale_versions_lists_all_but_the_newest(spark, scratch):
     assert store.stale_versions("t", keep=2) == paths[:2]
     assert store.stale_versions("t", keep=10) == []
     assert store.read("t").count() == 4
+
+
+def test_newest_write_is_current_whatever_its_run(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.write(spark.range(1), "t", "20250101")
+    store.write(spark.range(2), "t", "20240101-a")
+    assert store.read("t").count() == 2
+    assert store.read("t", "20250101").count() == 1 and store.read("t", "20240101-a").count() == 2
