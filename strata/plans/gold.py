@@ -56,6 +56,7 @@ JOBS = (
     "fact_daily",
     "fact_daily_enriched",
     "fact_daily_geo",
+    "fact_daily_geo_enriched",
     "dim_date_trip_span",
     "payment_summary_report",
     "monthly_payment_revenue",
@@ -141,6 +142,11 @@ def fact_daily_geo(spark: SparkSession, base_dir: str) -> DataFrame:
     return agg.withColumn("date_id", date_key_in_range(F.col("pickup_date"), CALENDAR_START, CALENDAR_END))
 
 
+def fact_daily_geo_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily fact of GPS-coded trips with the reporting payment labels, to compare both fleets side by side."""
+    return enrich_fact(fact_daily_geo(spark, base_dir))
+
+
 def dim_date_trip_span(spark: SparkSession, base_dir: str) -> DataFrame:
     """The calendar over exactly the span of valid pickup dates, stray years included.
 

@@ -54,3 +54,13 @@ def test_length_mix_needs_one_shuffle(spark, sf001):
 def test_hot_groups_are_aggregated_before_the_shuffle(spark, sf001):
     text = plan_text(trips.zone_daily_fact(spark, sf001))
     assert "partial_count" in text and "partial_sum" in text
+
+
+def test_gps_fact_keeps_its_rows_when_labelled(spark, sf001):
+    from strata.plans.gold import fact_daily_geo, fact_daily_geo_enriched
+
+    fact, labelled = fact_daily_geo(spark, sf001), fact_daily_geo_enriched(spark, sf001)
+    assert labelled.columns == [*fact.columns, "payment_type_name", "payment_description"]
+    assert sorted(map(str, labelled.select(*fact.columns).collect())) == sorted(map(str, fact.collect()))
+    cards = labelled.where("payment_type = 1").select("payment_type_name").distinct().collect()
+    assert [r[0] for r in cards] == ["Credit Card"]
