@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
-    python -m strata <job> <base_dir> [--show N] [--out PATH] [--at TIME] [--run-id ID]
+    python -m strata <job> <base_dir> [--show N] [--out PATH] [--at TIME] [--as-of DATE]
+                           [--run-id ID] [--catalog]
 
 ``base_dir`` holds the landed feeds (``<base_dir>/<feed>.parquet``).  The
 result is shown (``--show``, default 20 rows) or written as Parquet to
@@ -28,6 +29,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--at", help="pin the run clock (ISO time) for jobs that stamp rows")
     parser.add_argument("--run-id", help="run id of a stopped full refresh to complete")
+    parser.add_argument("--as-of", help="run date of the rate jobs: a date, or today")
+    parser.add_argument("--catalog", action="store_true", help="keep written tables in the catalog under their names")
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -50,8 +53,14 @@ def main(argv: list[str] | None = None) -> int:
         if "run_id" not in accepted:
             parser.error(f"{args.job} takes no run id")
         options["run_id"] = args.run_id
+    if args.as_of:
+        if "as_of" not in accepted:
+            parser.error(f"{args.job} takes no run date")
+        options["as_of"] = None if args.as_of == "today" else dt.date.fromisoformat(args.as_of)
 
     spark = SparkSession.builder.appName(f"strata-{args.job}").getOrCreate()
+    if args.catalog:
+        spark.conf.set("spark.strata.catalog", "true")
     result = job(spark, args.base_dir, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

@@ -12,7 +12,7 @@ values lose nothing; for all others that part is exactly 0.  NaN counts as missi
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -22,17 +22,27 @@ def scaled_units(value: Column | str, scale: int = 2) -> Column:
     return F.rint(F.nanvl(col, F.lit(None).cast("double")) * F.lit(float(10 ** scale))).cast("long")
 
 
-def exact_sum(value: Column | str, scale: int = 2) -> Column:
-    """Sum as a double, exact for values with at most ``scale`` decimals; NULL when all are NULL."""
-    col = F.nanvl(F.col(value) if isinstance(value, str) else value, F.lit(None).cast("double"))
+def known(value: Column | str) -> Column:
+    """``value`` with NaN, a missing figure, as NULL."""
+    return F.nanvl(F.col(value) if isinstance(value, str) else value, F.lit(None).cast("double"))
+
+
+def exact_sum(value: Column | str, scale: int = 2, over: WindowSpec | None = None) -> Column:
+    """Sum as a double, exact for values with at most ``scale`` decimals; NULL when all are NULL.
+
+    With ``over`` it is the sum over that window.
+    """
+    col = known(value)
     unit = F.lit(float(10 ** scale))
-    return F.sum(scaled_units(col, scale)) / unit + F.sum(col - F.rint(col * unit) / unit)
+    whole, rest = F.sum(scaled_units(col, scale)), F.sum(col - F.rint(col * unit) / unit)
+    if over is not None:
+        whole, rest = whole.over(over), rest.over(over)
+    return whole / unit + rest
 
 
 def exact_mean(value: Column | str, scale: int = 2) -> Column:
     """Mean of the values that are neither NULL nor NaN: their sum divided by their count; NULL when none."""
-    col = F.nanvl(F.col(value) if isinstance(value, str) else value, F.lit(None).cast("double"))
-    return F.try_divide(exact_sum(col, scale), F.count(col).cast("double"))
+    return F.try_divide(exact_sum(value, scale), F.count(known(value)).cast("double"))
 
 
 def pct(part: Column, whole: Column, scale: int) -> Column:

@@ -86,16 +86,9 @@ def date_hour(df: DataFrame, ts_col: str = "tpep_pickup_datetime", prefix: str =
     return df.withColumns({f"{prefix}_date": F.to_date(F.col(ts_col)), f"{prefix}_hour": F.hour(F.col(ts_col))})
 
 
-def lookup_date_key(fact: DataFrame, dim: DataFrame, date_col: str, dim_rows: int,
-                    max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Left-join the calendar key of ``date_col`` from ``dim``; rows outside the calendar keep NULL.
-
-    ``dim_rows`` is the calendar's known size (days in its range); the calendar
-    is broadcast only when that is below ``max_broadcast_rows``.
-    """
-    keyed = dim.select(F.col("calendar_date").alias(date_col), "date_id")
-    side = F.broadcast(keyed) if dim_rows <= max_broadcast_rows else keyed
-    return fact.join(side, date_col, "left")
+def lookup_date_key(fact: DataFrame, dim: DataFrame, date_col: str) -> DataFrame:
+    """Left-join the calendar key of ``date_col`` from ``dim``; rows outside the calendar keep NULL."""
+    return fact.join(dim.select(F.col("calendar_date").alias(date_col), "date_id"), date_col, "left")
 
 
 def date_key_in_range(day: Column, start: str | dt.date, end: str | dt.date) -> Column:

@@ -80,10 +80,10 @@ def filter_bbox(
     lat: tuple[float, float] = CITY_BOX["lat"],
 ) -> DataFrame:
     """Rows whose every (longitude, latitude) point lies in the box, edges included; NULL fails."""
-    cond = F.lit(True)
+    # Plain comparisons reach the Parquet scan; in a filter NULL fails without further care
     for lon_col, lat_col in points:
-        cond = cond & in_box(F.col(lon_col), F.col(lat_col), lon, lat)
-    return df.filter(cond)
+        df = df.filter(F.col(lon_col).between(*lon) & F.col(lat_col).between(*lat))
+    return df
 
 
 def cast_columns(df: DataFrame, types: Mapping[str, DataType | str], date_format: str = "yyyy-MM-dd",
@@ -187,7 +187,7 @@ def dedupe_latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
 
     Written as a ``max_by`` aggregate rather than a ranked window: Spark
     merges partial winners before the shuffle, so a hot key moves one row
-    per map task instead of all of its rows, and no sort is needed.
+    per map task instead of all of its rows.
     """
     others = [c for c in df.columns if c not in keys]
     winner = F.max_by(F.struct(*others), F.struct(*order_by)).alias("_w")

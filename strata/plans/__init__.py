@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job by name, for the command line."""
-    from strata.plans import cross, gold, indicator, merges, rates, refresh, trips
+    from strata.plans import cross, demand, gold, indicator, merges, rates, refresh, trips
     from strata.streaming import ingest
     from strata.streaming import trips as stream_trips
 
-    modules = [trips, gold, indicator, rates, cross, merges, refresh]
+    modules = [trips, gold, indicator, rates, cross, demand, merges, refresh]
     found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
     for module in modules:
         for name in getattr(module, "JOBS", ()):
             found[name] = getattr(module, name)
     found["incremental_trip_ingest"] = ingest.incremental_trip_ingest
-    for name in ("streaming_silver_trips", "streaming_daily_fact", "streaming_hourly_zone_counts"):
+    for name in ("streaming_silver_trips", "streaming_daily_fact", "streaming_hourly_zone_counts",
+                 "streaming_trip_quarantine_summary"):
         found[name] = getattr(stream_trips, name)
     return found

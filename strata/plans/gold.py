@@ -1,9 +1,7 @@
 """Reporting tables: calendar dimension, daily trip fact, payment labels and fact reports.
 
 The fact has one row per pickup day and payment code, so it stays small
-however many trips feed it (days x codes).  Joins of the fact with the
-calendar broadcast the calendar, whose row count is fixed by its date range
-and checked before the hint is given.
+however many trips feed it (days x codes).
 """
 
 from __future__ import annotations
@@ -34,8 +32,7 @@ from strata.operators.cleaning import run_time
 from strata.operators.timeseries import date_bounds
 from strata.plans.trips import valid_gps_trips, valid_trips
 from strata.sources.readers import read_feed
-from strata.sources.storage import warehouse_dir
-from strata.sources.tables import TableStore
+from strata.sources.tables import TableStore, warehouse
 
 log = logging.getLogger(__name__)
 
@@ -43,9 +40,6 @@ log = logging.getLogger(__name__)
 CALENDAR_START = dt.date(2019, 1, 1)
 CALENDAR_END = dt.date(2026, 12, 31)
 
-# Largest calendar (in days) that joins are allowed to broadcast.
-BROADCAST_CALENDAR_DAYS = 200_000
-
 FACT_COLUMNS = ["pickup_date", "payment_type", *FACT_MEASURES,
                 "fact_ingestion_timestamp", "taxi_fact_key", "date_id"]
 ENRICHED_COLUMNS = [*FACT_COLUMNS, "payment_type_name", "payment_description"]
@@ -70,12 +64,6 @@ def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date
     return dim_date_from(date_spine(spark, start, end))
 
 
-def _calendar_for_join(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
-    days = (end - start).days + 1
-    dim = dim_date(spark, start, end)
-    return F.broadcast(dim) if days <= BROADCAST_CALENDAR_DAYS else dim
-
-
 def fact_from_trips(valid: DataFrame, at: dt.datetime | None = None, start: dt.date = CALENDAR_START,
                     end: dt.date = CALENDAR_END) -> DataFrame:
     """The daily fact by pickup day and payment code from cleaned trips.
@@ -123,14 +111,14 @@ def build_fact_tables(spark: SparkSession, valid: DataFrame, store: TableStore,
 
 def fact_daily(spark: SparkSession, base_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """Build and write the daily trip fact keyed to the calendar (after the calendar)."""
-    store = TableStore(spark, warehouse_dir(spark))
+    store = warehouse(spark)
     fact, _ = build_fact_tables(spark, valid_trips(read_feed(spark, base_dir, "trip_records")), store, at)
     return fact
 
 
 def fact_daily_enriched(spark: SparkSession, base_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """The daily fact of this run with the reporting payment labels."""
-    store = TableStore(spark, warehouse_dir(spark))
+    store = warehouse(spark)
     _, enriched = build_fact_tables(spark, valid_trips(read_feed(spark, base_dir, "trip_records")), store, at)
     return enriched
 
@@ -171,8 +159,7 @@ def payment_summary_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def monthly_payment_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """The enriched fact rolled up to calendar month and payment name through the calendar."""
     fact = _fact_of_run(spark, base_dir)
-    dim = _calendar_for_join(spark, CALENDAR_START, CALENDAR_END)
-    joined = fact.join(dim, "date_id", "inner")
+    joined = fact.join(dim_date(spark), "date_id", "inner")
     return joined.groupBy("year", "month", "month_name", "payment_type_name").agg(
         F.sum("trip_count").alias("total_trips"), exact_sum("total_revenue").alias("total_revenue"))
 
@@ -180,8 +167,7 @@ def monthly_payment_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 def weekday_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trips and revenue per day of week through the calendar, weekends flagged."""
     fact = _fact_of_run(spark, base_dir)
-    dim = _calendar_for_join(spark, CALENDAR_START, CALENDAR_END)
-    per_day = fact.join(dim, "date_id", "inner").groupBy("day_of_week", "day_name", "is_weekend").agg(
+    per_day = fact.join(dim_date(spark), "date_id", "inner").groupBy("day_of_week", "day_name", "is_weekend").agg(
         F.sum("trip_count").alias("total_trips"), exact_sum("total_revenue").alias("total_revenue"))
     return per_day.withColumn("avg_revenue_per_trip", F.try_divide(F.col("total_revenue"), F.col("total_trips")))
 

@@ -21,8 +21,7 @@ from strata.operators.cleaning import dedupe_latest, filter_series_range, run_ti
 from strata.operators.ranking import latest_per_key, ranked_top_n, top_n_per_group
 from strata.operators.timeseries import growth_pct_col
 from strata.sources.readers import read_feed
-from strata.sources.storage import warehouse_dir
-from strata.sources.tables import TableStore
+from strata.sources.tables import warehouse
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +45,7 @@ JOBS = (
     "gdp_growth_leaders",
     "gdp_coverage",
     "gdp_revision_log",
+    "dim_gdp_country",
 )
 
 
@@ -85,6 +85,7 @@ def records_of(responses: DataFrame) -> DataFrame:
         "response_id",
         "fetched_at",
         F.try_variant_get(r, "$.countryiso3code", "string").alias("country_code"),
+        F.try_variant_get(r, "$.country.value", "string").alias("country_name"),
         F.try_variant_get(r, "$.date", "string").try_cast("int").alias("year"),
         F.try_variant_get(r, "$.value", "double").alias("gdp_usd"),
         F.try_variant_get(r, "$.indicator.id", "string").alias("indicator_id"),
@@ -149,7 +150,7 @@ def _responses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def indicator_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every record of every usable response as a typed row, keeping all fetches."""
-    return records_of(_responses(spark, base_dir))
+    return records_of(_responses(spark, base_dir)).drop("country_name")
 
 
 def indicator_response_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -177,7 +178,7 @@ def bronze_indicator_rows(spark: SparkSession, base_dir: str, at: dt.datetime |
 
 
 def _land_with_rejects(spark: SparkSession, base_dir: str, rows: DataFrame, table: str) -> DataFrame:
-    store = TableStore(spark, warehouse_dir(spark))
+    store = warehouse(spark)
     store.write(indicator_response_quarantine(spark, base_dir), "indicator_response_quarantine")
     result = store.write(rows, table)
     log.info("landed %s GDP rows into %s", result.rows, table)
@@ -192,6 +193,23 @@ def bronze_indicator(spark: SparkSession, base_dir: str, at: dt.datetime | None
     return _land_with_rejects(spark, base_dir, bronze_indicator_rows(spark, base_dir, at), "bronze_worldbank_gdp")
 
 
+def country_dimension(records: DataFrame) -> DataFrame:
+    """One row per country code with the name of its latest fetch, regions flagged.
+
+    Codes of regional aggregates start with X.  Within a response the latest year's name counts.
+    """
+    latest = F.max_by("country_name", F.struct("fetched_at", "response_id", "year"))
+    return records.groupBy("country_code").agg(latest.alias("country_name")).withColumn(
+        "is_region", F.coalesce(F.col("country_code").startswith("X"), F.lit(False)).cast("int"))
+
+
+def dim_gdp_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the country dimension of the GDP reports as ``dim_gdp_country``."""
+    result = warehouse(spark).write(
+        country_dimension(records_of(_responses(spark, base_dir))), "dim_gdp_country")
+    return spark.read.parquet(result.path)
+
+
 def bronze_indicator_all(spark: SparkSession, base_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """Land GDP of every economy and year, latest fetch winning, as ``bronze_worldbank_gdp_all``."""
     return _land_with_rejects(spark, base_dir, bronze_indicator_all_rows(spark, base_dir, at),
@@ -204,7 +222,7 @@ def silver_indicator_rows(spark: SparkSession, base_dir: str, at: dt.datetime |
 
 def silver_indicator(spark: SparkSession, base_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """Year-on-year growth and billions for every economy, written as ``silver_worldbank_gdp``."""
-    result = TableStore(spark, warehouse_dir(spark)).write(silver_indicator_rows(spark, base_dir, at),
+    result = warehouse(spark).write(silver_indicator_rows(spark, base_dir, at),
                                                            "silver_worldbank_gdp")
     return spark.read.parquet(result.path)
 
@@ -353,3 +371,14 @@ select country_code, year, gdp_usd from (
 """
 # GDP with growth and billions, without the stamps.
 GDP_GROWTH_UNSTAMPED_SQL = RECORDS_CTE + "select country_code, year, gdp_usd, gdp_usd_billions, yoy_growth_pct from growth"
+
+DIM_GDP_COUNTRY_SQL = RECORDS_CTE + """
+, named as (
+  select r->>'countryiso3code' as country_code, r->'country'->>'value' as country_name,
+         row_number() over (partition by r->>'countryiso3code'
+                            order by fetched_at desc, response_id desc, try_cast(r->>'date' as integer) desc) as rn
+  from records
+)
+select country_code, country_name, cast(coalesce(country_code like 'X%', false) as integer) as is_region
+from named where rn = 1
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.numeric import exact_mean
@@ -22,8 +22,7 @@ from strata.operators.cleaning import dedupe_latest, filter_recent, run_time
 from strata.operators.ranking import top_n
 from strata.operators.timeseries import daily_series, gap_profile
 from strata.sources.readers import read_feed
-from strata.sources.storage import warehouse_dir
-from strata.sources.tables import TableStore
+from strata.sources.tables import warehouse
 
 log = logging.getLogger(__name__)
 
@@ -56,6 +55,8 @@ JOBS = (
     "fx_monthly_average",
     "fx_revision_conflicts",
     "stale_fx_fills",
+    "fx_cross_rates",
+    "rates_as_of_download",
 )
 
 
@@ -140,13 +141,14 @@ def land_rates(raw: DataFrame, base: str = BASE_CURRENCY, target: str = TARGET_C
 
 
 def bronze_rates_rows(spark: SparkSession, base_dir: str, at: dt.datetime | None = None,
-                      as_of: dt.date = RUN_DATE, days: int = LOOKBACK_DAYS) -> DataFrame:
+                      as_of: dt.date | None = RUN_DATE, days: int = LOOKBACK_DAYS) -> DataFrame:
     return land_rates(read_feed(spark, base_dir, "rate_observations"), as_of=as_of, days=days, at=at)
 
 
-def bronze_rates(spark: SparkSession, base_dir: str, at: dt.datetime | None = None) -> DataFrame:
-    """Land the last 365 days of USD per EUR, one row per date, as ``bronze_ecb_fx``; logs the kept rows."""
-    result = TableStore(spark, warehouse_dir(spark)).write(bronze_rates_rows(spark, base_dir, at), "bronze_ecb_fx")
+def bronze_rates(spark: SparkSession, base_dir: str, at: dt.datetime | None = None,
+                 as_of: dt.date | None = RUN_DATE) -> DataFrame:
+    """Land the 365 days of USD per EUR before ``as_of`` (today when None), one row per date, as ``bronze_ecb_fx``."""
+    result = warehouse(spark).write(bronze_rates_rows(spark, base_dir, at, as_of), "bronze_ecb_fx")
     log.info("landed %s USD per EUR rates", result.rows)
     return spark.read.parquet(result.path)
 
@@ -157,13 +159,15 @@ def silver_rates_from(bronze: DataFrame, at: dt.datetime | None = None) -> DataF
     return series.withColumn("silver_processed_timestamp", run_time(at)).select(*SILVER_COLUMNS)
 
 
-def silver_rates_rows(spark: SparkSession, base_dir: str, at: dt.datetime | None = None) -> DataFrame:
-    return silver_rates_from(bronze_rates_rows(spark, base_dir, at), at)
+def silver_rates_rows(spark: SparkSession, base_dir: str, at: dt.datetime | None = None,
+                      as_of: dt.date | None = RUN_DATE) -> DataFrame:
+    return silver_rates_from(bronze_rates_rows(spark, base_dir, at, as_of), at)
 
 
-def silver_rates(spark: SparkSession, base_dir: str, at: dt.datetime | None = None) -> DataFrame:
+def silver_rates(spark: SparkSession, base_dir: str, at: dt.datetime | None = None,
+                 as_of: dt.date | None = RUN_DATE) -> DataFrame:
     """Dense, forward-filled and 7-day averaged USD per EUR series, written as ``silver_ecb_fx``."""
-    result = TableStore(spark, warehouse_dir(spark)).write(silver_rates_rows(spark, base_dir, at), "silver_ecb_fx")
+    result = warehouse(spark).write(silver_rates_rows(spark, base_dir, at, as_of), "silver_ecb_fx")
     return spark.read.parquet(result.path)
 
 
@@ -237,6 +241,56 @@ def usd_eur_yearly_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.groupBy(F.year("date").alias("year")).agg(exact_mean("exchange_rate", RATE_SCALE).alias("usd_per_eur"))
 
 
+def fx_cross_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily rate between any two currencies, the euro included, in both directions.
+
+    Rates are quoted against the euro.  A date holds one small entry per currency, so its
+    pairs are formed in place from the list of that date.
+    """
+    quoted = all_series(spark, base_dir).where(
+        (F.col("target_currency") == TARGET_CURRENCY) & (F.col("base_currency") != TARGET_CURRENCY)
+        & (F.col("exchange_rate_filled") > 0))
+    entry = F.struct(F.col("base_currency").alias("currency"), F.col("exchange_rate_filled").alias("rate"),
+                     F.col("exchange_rate").isNull().alias("carried"))
+    euro = F.array(F.struct(F.lit(TARGET_CURRENCY).alias("currency"), F.lit(1.0).alias("rate"), F.lit(False).alias("carried")))
+    listed = quoted.groupBy("date").agg(F.concat(F.collect_list(entry), euro).alias("all"))
+    pairs = listed.select("date", "all", F.explode("all").alias("f")).select("date", "f", F.explode("all").alias("t"))
+    return pairs.where("f.currency != t.currency").select(
+        "date",
+        F.col("f.currency").alias("from_currency"),
+        F.col("t.currency").alias("to_currency"),
+        (F.col("t.rate") / F.col("f.rate")).alias("rate"),
+        (F.col("f.carried") | F.col("t.carried")).alias("carried"),
+    )
+
+
+def rates_as_of(typed: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """What a run on each past download day (UTC) would have landed: its ``days`` days of rates, all series.
+
+    A downloaded rate stands from its day until a later download replaces it or the
+    date leaves the look-back.  Run days are met month by month, so a rate is joined with
+    the runs of the months in which it stood only.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("downloaded_at") / 86400).cast("int"))
+    rows = typed.withColumn("downloaded", day)
+    runs = rows.select(F.col("downloaded").alias("as_of")).distinct().withColumn("month", F.trunc("as_of", "month"))
+    keys = [*SERIES_KEYS, "date"]
+    daily = dedupe_latest(
+        as_series(rows.where("date is not null")).select(*keys, "downloaded", "exchange_rate", "downloaded_at", "source_file", "line_number"),
+        [*keys, "downloaded"], ["downloaded_at", "source_file", "line_number"])
+    replaced = F.lead("downloaded").over(Window.partitionBy(*keys).orderBy("downloaded"))
+    standing = daily.withColumn("last", F.least(F.date_sub(replaced, 1), F.date_add("date", days))).where("last >= downloaded")
+    months = F.sequence(F.trunc("downloaded", "month"), F.trunc("last", "month"), F.expr("interval 1 month"))
+    return (standing.withColumn("month", F.explode(months)).join(runs, "month")
+            .where(F.col("as_of").between(F.col("downloaded"), F.col("last")))
+            .select("as_of", *keys, "exchange_rate"))
+
+
+def rates_as_of_download(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The year of rates that a run on every past download day would have landed, to reproduce old reports."""
+    return rates_as_of(_typed(spark, base_dir))
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 TYPED_RATES_CTE = r"""
@@ -369,3 +423,22 @@ select date, exchange_rate, exchange_rate_filled,
 from usd_dense
 window v as (order by date rows between 6 preceding and current row)
 """
+
+FX_CROSS_RATES_SQL = TYPED_RATES_CTE + """
+, quoted as (
+  select date, base_currency as currency, exchange_rate_filled as rate, exchange_rate is null as carried
+  from dense where target_currency = 'EUR' and base_currency <> 'EUR' and exchange_rate_filled > 0
+), listed as (select * from quoted union all select distinct date, 'EUR', 1.0, false from quoted)
+select date, f.currency as from_currency, t.currency as to_currency, t.rate / f.rate as rate,
+       f.carried or t.carried as carried
+from listed f join listed t using (date) where f.currency <> t.currency
+"""
+
+RATES_AS_OF_DOWNLOAD_SQL = TYPED_RATES_CTE + """
+, runs as (select distinct cast(downloaded_at at time zone 'UTC' as date) as as_of from rate_observations)
+select as_of, currency as base_currency, currency_denom as target_currency, date, exchange_rate from (
+  select as_of, typed.*, row_number() over (partition by as_of, currency, currency_denom, date
+                                            order by downloaded_at desc, source_file desc, line_number desc) as rn
+  from runs join typed on cast(downloaded_at at time zone 'UTC' as date) <= as_of and date >= as_of - 365)
+where rn = 1
+"""

@@ -16,18 +16,19 @@ import hashlib
 import logging
 import time
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.aggregates import table_row_counts
-from strata.plans.gold import ENRICHED_COLUMNS, dim_date, enrich_fact, fact_from_trips
+from strata.operators.cleaning import all_pass, zone_trip_rules
+from strata.plans.gold import CALENDAR_END, CALENDAR_START, ENRICHED_COLUMNS, dim_date, enrich_fact, fact_from_trips
 from strata.plans.indicator import bronze_indicator_rows, with_growth
-from strata.plans.rates import bronze_rates_rows, silver_rates_from
+from strata.plans.rates import RUN_DATE, bronze_rates_rows, silver_rates_from
 from strata.plans.trips import clean_zone_trips, land
 from strata.sources.readers import read_feed
-from strata.sources.storage import warehouse_dir
-from strata.sources.tables import TableStore
+from strata.sources.tables import TableStore, warehouse
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +48,7 @@ TABLE_ORDER = [
 # Jobs of this module that take (spark, base_dir).
 JOBS = (
     "full_refresh",
+    "published_tables_check",
 )
 
 
@@ -56,12 +58,12 @@ def run_id_for(at: dt.datetime | None, base_dir: str) -> str:
     return f"{micros:020d}-{hashlib.sha1(base_dir.encode()).hexdigest()[:8]}"
 
 
-def _steps(spark: SparkSession, base_dir: str, at: dt.datetime | None,
+def _steps(spark: SparkSession, base_dir: str, at: dt.datetime | None, as_of: dt.date | None,
            read: Callable[[str], DataFrame]) -> list[tuple[str, Callable[[], DataFrame]]]:
     return [
         ("bronze_nyc_taxi_yellow", lambda: land(read_feed(spark, base_dir, "trip_records"), at)),
         ("bronze_worldbank_gdp", lambda: bronze_indicator_rows(spark, base_dir, at)),
-        ("bronze_ecb_fx", lambda: bronze_rates_rows(spark, base_dir, at)),
+        ("bronze_ecb_fx", lambda: bronze_rates_rows(spark, base_dir, at, as_of)),
         ("silver_nyc_taxi", lambda: clean_zone_trips(read("bronze_nyc_taxi_yellow"), at)),
         ("silver_worldbank_gdp", lambda: with_growth(read("bronze_worldbank_gdp"), at)),
         ("silver_ecb_fx", lambda: silver_rates_from(read("bronze_ecb_fx"), at)),
@@ -72,7 +74,7 @@ def _steps(spark: SparkSession, base_dir: str, at: dt.datetime | None,
 
 
 def run_full_refresh(spark: SparkSession, base_dir: str, store: TableStore, at: dt.datetime | None = None,
-                     run_id: str | None = None) -> DataFrame:
+                     run_id: str | None = None, as_of: dt.date | None = RUN_DATE) -> DataFrame:
     """Write the nine tables of one run under ``store`` and return ``(table_name, row_count)``."""
     run = run_id or run_id_for(at, base_dir)
 
@@ -82,7 +84,7 @@ def run_full_refresh(spark: SparkSession, base_dir: str, store: TableStore, at:
             raise RuntimeError(f"table {name} of run {run} is missing")
         return df
 
-    for name, build in _steps(spark, base_dir, at, read):
+    for name, build in _steps(spark, base_dir, at, as_of, read):
         written = store.current_path(name, run)
         if written is not None:
             store.register(name, written)
@@ -106,12 +108,43 @@ def _check_fact(silver: DataFrame, fact: DataFrame) -> None:
 
 
 def full_refresh(spark: SparkSession, base_dir: str, at: dt.datetime | None = None,
-                 run_id: str | None = None, catalog: bool = False) -> DataFrame:
+                 run_id: str | None = None, catalog: bool | None = None,
+                 as_of: dt.date | None = RUN_DATE) -> DataFrame:
     """Rebuild the nine layered tables in the session's warehouse and report their row counts.
 
     Pass the ``run_id`` (or pinned clock ``at``) of a stopped run to complete it.
     With ``catalog`` the nine names are kept as external catalog tables that
-    point at the newest versions.
+    point at the newest versions.  Rates cover the 365 days before ``as_of``, today when None.
     """
-    store = TableStore(spark, warehouse_dir(spark), catalog=catalog)
-    return run_full_refresh(spark, base_dir, store, at, run_id)
+    store = warehouse(spark, catalog)
+    return run_full_refresh(spark, base_dir, store, at, run_id, as_of)
+
+
+def published_tables_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the nine tables in the catalog and reconcile each layer, read by name, with the one before."""
+    store = warehouse(spark, catalog=True)
+    run_full_refresh(spark, base_dir, store)
+    raw = read_feed(spark, base_dir, "trip_records")
+    named = {name: spark.read.table(store.catalog_name(name)) for name in TABLE_ORDER}
+
+    def rows(df: DataFrame) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("n"))
+
+    silver, fact, rates = named["silver_nyc_taxi"], named["fact_taxi_daily"], named["bronze_ecb_fx"]
+    days = F.datediff(F.max("date"), F.min("date")) + 1
+    checks = {
+        "trips_landed": (rows(raw), rows(named["bronze_nyc_taxi_yellow"])),
+        "trips_cleaned": (raw.agg(F.count_if(all_pass(zone_trip_rules())).alias("n")), rows(silver)),
+        "trips_in_fact": (rows(silver), fact.agg(F.coalesce(F.sum("trip_count"), F.lit(0)).alias("n"))),
+        "fact_labelled": (rows(fact), rows(named["fact_taxi_daily_enriched"])),
+        "gdp_kept": (rows(named["bronze_worldbank_gdp"]), rows(named["silver_worldbank_gdp"])),
+        "rate_days": (rates.agg(F.coalesce(days, F.lit(0)).cast("long").alias("n")), rows(named["silver_ecb_fx"])),
+        "calendar_days": (spark.range(1).select(F.lit((CALENDAR_END - CALENDAR_START).days + 1).cast("long").alias("n")),
+                          rows(named["dim_date"])),
+    }
+    counts = [side.select(F.lit(name).alias("check_name"), F.lit(actual).alias("actual"), "n")
+              for name, sides in checks.items() for actual, side in enumerate(sides)]
+    counted = reduce(DataFrame.unionByName, counts).groupBy("check_name").agg(
+        F.max(F.when(F.col("actual") == 0, F.col("n"))).alias("expected_count"),
+        F.max(F.when(F.col("actual") == 1, F.col("n"))).alias("actual_count"))
+    return counted.withColumn("passed", F.col("expected_count") == F.col("actual_count"))

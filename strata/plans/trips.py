@@ -30,6 +30,7 @@ from strata.functions.temporal import CITY_BOX, duration_minutes, in_box
 from strata.operators.aggregates import trip_measures
 from strata.operators.cleaning import (
     all_pass,
+    filter_bbox,
     filter_valid,
     gps_trip_rules,
     quarantine,
@@ -40,8 +41,7 @@ from strata.operators.cleaning import (
 from strata.operators.ranking import ranked_top_n
 from strata.sources.readers import read_feed
 from strata.sources.schemas import GPS_TRIP_COLUMNS, TRIP_COLUMNS
-from strata.sources.storage import warehouse_dir
-from strata.sources.tables import TableStore
+from strata.sources.tables import TableStore, warehouse
 
 log = logging.getLogger(__name__)
 
@@ -127,7 +127,7 @@ def valid_trips(raw: DataFrame) -> DataFrame:
 
 def valid_gps_trips(raw: DataFrame, lon=CITY_BOX["lon"], lat=CITY_BOX["lat"]) -> DataFrame:
     """GPS-coded trips inside the box that pass every cleaning rule, with the derived columns."""
-    return enrich_trips(filter_valid(raw, gps_trip_rules(lon, lat)))
+    return enrich_trips(filter_valid(filter_bbox(raw, lon=lon, lat=lat), gps_trip_rules(lon, lat)))
 
 
 def clean_zone_trips(bronze: DataFrame, at: dt.datetime | None = None) -> DataFrame:
@@ -155,7 +155,7 @@ def box_status(df: DataFrame) -> Column:
 # ---------------------------------------------------------------- table jobs
 
 def _store(spark: SparkSession) -> TableStore:
-    return TableStore(spark, warehouse_dir(spark))
+    return warehouse(spark)
 
 
 def bronze_trips(spark: SparkSession, base_dir: str, at: dt.datetime | None = None) -> DataFrame:

@@ -43,6 +43,12 @@ TRIP_RECORDS = _fields(
     ("Airport_fee", DoubleType()),
 )
 
+# Zone-coded records with the weekly file in which they landed.
+LANDED_TRIP_RECORDS = StructType([
+    *_fields(("source_file", StringType()), ("landed_at", TimestampType())).fields,
+    *TRIP_RECORDS.fields,
+])
+
 # GPS-coded taxi meter records, in file order.
 GPS_TRIP_RECORDS = _fields(
     ("VendorID", IntegerType()),
@@ -96,6 +102,7 @@ RATE_OBSERVATIONS = _fields(
 
 FEEDS = {
     "trip_records": TRIP_RECORDS,
+    "landed_trip_records": LANDED_TRIP_RECORDS,
     "gps_trip_records": GPS_TRIP_RECORDS,
     "indicator_responses": INDICATOR_RESPONSES,
     "rate_observations": RATE_OBSERVATIONS,

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strata.sources.storage import warehouse_dir
+
 log = logging.getLogger(__name__)
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -144,15 +146,20 @@ class TableStore:
         log.info("wrote table %s: %s rows at %s", name, rows, path)
         return WriteResult(name, path, rows)
 
+    def catalog_name(self, name: str) -> str:
+        """``name`` with its catalog and database, which a temporary view of that name can't hide."""
+        parts = self.spark.catalog.currentCatalog(), self.spark.catalog.currentDatabase(), name
+        return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
+
     def register(self, name: str, path: str, schema: StructType | None = None) -> None:
         if not self.catalog:
             reader = self.spark.read.format(self.fmt)
             (reader.schema(schema) if schema else reader).load(path).createOrReplaceTempView(name)
             return
-        quoted = "`" + name.replace("`", "``") + "`"
+        quoted = self.catalog_name(name)
         location = path.replace("'", "\\'")
-        if self.spark.catalog.tableExists(name):
-            table = self.spark.catalog.getTable(name)
+        if self.spark.catalog.tableExists(quoted):
+            table = self.spark.catalog.getTable(quoted)
             if (table.tableType or "").upper() != "EXTERNAL":
                 raise RuntimeError(f"{name} is a managed table; its data would be replaced in place")
             self.spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{location}'")
@@ -167,6 +174,17 @@ class TableStore:
         return self.spark.read.format(self.fmt).load(result.path)
 
 
+def warehouse(spark: SparkSession, catalog: bool | None = None) -> TableStore:
+    """The layered tables of this session.
+
+    With ``catalog``, or ``spark.strata.catalog`` set to true, the names are kept as catalog
+    tables, which later sessions on the same metastore can read.
+    """
+    if catalog is None:
+        catalog = spark.conf.get("spark.strata.catalog", "false").lower() == "true"
+    return TableStore(spark, warehouse_dir(spark), catalog=catalog)
+
+
 def write_table(df: DataFrame, name: str, path: str, format: str = "parquet", catalog: bool = False) -> WriteResult:
     """Replace table ``name`` kept under folder ``path`` with the rows of ``df``."""
     return TableStore(df.sparkSession, path, format, catalog).write(df, name)

@@ -16,17 +16,18 @@ suits a scheduled job; a long-running service passes another trigger.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.operators.aggregates import trip_measures
-from strata.operators.cleaning import filter_valid, quarantine, zone_trip_rules
+from strata.operators.cleaning import all_pass, filter_valid, quarantine, zone_trip_rules
 from strata.operators.merge import upsert
 from strata.plans.trips import PICKUP, enrich_trips
-from strata.sources.schemas import TRIP_RECORDS
+from strata.sources.readers import feed_path
+from strata.sources.schemas import LANDED_TRIP_RECORDS, TRIP_RECORDS
 from strata.sources.storage import job_dir
 from strata.sources.tables import TableStore, path_exists
 
@@ -119,15 +120,20 @@ def _upsert_groups(store: TableStore, table: str, keys: Sequence[str]):
     return apply
 
 
-def _run_upserting(agg: DataFrame, store: TableStore, table: str, keys: Sequence[str], checkpoint: str) -> None:
-    query = (agg.writeStream.outputMode("update")
-             .foreachBatch(_upsert_groups(store, table, keys))
+def run_per_batch(stream: DataFrame, apply: Callable[[DataFrame, int], object], checkpoint: str) -> None:
+    """Pass every micro-batch of what has landed, and its number, to ``apply``."""
+    query = (stream.writeStream.outputMode("update")
+             .foreachBatch(apply)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     _await([query])
 
 
+def _run_upserting(agg: DataFrame, store: TableStore, table: str, keys: Sequence[str], checkpoint: str) -> None:
+    run_per_batch(agg, _upsert_groups(store, table, keys), checkpoint)
+
+
 def stream_daily_fact(spark: SparkSession, source: str, store: TableStore, checkpoint_dir: str,
                       table: str = "fact_taxi_daily_stream", max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Keep the daily fact by pickup day and payment code current as trips arrive."""
@@ -161,15 +167,26 @@ def stream_hourly_zone_counts(spark: SparkSession, source: str, store: TableStor
     return current if current is not None else spark.createDataFrame([], agg.schema)
 
 
-# ---------------------------------------------------------------- jobs over the landed trip feed
+def stream_quarantine_summary(spark: SparkSession, source: str, store: TableStore, checkpoint_dir: str,
+                              table: str = "trip_file_quality", max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+    """Rows cleaned and rows quarantined of every landed trip file, kept current as files arrive."""
+    stream = trip_stream(spark, source, LANDED_TRIP_RECORDS, max_files_per_trigger)
+    valid = all_pass(zone_trip_rules())
+    agg = stream.groupBy("source_file").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.count_if(valid).alias("clean_count"),
+        F.count_if(~valid).alias("quarantined_count"),
+    )
+    _run_upserting(agg, store, table, ["source_file"], checkpoint_dir)
+    current = store.read(table)
+    return current if current is not None else spark.createDataFrame([], agg.schema)
 
-def _feed(base_dir: str) -> str:
-    return f"{base_dir.rstrip('/')}/trip_records.parquet"
 
+# ---------------------------------------------------------------- jobs over the landed trip feed
 
 def streaming_silver_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean the landed zone-coded trips as a stream; returns the cleaned rows appended so far."""
-    source = _feed(base_dir)
+    source = feed_path(base_dir, "trip_records")
     root = job_dir(spark, "streaming_silver_trips", source, CHECKPOINT_LAYOUT)
     silver, _ = stream_clean_trips(spark, source, f"{root}/tables", f"{root}/checkpoints")
     return silver
@@ -177,18 +194,25 @@ def streaming_silver_trips(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def streaming_daily_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     """The daily fact kept current from the trip stream, late trips included."""
-    source = _feed(base_dir)
+    source = feed_path(base_dir, "trip_records")
     root = job_dir(spark, "streaming_daily_fact", source, CHECKPOINT_LAYOUT)
     return stream_daily_fact(spark, source, TableStore(spark, f"{root}/tables"), f"{root}/checkpoint")
 
 
 def streaming_hourly_zone_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly pickup-zone counts kept current from the trip stream, late trips included."""
-    source = _feed(base_dir)
+    source = feed_path(base_dir, "trip_records")
     root = job_dir(spark, "streaming_hourly_zone_counts", source, CHECKPOINT_LAYOUT)
     return stream_hourly_zone_counts(spark, source, TableStore(spark, f"{root}/tables"), f"{root}/checkpoint")
 
 
+def streaming_trip_quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows cleaned and rows quarantined per landed trip file, to watch feed quality as files arrive."""
+    source = feed_path(base_dir, "landed_trip_records")
+    root = job_dir(spark, "streaming_trip_quarantine_summary", source)
+    return stream_quarantine_summary(spark, source, TableStore(spark, f"{root}/tables"), f"{root}/checkpoint")
+
+
 # ---------------------------------------------------------------- DuckDB statements of the final results
 
 _VALID = """
@@ -229,3 +253,13 @@ select PULocationID, date_trunc('hour', tpep_pickup_datetime) as window_start,
        count(*) as trip_count, cast(sum(cast(total_amount as decimal(18,2))) as double) as total_revenue
 from valid group by all
 """
+
+STREAMING_TRIP_QUARANTINE_SUMMARY_SQL = """
+select source_file, min(landed_at) as landed_at, count(*) filter (where valid) as clean_count,
+       count(*) filter (where not valid) as quarantined_count
+from (select source_file, landed_at,
+             coalesce(tpep_pickup_datetime < tpep_dropoff_datetime and total_amount > 0 and passenger_count > 0
+                      and trip_distance >= 0, false) as valid
+      from landed_trip_records)
+group by source_file
+"""

@@ -7,10 +7,10 @@ import os
 import duckdb
 import pytest
 
-from strata.plans import cross, gold, indicator, merges, rates, trips
+from strata.plans import cross, demand, gold, indicator, merges, rates, trips
 from strata.streaming import trips as streams
 
-FEEDS = ["trip_records", "gps_trip_records", "indicator_responses", "rate_observations"]
+FEEDS = ["trip_records", "landed_trip_records", "gps_trip_records", "indicator_responses", "rate_observations"]
 
 CASES = {
     "rejection_rate": (trips.rejection_rate_report, trips.REJECTION_RATE_SQL),
@@ -37,6 +37,14 @@ CASES = {
     "streaming_daily_fact": (streams.streaming_daily_fact, streams.STREAMING_DAILY_FACT_SQL),
     "streaming_hourly_zone_counts": (streams.streaming_hourly_zone_counts, streams.STREAMING_HOURLY_ZONE_COUNTS_SQL),
     "fx_rates_merge": (merges.fx_rates_merge, merges.FX_RATES_MERGE_SQL),
+    "fact_daily_merge": (merges.fact_daily_merge, gold.MERGED_FACT_SQL),
+    "daily_restatement_log": (merges.daily_restatement_log, merges.DAILY_RESTATEMENT_LOG_SQL),
+    "streaming_trip_quarantine_summary": (streams.streaming_trip_quarantine_summary,
+                                          streams.STREAMING_TRIP_QUARANTINE_SUMMARY_SQL),
+    "peak_trips_in_progress": (demand.peak_trips_in_progress, demand.PEAK_TRIPS_IN_PROGRESS_SQL),
+    "fx_cross_rates": (rates.fx_cross_rates, rates.FX_CROSS_RATES_SQL),
+    "rates_as_of_download": (rates.rates_as_of_download, rates.RATES_AS_OF_DOWNLOAD_SQL),
+    "dim_gdp_country": (indicator.dim_gdp_country, indicator.DIM_GDP_COUNTRY_SQL),
     "payment_summary": (gold.payment_summary_report, gold.PAYMENT_SUMMARY_SQL),
     "monthly_payment_revenue": (gold.monthly_payment_revenue, gold.MONTHLY_PAYMENT_REVENUE_SQL),
     "weekday_profile": (gold.weekday_profile, gold.WEEKDAY_PROFILE_SQL),

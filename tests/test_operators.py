@@ -91,7 +91,7 @@ def test_date_hour_and_calendar_lookup(spark):
     with_parts = date_hour(df, "t", "pickup")
     assert [(r.pickup_date, r.pickup_hour) for r in with_parts.collect()] == [
         (dt.date(2024, 3, 10), 2), (dt.date(2027, 1, 1), 0)]
-    keyed = lookup_date_key(with_parts, dim_date(spark), "pickup_date", 2922)
+    keyed = lookup_date_key(with_parts, dim_date(spark), "pickup_date")
     assert sorted(r.date_id or 0 for r in keyed.collect()) == [0, 20240310]
 
 

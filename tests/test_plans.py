@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.plans import cross, gold, indicator, rates, trips
+from strata.plans import cross, demand, gold, indicator, rates, trips
 
 JOBS = [
     trips.hourly_demand, trips.zone_daily_fact, trips.trip_exact_repeats, trips.rejection_by_rule,
@@ -10,6 +10,7 @@ JOBS = [
     gold.monthly_payment_revenue, gold.dim_date_trip_span, gold.fact_daily_geo,
     indicator.gdp_growth_leaders, indicator.gdp_revision_log,
     rates.silver_rates_all_series, rates.fx_revision_conflicts, rates.stale_fx_fills,
+    demand.peak_trips_in_progress, demand.zone_demand_forecast, rates.fx_cross_rates, rates.rates_as_of_download,
     cross.daily_revenue_eur, cross.gdp_eur_by_year,
 ]
 
@@ -64,3 +65,13 @@ def test_gps_fact_keeps_its_rows_when_labelled(spark, sf001):
     assert sorted(map(str, labelled.select(*fact.columns).collect())) == sorted(map(str, fact.collect()))
     cards = labelled.where("payment_type = 1").select("payment_type_name").distinct().collect()
     assert [r[0] for r in cards] == ["Credit Card"]
+
+
+def test_the_city_box_reaches_the_scan(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        text = plan_text(gold.fact_daily_geo(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = text.split("PushedFilters: ")[1]
+    assert "GreaterThanOrEqual(pickup_longitude,-74.05)" in pushed and "LessThanOrEqual(dropoff_latitude,40.9)" in pushed

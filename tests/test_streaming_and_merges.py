@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from strata.operators.cleaning import zone_trip_rules
 from strata.plans.gold import fact_from_trips
-from strata.plans.merges import MERGED_FACT_COLUMNS, merge_rate_rows, merge_trip_batch
+from strata.plans.merges import MERGED_FACT_COLUMNS, merge_landed_trips, merge_rate_rows, merge_trip_batch, merge_trip_files
 from strata.plans.trips import valid_trips
-from strata.sources.schemas import RATE_OBSERVATIONS, TRIP_RECORDS, TRIP_COLUMNS
+from strata.sources.schemas import LANDED_TRIP_RECORDS, RATE_OBSERVATIONS, TRIP_COLUMNS, TRIP_RECORDS
 from strata.sources.tables import TableStore
 from strata.streaming.ingest import land_new_files
 from strata.streaming.trips import stream_clean_trips, stream_daily_fact, stream_hourly_zone_counts
@@ -93,11 +93,11 @@ def test_merged_fact_equals_rebuild_and_replay_changes_nothing(spark, scratch):
     batches = [DAY1, DAY2, LATE]
     fact = None
     for i, rows in enumerate(batches):
-        fact = merge_trip_batch(spark, scratch, spark.createDataFrame(rows, TRIP_RECORDS), f"b{i:04d}")
+        fact = merge_trip_batch(spark, TableStore(spark, scratch), spark.createDataFrame(rows, TRIP_RECORDS), f"b{i:04d}")
     rebuilt = fact_from_trips(valid_trips(spark.createDataFrame(DAY1 + DAY2 + LATE, TRIP_RECORDS)))
     cols = [c for c in MERGED_FACT_COLUMNS]
     assert multiset(fact, cols) == multiset(rebuilt, cols)
-    replayed = merge_trip_batch(spark, scratch, spark.createDataFrame(DAY2, TRIP_RECORDS), "b0001")
+    replayed = merge_trip_batch(spark, TableStore(spark, scratch), spark.createDataFrame(DAY2, TRIP_RECORDS), "b0001")
     assert multiset(replayed, cols) == multiset(fact, cols)
 
 
@@ -204,7 +204,36 @@ def test_hourly_windows_follow_the_wall_clock_across_daylight_saving(spark, scra
 
 
 def test_batch_without_a_valid_trip_merges(spark, scratch):
-    merge_trip_batch(spark, scratch, spark.createDataFrame(DAY1, TRIP_RECORDS), "b0")
-    before = merge_trip_batch(spark, scratch, spark.createDataFrame(DAY2, TRIP_RECORDS), "b1")
-    after = merge_trip_batch(spark, scratch, spark.createDataFrame([], TRIP_RECORDS), "b2")
+    merge_trip_batch(spark, TableStore(spark, scratch), spark.createDataFrame(DAY1, TRIP_RECORDS), "b0")
+    before = merge_trip_batch(spark, TableStore(spark, scratch), spark.createDataFrame(DAY2, TRIP_RECORDS), "b1")
+    after = merge_trip_batch(spark, TableStore(spark, scratch), spark.createDataFrame([], TRIP_RECORDS), "b2")
     assert multiset(after, MERGED_FACT_COLUMNS) == multiset(before, MERGED_FACT_COLUMNS)
+
+
+def test_merged_fact_follows_a_growing_feed(spark, scratch):
+    source, store = os.path.join(scratch, "landing"), TableStore(spark, f"{scratch}/tables")
+    land_files(spark, source, [DAY1, DAY2])
+    first = merge_landed_trips(spark, f"{source}/*", store, f"{scratch}/ckpt", files_per_batch=1)
+    assert first.agg(F.sum("trip_count")).first()[0] == 5
+    spark.createDataFrame(LATE, TRIP_RECORDS).coalesce(1).write.parquet(os.path.join(source, "part999"))
+    merged = merge_landed_trips(spark, f"{source}/*", store, f"{scratch}/ckpt")
+    rebuilt = fact_from_trips(valid_trips(spark.createDataFrame(DAY1 + DAY2 + LATE, TRIP_RECORDS)))
+    assert multiset(merged, MERGED_FACT_COLUMNS) == multiset(rebuilt, MERGED_FACT_COLUMNS)
+    cards = {r.pickup_date.day: (r.trip_count, r.total_revenue) for r in merged.where("payment_type = 1").collect()}
+    assert cards == {1: (2, 27.5), 2: (1, 44.0)}
+
+
+def test_restatements_count_files_in_landing_order(spark, scratch):
+    def landed(name, day, rows):
+        return spark.createDataFrame([(name, dt.datetime(2024, 2, day), *r) for r in rows], LANDED_TRIP_RECORDS)
+
+    store = TableStore(spark, scratch)
+    merge_trip_files(store, landed("b", 9, LATE))
+    log = merge_trip_files(store, landed("a", 3, DAY1 + DAY2))
+    again = merge_trip_files(store, landed("b", 9, LATE))
+    want = [("a", 1, 4, 74.0, 4, 74.0, False), ("a", 2, 1, 44.0, 1, 44.0, False), ("b", 1, 2, 67.5, 6, 141.5, True)]
+    for got in (log, again):
+        assert sorted((r.source_file, r.pickup_date.day, r.added_trips, r.added_revenue, r.trips_so_far,
+                       r.revenue_so_far, r.restated) for r in got.collect()) == want
+    totals = {r.pickup_date.day: (r.trip_count, r.total_revenue) for r in store.read("daily_trip_totals").collect()}
+    assert totals == {1: (6, 141.5), 2: (1, 44.0)}

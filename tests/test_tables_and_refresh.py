@@ -93,3 +93,21 @@ def test_newest_write_is_current_whatever_its_run(spark, scratch):
     store.write(spark.range(2), "t", "20240101-a")
     assert store.read("t").count() == 2
     assert store.read("t", "20250101").count() == 1 and store.read("t", "20240101-a").count() == 2
+
+
+def test_published_tables_agree_when_read_by_name(spark, sf001):
+    from strata.plans.refresh import published_tables_check
+    from strata.plans.trips import bronze_trips
+
+    bronze_trips(spark, sf001)  # leaves a temporary view that must not hide the published table
+    checks = published_tables_check(spark, sf001).collect()
+    assert len(checks) == 7 and all(r.passed for r in checks)
+
+
+def test_rates_land_for_a_chosen_run_date(spark, sf001):
+    import datetime as dt
+
+    from strata.plans.rates import bronze_rates
+
+    days = [r.date for r in bronze_rates(spark, sf001, as_of=dt.date(2024, 6, 30)).select("date").collect()]
+    assert min(days) == dt.date(2023, 7, 3)  # the first working day within 365 days
