@@ -39,20 +39,15 @@ def peak_in_progress(spans: DataFrame, start: str, end: str) -> DataFrame:
     def change(at, by: int):
         return F.struct(at.alias("at"), F.lit(by).cast("long").alias("change"))
 
-    def midnight(at):
-        return F.to_date(at).cast("timestamp_ntz")
-
-    opened, closed = F.col(start), F.col(end)
-    # The empty changes at midnight make the count carried into a date one of its values
-    changes = spans.select(F.explode(F.array(
-        change(opened, 1), change(closed, -1), change(midnight(opened), 0), change(midnight(closed), 0))).alias("c"))
+    changes = spans.select(F.explode(F.array(change(F.col(start), 1), change(F.col(end), -1))).alias("c"))
     day, minute = F.to_date("at").alias("day"), (F.hour("at") * 60 + F.minute("at")).alias("minute")
     instants = changes.groupBy("c.at").agg(F.sum("c.change").alias("change")).select("at", "change", day, minute)
 
     # The highest point is the least pair of (count below zero, instant): ties go to the earliest
     within = Window.partitionBy("day", "minute").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     minutes = (instants.withColumn("low", -F.sum("change").over(within))
-               .groupBy("day", "minute").agg(F.sum("change").alias("net"), F.min(F.struct("low", "at")).alias("peak")))
+               .groupBy("day", "minute").agg(F.sum("change").alias("net"), F.min(F.struct("low", "at")).alias("peak"),
+                                             F.min("at").alias("first")))
 
     def carried(window):
         return F.coalesce(F.sum("net").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -61,10 +56,14 @@ def peak_in_progress(spans: DataFrame, start: str, end: str) -> DataFrame:
         return F.struct((F.col("peak.low") - F.col(by)).alias("low"), F.col("peak.at").alias("at"))
 
     days = (minutes.withColumn("before", carried(Window.partitionBy("day").orderBy("minute")))
-            .groupBy("day").agg(F.sum("net").alias("net"), F.min(raised("before")).alias("peak")))
+            .groupBy("day").agg(F.sum("net").alias("net"), F.min(raised("before")).alias("peak"), F.min("first").alias("first")))
     by_day = Window.orderBy("day")
     known = days.withColumns({"before": carried(by_day), "next": F.lead("day").over(by_day)})
-    own = known.select("day", (F.col("before") - F.col("peak.low")).alias("peak_trips"), F.col("peak.at").alias("peak_at"))
+    # Until its first change a date has the count carried into it
+    midnight = F.col("day").cast("timestamp_ntz")
+    carried_in = F.when(F.col("first") > midnight, F.struct((-F.col("before")).alias("low"), midnight.alias("at")))
+    own = (known.withColumn("peak", F.least(raised("before"), carried_in))
+           .select("day", (-F.col("peak.low")).alias("peak_trips"), F.col("peak.at").alias("peak_at")))
     left = F.col("before") + F.col("net")
     quiet = (known.where((left > 0) & (F.datediff("next", "day") > 1))
              .select(left.alias("peak_trips"),
