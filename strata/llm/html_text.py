@@ -2,8 +2,8 @@
 
 A streaming parse turns a page into lines, each with its text, its number of tags
 and the elements around it.  The text-to-tag ratio of the lines, smoothed by a
-Gaussian, separates running text from navigation; the element that holds the
-running text is the article, and its lines are the page's text, short ones too.
+Gaussian, separates running text from navigation; the elements that hold the
+running text are the article, and their lines are the page's text, short ones too.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ CHROME_NAMES = frozenset(
     " pager pagination popup promo promotion related replies reply share sharing sidebar signup social sponsor sponsored"
     " subscribe subscription toolbar widget".split()
 )
+#: Elements that mark a page's content.
+CONTENT = frozenset("article main".split())
 PAGE_HEADER = frozenset("header masthead topbar".split())
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements that end when a sibling of the same kind begins.
@@ -43,14 +45,18 @@ SCOPES = frozenset("ul ol dl table article section div main body html".split())
 
 
 class PageLines(HTMLParser):
-    """Collects ``lines``: text, tags, whether it belongs to the page's chrome, and the open block elements."""
+    """Collects ``lines``: text, tags, whether it belongs to the page's chrome, the open block elements, and the length of its links.
+
+    ``articles`` has the numbers of the outermost elements marked as the page's content.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool, tuple[int, ...]]] = []
-        self.open: list[tuple[str, int, bool, bool]] = []  # tag, number, hidden, chrome
+        self.lines: list[tuple[str, int, bool, tuple[int, ...], int]] = []
+        self.articles: set[int] = set()
+        self.open: list[tuple[str, int, bool, bool, bool]] = []  # tag, number, hidden, chrome, link
         self.parts: list[str] = []
-        self.tags = self.count = 0
+        self.tags = self.count = self.linked = 0
 
     def updatepos(self, i: int, j: int) -> int:
         return j  # line numbers are not needed
@@ -60,10 +66,11 @@ class PageLines(HTMLParser):
             return
         text = " ".join("".join(self.parts).split())
         if text:
-            around = tuple(number for tag, number, _, _ in self.open if tag in BLOCKS)
-            self.lines.append((text, self.tags, bool(self.open) and self.open[-1][3], around))
+            around = tuple(number for tag, number, *_ in self.open if tag in BLOCKS)
+            self.lines.append((text, self.tags, bool(self.open) and self.open[-1][3], around, self.linked))
             self.tags = 0
         self.parts.clear()
+        self.linked = 0
 
     def leave(self, position: int) -> None:
         del self.open[position:]
@@ -71,7 +78,7 @@ class PageLines(HTMLParser):
     def is_chrome(self, tag: str, attrs: dict[str, str | None]) -> bool:
         if not attrs and tag != "header":
             return tag in CHROME
-        in_article = any(t in ("article", "main") for t, *_ in self.open)
+        in_article = any(t in CONTENT for t, *_ in self.open)
         if tag in CHROME or (attrs.get("role") or "").lower() in CHROME_ROLES or "hidden" in attrs:
             return True
         if tag in ("html", "body", "article", "main"):
@@ -93,9 +100,14 @@ class PageLines(HTMLParser):
                     break
         if tag in VOID:
             return
-        hidden, chrome = self.open[-1][2:] if self.open else (False, False)
+        hidden, chrome, link = self.open[-1][2:] if self.open else (False, False, False)
         self.count += 1
-        self.open.append((tag, self.count, hidden or tag in HIDDEN, chrome or self.is_chrome(tag, dict(attrs))))
+        if tag in CONTENT and not any(t in CONTENT for t, *_ in self.open):
+            self.articles.add(self.count)
+        named = dict(attrs)
+        self.open.append(
+            (tag, self.count, hidden or tag in HIDDEN, chrome or self.is_chrome(tag, named), link or (tag == "a" and "href" in named))
+        )
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # outside SVG and MathML the slash has no meaning
@@ -114,6 +126,8 @@ class PageLines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):
             self.parts.append(data)
+            if self.open and self.open[-1][4]:
+                self.linked += len(data.strip())
 
 
 def running_text(lengths: np.ndarray, tags: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -135,12 +149,14 @@ def running_text(lengths: np.ndarray, tags: np.ndarray, sigma: float = 1.0) -> n
     return smooth >= (low + high) / 2
 
 
-def main_text(html: str, sigma: float = 1.0, share: float = 0.6) -> str:
+def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of a page, its blocks joined by empty lines.
 
-    The article is the innermost element that holds ``share`` of the running
-    text outside the page's chrome (menus, headers, footers, sidebars, adverts,
-    notices, forms, comments).
+    Chrome (menus, headers, footers, sidebars, adverts, notices, forms, comments)
+    is left out.  Of the rest, the article is what stands in ``article`` and
+    ``main`` elements, if they hold most of the running text.  On other pages it is
+    the innermost element around all running text, with the headings and texts
+    beside it; only lines of links are left out there.
     """
     page = PageLines()
     page.feed(html)
@@ -151,14 +167,14 @@ def main_text(html: str, sigma: float = 1.0, share: float = 0.6) -> str:
         return ""
     lengths = np.array([len(line[0]) for line in lines], float)
     chosen = running_text(lengths, np.array([line[1] for line in lines], float), sigma)
-    held: dict[int, float] = {}
-    for (_, _, _, around), size, is_text in zip(lines, lengths, chosen, strict=True):
-        if is_text:
-            for element in around[:-1] if len(around) > 1 else around:
-                held[element] = held.get(element, 0.0) + size
-    enough = share * lengths[chosen].sum()
-    article = max((element for element, size in held.items() if size >= enough), default=None)
-    return "\n\n".join(text for text, _, _, around in lines if article is None or article in around)
+    marked = np.array([not page.articles.isdisjoint(line[3]) for line in lines])
+    if 2 * lengths[chosen & marked].sum() > lengths[chosen].sum():
+        return "\n\n".join(line[0] for line, inside in zip(lines, marked, strict=True) if inside)
+    common = set.intersection(*(set(line[3][:-1] or line[3]) for line, is_text in zip(lines, chosen, strict=True) if is_text))
+    article = max(common, default=None)
+    return "\n\n".join(
+        text for text, _, _, around, linked in lines if article is None or article in around or 2 * linked <= len(text)
+    )
 
 
 def extract_main_text(

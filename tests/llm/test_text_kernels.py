@@ -123,3 +123,23 @@ def test_main_text_leaves_out_the_chrome():
         "The last paragraph is again a long one with many words."]
     assert html_text.main_text("") == html_text.main_text("<nav>x</nav>") == ""
     assert html_text.main_text("only text") == "only text"
+
+
+LONG = "A paragraph of running text with so many words that it can only belong to the article of the page."
+
+
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+@pytest.mark.parametrize("block", ["section", "blockquote", "ul", "table"])
+def test_main_text_keeps_every_block_of_the_article(around, block):
+    cell = {"ul": "li", "table": "td"}.get(block, "div")
+    inner = "".join(f"<{cell}><p>{LONG} {i}</p></{cell}>" for i in range(6))
+    page = f"""<body><ul><li><a href=/a>Home</a><li><a href=/b>News</a></ul>
+    <{around}><h1>Title</h1><p>Lead.</p><{block}>{inner}</{block}><section><h2>More</h2><p>{LONG}</p><p>End.</p></section></{around}>
+    <footer>f</footer>"""
+    assert html_text.main_text(page).split("\n\n") == [
+        "Title", "Lead.", *[f"{LONG} {i}" for i in range(6)], "More", LONG, "End."]
+
+
+def test_main_text_keeps_titles_beside_the_running_text():
+    page = f"<body><div><a href=/a>Home</a></div><div><h1>Title</h1><p>Lead.</p><div><p>{LONG}</p><p>{LONG}</p></div><p>End.</p></div>"
+    assert html_text.main_text(page).split("\n\n") == ["Title", "Lead.", LONG, LONG, "End."]
