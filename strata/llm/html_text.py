@@ -9,6 +9,7 @@ running text are the article, and their lines are the page's text, short ones to
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -32,6 +33,12 @@ CHROME_NAMES = frozenset(
     " pager pagination popup promo promotion related replies reply share sharing sidebar signup social sponsor sponsored"
     " subscribe subscription toolbar widget".split()
 )
+#: Words that leave a name of chrome one: ``share-buttons`` is chrome, ``related-work`` need not be.
+BESIDE_NAMES = frozenset(
+    "area articles bar block bottom box button buttons container form inner item items left links list posts right section"
+    " site slot stories text top unit wrap wrapper".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that mark a page's content.
 CONTENT = frozenset("article main".split())
 PAGE_HEADER = frozenset("header masthead topbar".split())
@@ -44,17 +51,22 @@ SIBLINGS = {
 SCOPES = frozenset("ul ol dl table article section div main body html".split())
 
 
+Marks = tuple[int | str, ...]
+
+
 class PageLines(HTMLParser):
-    """Collects ``lines``: text, tags, whether it belongs to the page's chrome, the open block elements, and the length of its links.
+    """Collects ``lines``: text, tags, marks of chrome around it, the open block elements, and the length of its links.
 
-    ``articles`` has the numbers of the outermost elements marked as the page's content.
+    A mark is the number of an element that is chrome by its kind, the negative number of one
+    that is by its whole name, or a name that only contains a word of chrome.  ``articles`` has
+    the numbers of the outermost elements marked as the page's content, with their tags and marks.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool, tuple[int, ...], int]] = []
-        self.articles: set[int] = set()
-        self.open: list[tuple[str, int, bool, bool, bool]] = []  # tag, number, hidden, chrome, link
+        self.lines: list[tuple[str, int, Marks, tuple[int, ...], int]] = []
+        self.articles: dict[int, tuple[str, Marks]] = {}
+        self.open: list[tuple[str, int, bool, Marks, bool]] = []  # tag, number, hidden, chrome, link
         self.parts: list[str] = []
         self.tags = self.count = self.linked = 0
 
@@ -67,7 +79,7 @@ class PageLines(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             around = tuple(number for tag, number, *_ in self.open if tag in BLOCKS)
-            self.lines.append((text, self.tags, bool(self.open) and self.open[-1][3], around, self.linked))
+            self.lines.append((text, self.tags, self.open[-1][3] if self.open else (), around, self.linked))
             self.tags = 0
         self.parts.clear()
         self.linked = 0
@@ -75,16 +87,35 @@ class PageLines(HTMLParser):
     def leave(self, position: int) -> None:
         del self.open[position:]
 
-    def is_chrome(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        if not attrs and tag != "header":
-            return tag in CHROME
+    def chrome_marks(self, tag: str, attrs: dict[str, str | None]) -> Marks:
+        """The mark of the element that begins, if it has one."""
+        if not attrs and tag not in ("form", "header"):  # most elements
+            return (self.count,) if tag in CHROME else ()
+        if tag in ("html", "body"):
+            return ()
+        role = (attrs.get("role") or "").lower()
+        if tag == "form" or role == "form":
+            return (f"<form> {self.count}",)  # may hold a whole page
+        if tag in CHROME or role in CHROME_ROLES or "hidden" in attrs:
+            return (self.count,)
+        if tag in CONTENT:
+            return ()
         in_article = any(t in CONTENT for t, *_ in self.open)
-        if tag in CHROME or (attrs.get("role") or "").lower() in CHROME_ROLES or "hidden" in attrs:
-            return True
-        if tag in ("html", "body", "article", "main"):
-            return False
-        names = {p.lower() for a in ("class", "id") for p in NAME_PART.findall(attrs.get(a) or "")}
-        return bool(names & CHROME_NAMES) or (not in_article and (tag == "header" or bool(names & PAGE_HEADER)))
+        if tag == "header" and not in_article:
+            return (self.count,)
+        chrome = CHROME_NAMES if in_article else CHROME_NAMES | PAGE_HEADER
+        names = (attrs.get("class") or "").split()
+        if tag not in HEADINGS:  # the id of a heading repeats its words
+            names += (attrs.get("id") or "").split()
+        partly: Marks = ()
+        for name in names:
+            words = {p.lower() for p in NAME_PART.findall(name)}
+            if words & chrome:
+                if words <= chrome | BESIDE_NAMES:
+                    return (-self.count,)
+                if not in_article:
+                    partly = partly or (name,)
+        return partly
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -100,13 +131,13 @@ class PageLines(HTMLParser):
                     break
         if tag in VOID:
             return
-        hidden, chrome, link = self.open[-1][2:] if self.open else (False, False, False)
+        hidden, chrome, link = self.open[-1][2:] if self.open else (False, (), False)
         self.count += 1
         if tag in CONTENT and not any(t in CONTENT for t, *_ in self.open):
-            self.articles.add(self.count)
+            self.articles[self.count] = tag, chrome
         named = dict(attrs)
         self.open.append(
-            (tag, self.count, hidden or tag in HIDDEN, chrome or self.is_chrome(tag, named), link or (tag == "a" and "href" in named))
+            (tag, self.count, hidden or tag in HIDDEN, chrome + self.chrome_marks(tag, named), link or (tag == "a" and "href" in named))
         )
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -149,6 +180,45 @@ def running_text(lengths: np.ndarray, tags: np.ndarray, sigma: float = 1.0) -> n
     return smooth >= (low + high) / 2
 
 
+def outside_chrome(page: PageLines, sigma: float) -> list[tuple[str, int, Marks, tuple[int, ...], int]]:
+    """The lines outside the page's chrome.
+
+    What is marked as chrome but holds the page's content is a wrapper.  A form, or an
+    element that a mere word of its name marks, is one around the only article or most
+    of the running text.  Other chrome can be long, as comments are; it is a wrapper only
+    if it holds most of the text and no article stands outside such chrome, or if there
+    is no text elsewhere.
+    """
+
+    def holders(lines: list) -> set[int | str]:
+        """The marks around most of the running text of ``lines``."""
+        lengths = np.array([len(line[0]) for line in lines], float)
+        chosen = running_text(lengths, np.array([line[1] for line in lines], float), sigma)
+        held: Counter[int | str] = Counter()
+        for line, size in zip(lines, lengths * chosen, strict=True):
+            for mark in set(line[2]):
+                held[mark] += size
+        return {mark for mark, size in held.items() if 2 * size > (lengths * chosen).sum()}
+
+    wrappers: set[int | str] = set()
+    around = [{mark for mark in marks if isinstance(mark, int)} for _, marks in page.articles.values()]
+    if page.lines and around and all(around):
+        wrappers = holders(page.lines) & set().union(*around)
+    lines = [line for line in page.lines if all(isinstance(m, str) or m in wrappers for m in line[2])]
+    if any(line[2] for line in lines):
+        content = [marks for tag, marks in page.articles.values() if tag == "main"] or [m for _, m in page.articles.values()]
+        only = set(content[0]) if len(content) == 1 else set()
+        wrappers |= {mark for mark in only | holders(lines) if isinstance(mark, str)}
+        lines = [line for line in lines if wrappers.issuperset(line[2])]
+    if lines:
+        return lines
+    named = [
+        line for line in page.lines if all(isinstance(m, str) or m < 0 for m in line[2]) and 2 * line[4] <= len(line[0])
+    ]
+    wrappers = holders(named) if named else set()
+    return [line for line in named if wrappers.issuperset(line[2])] or named
+
+
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of a page, its blocks joined by empty lines.
 
@@ -162,12 +232,12 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    lines = [line for line in page.lines if not line[2]]
+    lines = outside_chrome(page, sigma)
     if not lines:
         return ""
     lengths = np.array([len(line[0]) for line in lines], float)
     chosen = running_text(lengths, np.array([line[1] for line in lines], float), sigma)
-    marked = np.array([not page.articles.isdisjoint(line[3]) for line in lines])
+    marked = np.array([not page.articles.keys().isdisjoint(line[3]) for line in lines])
     if 2 * lengths[chosen & marked].sum() > lengths[chosen].sum():
         return "\n\n".join(line[0] for line, inside in zip(lines, marked, strict=True) if inside)
     common = set.intersection(*(set(line[3][:-1] or line[3]) for line, is_text in zip(lines, chosen, strict=True) if is_text))

@@ -143,3 +143,20 @@ def test_main_text_keeps_every_block_of_the_article(around, block):
 def test_main_text_keeps_titles_beside_the_running_text():
     page = f"<body><div><a href=/a>Home</a></div><div><h1>Title</h1><p>Lead.</p><div><p>{LONG}</p><p>{LONG}</p></div><p>End.</p></div>"
     assert html_text.main_text(page).split("\n\n") == ["Title", "Lead.", LONG, LONG, "End."]
+
+
+@pytest.mark.parametrize("article", ["article", "main", "div"])
+@pytest.mark.parametrize("wrapper", ['div class="content with-sidebar"', 'form id="aspnetForm"', "form", 'div class="widget"'])
+def test_main_text_of_pages_inside_a_wrapper(wrapper, article):
+    page = f"""<body><{wrapper}><nav><a href=/a>Home</a></nav><div class="cookie-notice">A notice.</div>
+    <{article}><h1>Title</h1><p>{LONG}</p><p>{LONG}</p></{article}><div class="sidebar"><p>More to read.</p></div>
+    </{wrapper.split()[0]}><footer>f</footer>"""
+    assert html_text.main_text(page).split("\n\n") == ["Title", LONG, LONG]
+
+
+def test_main_text_keeps_sections_named_with_a_word_of_chrome():
+    page = f"""<article><h1>Title</h1><p>{LONG}</p><h2 id="social-history">Social history</h2><p>{LONG}</p>
+    <section id="related-work"><h2 id="comments">Comments</h2><p>{LONG}</p></section>
+    <div class="share-buttons">Share</div><div class="ad">Buy</div></article>
+    <div id="comments"><article><p>{LONG * 9}</p></article></div>"""
+    assert html_text.main_text(page).split("\n\n") == ["Title", LONG, "Social history", LONG, "Comments", LONG]
