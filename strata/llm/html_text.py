@@ -24,6 +24,8 @@ BLOCKS = frozenset(
     " h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 HIDDEN = frozenset("head script style template noscript title svg math iframe object select textarea button".split())
+#: Elements that can stand in a head; any other one ends it.
+IN_HEAD = frozenset("head base basefont bgsound link meta noframes noscript script style template title".split())
 CHROME = frozenset("nav footer aside form menu dialog".split())
 CHROME_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu".split())
 #: Words of a class or id that mark what surrounds an article.
@@ -117,8 +119,17 @@ class PageLines(HTMLParser):
                     partly = partly or (name,)
         return partly
 
+    def end_head(self) -> None:
+        """Leaves a head that is open without need for its end tag."""
+        for i, (tag, *_) in enumerate(self.open[:3]):
+            if tag == "head":
+                self.leave(i)
+                break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
+        if tag == "body" or (self.open and self.open[-1][0] == "head" and tag not in IN_HEAD):
+            self.end_head()
         if tag == "br":
             self.parts.append(" ")
         if tag in BLOCKS:
@@ -155,6 +166,8 @@ class PageLines(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.end_head()
         if not (self.open and self.open[-1][2]):
             self.parts.append(data)
             if self.open and self.open[-1][4]:

@@ -160,3 +160,9 @@ def test_main_text_keeps_sections_named_with_a_word_of_chrome():
     <div class="share-buttons">Share</div><div class="ad">Buy</div></article>
     <div id="comments"><article><p>{LONG * 9}</p></article></div>"""
     assert html_text.main_text(page).split("\n\n") == ["Title", LONG, "Social history", LONG, "Comments", LONG]
+
+
+@pytest.mark.parametrize("begin", ["<body>", "<body class=x>", "", "Text. "])
+def test_main_text_of_pages_without_the_end_of_the_head(begin):
+    page = f"<html><head><meta charset=utf-8><title>T</title><script>var a;</script>\n{begin}<h1>Title</h1><p>{LONG}</p></html>"
+    assert html_text.main_text(page).split("\n\n") == [*begin.split("<")[0].split(), "Title", LONG]
