@@ -13,7 +13,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.bytetext import Words, byte_set, byte_values, mix, pack, slices
@@ -109,11 +109,11 @@ def _signatures(rows: DataFrame, n: int, bands: int, band_rows: int) -> DataFram
             keys = [blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
             found = [band_hashes(s, bands, band_rows) if len(s) else None for s in sets]
             yield pa.record_batch(
-                [batch.column("doc_id"), pa.array(keys, pa.binary()), pa.array(found, pa.list_(pa.int64()))],
-                ["doc_id", "set_key", "bands"],
+                [*(batch.column(c) for c in ("doc_id", "text_key")), pa.array(keys, pa.binary()), pa.array(found, pa.list_(pa.int64()))],
+                ["doc_id", "text_key", "set_key", "bands"],
             )
 
-    return rows.mapInArrow(sign, f"doc_id {kind}, set_key binary, bands array<bigint>")
+    return rows.mapInArrow(sign, f"doc_id {kind}, text_key bigint, set_key binary, bands array<bigint>")
 
 
 def _compare(batches: Iterator[pa.RecordBatch], n: int, similarity: float) -> Iterator[pa.RecordBatch]:
@@ -181,29 +181,58 @@ def join_near_duplicates(
        counts and one tie per document leave a block, not pairs.
 
     Documents without words are alone and have no links.  Rows that
-    repeat an id and text get equal results; ids must be integers.
+    repeat an id and text get equal results; those that repeat an id with another text
+    get their own.  Ids must be integers; a missing one comes after all others.
+    """
+    return _classified(docs, similarity, n, recall, block_rows, id_col, text_col).select(
+        "doc_id", F.col("leader.doc_id").alias("class_id"), "n_links", F.col("first.doc_id").alias("copy_id"), "n_similar_texts"
+    )
+
+
+def _classified(
+    docs: DataFrame,
+    similarity: float = SIMILARITY,
+    n: int = N,
+    recall: float = RECALL,
+    block_rows: int = BLOCK_ROWS,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """``doc_id, text_key, own, first, leader, n_links, n_similar_texts``: each row's place in the
+    order of documents, and those of the first one with its n-grams and of the first one in its group.
     """
     bands, band_rows = choose_bands(similarity, recall)
-    rows = texts(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("long"))
+    rows = texts(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("long")).withColumn("text_key", text_key())
+    own = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_key")
     signed = cut(_signatures(rows, n, bands, band_rows))
-    classes = (
-        signed.where(F.col("set_key").isNotNull() & F.col("doc_id").isNotNull())
+    # Classes have numbers of their own, as an id can occur with several texts
+    classes = cut(
+        signed.where(F.col("set_key").isNotNull())
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("copy_id"), F.count("*").alias("class_size"), F.first("bands").alias("bands"))
+        .agg(F.min(own).alias("first"), F.count("*").alias("class_size"), F.first("bands").alias("bands"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    banded = classes.select("copy_id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("copy_id").alias("least"), F.count("*").alias("n")).where("n > 1")
-    ties = banded.join(shared, "band").select(F.col("copy_id").alias("a"), F.col("least").alias("b"))
+    banded = classes.select("node", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1")
+    ties = banded.join(shared, "band").select(F.col("node").alias("a"), F.col("least").alias("b"))
     candidates = connected_components(ties)
     blocks = candidates.groupBy("component").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("n_blocks"))
     placed = (
         candidates.join(blocks, "component")
-        .join(classes.select(F.col("copy_id").alias("node"), "class_size"), "node")
-        .select("node", "class_size", "component", "n_blocks", F.pmod(F.xxhash64("node"), "n_blocks").cast("int").alias("own"))
+        .join(classes.select("node", "class_size", "first"), "node")
+        .select(
+            "node",
+            "class_size",
+            F.col("first.doc_id").alias("id"),
+            F.col("first.text_key").alias("key"),
+            "component",
+            "n_blocks",
+            F.pmod(F.xxhash64("node"), "n_blocks").cast("int").alias("own"),
+        )
     )
     # One text stands for a class; rows that repeat its id and text are one
     meeting = (
-        rows.join(placed, F.col("doc_id") == F.col("node"))
+        rows.join(placed, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .select(
             F.col("component").alias("candidate"),
@@ -222,27 +251,41 @@ def join_near_duplicates(
     )
     groups = connected_components(found.select("a", "b"))
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"), F.sum("classes").alias("classes"))
+    leaders = groups.join(classes.select("node", "first"), "node").groupBy("component").agg(F.min("first").alias("leader"))
     known = (
-        classes.select("set_key", "copy_id", "class_size")
-        .join(groups.withColumnRenamed("node", "copy_id"), "copy_id", "left")
-        .join(links.withColumnRenamed("node", "copy_id"), "copy_id", "left")
+        classes.select("set_key", "node", "first", "class_size")
+        .join(groups.join(leaders, "component"), "node", "left")
+        .join(links, "node", "left")
     )
-    return signed.select("doc_id", "set_key").join(known, "set_key", "left").select(
+    return signed.select("doc_id", "text_key", "set_key", own.alias("own")).join(known, "set_key", "left").select(
         "doc_id",
-        F.coalesce("component", "copy_id", "doc_id").alias("class_id"),
+        "text_key",
+        "own",
+        F.coalesce("first", "own").alias("first"),
+        F.coalesce("leader", "first", "own").alias("leader"),
         (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("class_size") - 1, F.lit(0))).alias("n_links"),
-        F.coalesce("copy_id", "doc_id").alias("copy_id"),
         F.coalesce("classes", F.lit(0)).alias("n_similar_texts"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings: float) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest id; all columns stay."""
-    dropped = unused("dropped", docs)
+    """``docs`` with one document of each group of near duplicates, the one with the smallest id; all columns stay.
+
+    A document is an id with a text: of rows that repeat both one stays, and an id's
+    other texts stay or go by themselves.  Documents without an id come after all others.
+    """
+    names = [unused(name, docs) for name in ("id_or_zero", "id_missing", "key_of_text")]
+
+    def keys(doc_id: Column, key: Column) -> list[Column]:
+        """Never NULL, so that the join and the choice among equal rows share a shuffle."""
+        return [c.alias(name) for c, name in zip((F.coalesce(doc_id, F.lit(0)), doc_id.isNull(), key), names, strict=True)]
+
     others = (
-        join_near_duplicates(docs, id_col=id_col, text_col=text_col, **settings)
-        .where("doc_id > class_id")
-        .select(F.col("doc_id").alias(dropped))
+        _classified(docs, id_col=id_col, text_col=text_col, **settings)
+        .where(~F.col("own").eqNullSafe(F.col("leader")))
+        .select(*keys(F.col("doc_id"), F.col("text_key")))
         .distinct()
     )
-    return docs.join(others, F.col(id_col) == F.col(dropped), "left_anti")
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    keyed = docs.select("*", *keys(F.col(id_col).cast("long"), F.xxhash64(text)))
+    return keyed.join(others, names, "left_anti").dropDuplicates(names).select(*docs.columns)

@@ -110,6 +110,17 @@ def test_near_duplicates(docs, rows, block_rows):
     assert got == {i: (group[i], links[i]) for i in sets}
 
 
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    a, b, c, d = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "abcd")
+    table = [(1, a), (2, a + " x"), (2, b), (2, b), (3, b + " x"), (3, c), (None, c + " x"), (None, d), (None, d + " x"), (4, None)]
+    docs = spark.createDataFrame(table, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in ngram_join.drop_near_duplicates(docs).collect()]
+    assert len(kept) == 5 and {(1, a), (2, b), (3, c), (4, None)} < set(kept)
+    assert {(None, d), (None, d + " x")} & set(kept)
+    got = {(r.doc_id, r.class_id, r.n_links) for r in ngram_join.join_near_duplicates(docs).collect()}
+    assert got == {(1, 1, 1), (2, 1, 1), (2, 2, 2), (3, 2, 2), (3, 3, 1), (None, 3, 1), (None, None, 1), (4, 4, 0)}
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(200, 100), (150, 100), (150, 300), (5, 5)]
     got = {r.node: r.component for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
