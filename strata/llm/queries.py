@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import (
+    collocations,
     decontaminate,
     exact_dedup,
     html_text,
@@ -22,7 +23,9 @@ from strata.llm import (
     passage_dedup,
     pii,
     quality,
+    source_audit,
     token_files,
+    vector_search,
 )
 from strata.llm.tables import table, text_key, texts
 from strata.sources.storage import shared_dir
@@ -166,3 +169,18 @@ def lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
     """What repeated lines take from each document."""
     found = line_dedup.drop_repeated_lines(table(spark, folder, "documents"))
     return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return vector_search.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ in their words."""
+    return source_audit.source_divergence(table(spark, folder, "documents"))
