@@ -8,6 +8,7 @@ phrase.  A last pass then counts exactly what was found.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,12 @@ from pyspark.sql import functions as F
 from strata.llm.bytetext import Words, byte_set, byte_values, mix, pack, slices
 from strata.llm.tables import cut
 
-SUPPORT, LONGEST, SHARDS = 10, 3, 4
-#: Text counted at a time before counts go to the shuffle.
-TEXT_BYTES = 16 << 20
-#: The size of the filter of found phrases is two to the power of this, in bits.
+SUPPORT, LONGEST, SHARDS = 10, 3, 2
+#: Text read at a time, and how many counts are gathered before they leave a task.
+TEXT_BYTES, HELD = 8 << 20, 1 << 21
+#: Text for each range of keys that is merged at a time.
+RANGE_BYTES = 8 << 20
+#: The filter of found phrases has two to the power of this many bits.
 FILTER_BITS = 27
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _INSIDE, _BREAK, _VALUES = byte_set(b" \t" + _BREAKS, negate=True), byte_set(_BREAKS), byte_values(fold_case=True)
@@ -34,21 +37,17 @@ class Found:
     """A filter of the phrases found so far: it knows all of them, and takes a few others for found."""
 
     def __init__(self) -> None:
-        self.bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+        self.bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
 
     def has(self, keys: np.ndarray) -> np.ndarray:
         place = keys >> np.uint64(64 - FILTER_BITS)
-        return (self.bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
-
-    def add(self, keys: DataFrame) -> None:
-        """Marks the column ``key``.  Executors make the words of the filter; at most its size reaches the driver."""
-        place = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-        words = (
-            keys.groupBy(F.shiftright(place, 6).alias("word"))
-            .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int))")).alias("bits"))
-            .toArrow()
-        )
-        self.bits[words["word"].to_numpy()] |= words["bits"].to_numpy().view(np.uint64)
+        return (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+    def add(self, sections: DataFrame) -> None:
+        """Marks what ``_merged`` found in each range of keys; all ranges together have the filter's size."""
+        for batch in sections.toArrow().to_batches():
+            for number, section in zip(batch.column("range").to_pylist(), batch.column("found").to_pylist(), strict=True):
+                self.bits[number * len(section) : (number + 1) * len(section)] |= np.frombuffer(section, np.uint8)
 
 
 class Phrases:
@@ -57,7 +56,7 @@ class Phrases:
     def __init__(self, batch: pa.RecordBatch):
         data, offsets = pack(batch.column("text"))
         self.words = Words(data, offsets, _INSIDE, _VALUES)
-        breaks = np.cumsum(_BREAK[data])
+        breaks = np.cumsum(_BREAK[data], dtype=np.int32)
         self.text = np.repeat(np.arange(batch.num_rows), np.diff(self.words.first))
         self.piece = breaks[self.words.starts] + self.text if len(data) else np.zeros(0, np.int64)
         self.salt = batch.column("lang_key").to_numpy().view(np.uint64)
@@ -86,23 +85,95 @@ class Phrases:
         return words.dictionary_encode()
 
 
-def _mined(batches: Iterator[pa.RecordBatch], length: int, found: Found) -> Iterator[pa.RecordBatch]:
-    """Counts of the candidate phrases of ``length`` words by shard."""
+def _mined(batches: Iterator[pa.RecordBatch], length: int, found: Found, ranges: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the candidate phrases of ``length`` words by shard, as sorted arrays for each range of keys."""
+    held: dict[int, list[np.ndarray]] = {}
+    bits = np.uint64(64 - (ranges.bit_length() - 1))
+
+    def release() -> Iterator[pa.RecordBatch]:
+        for shard, keys in held.items():
+            key, times = np.unique(np.concatenate(keys), return_counts=True)
+            edges = np.searchsorted(key >> bits if ranges > 1 else np.zeros(len(key), np.uint64), np.arange(ranges + 1, dtype=np.uint64))
+            some = np.flatnonzero(np.diff(edges))
+            columns = [
+                pa.array(some),
+                pa.array(np.full(len(some), shard, np.int32)),
+                pa.array([key[edges[i] : edges[i + 1]].tobytes() for i in some], pa.binary()),
+                pa.array([times[edges[i] : edges[i + 1]].astype(np.uint32).tobytes() for i in some], pa.binary()),
+            ]
+            yield pa.record_batch(columns, ["range", "shard", "keys", "times"])
+        held.clear()
+
     for batch in slices(batches, "text", TEXT_BYTES):
         phrases = Phrases(batch)
         *_, (_, firsts, keys) = phrases.candidates(length, found)
         shards = batch.column("shard").to_numpy()[phrases.text[firsts]]
-        for shard in np.unique(shards):
-            key, times = np.unique(keys[shards == shard], return_counts=True)
-            yield pa.record_batch(
-                [pa.array(np.full(len(key), shard, np.int32)), pa.array(key.view(np.int64)), pa.array(times)],
-                ["shard", "key", "times"],
-            )
+        for shard in np.unique(shards).tolist():
+            held.setdefault(shard, []).append(keys[shards == shard])
+        if sum(len(k) for keys in held.values() for k in keys) >= HELD:
+            yield from release()
+    yield from release()
+
+
+def _merged(batches: Iterator[pa.RecordBatch], least: int, ranges: int) -> Iterator[pa.RecordBatch]:
+    """For each range of keys, its section of the filter with what any shard has ``least`` times.
+
+    Rows arrive sorted by range and shard.
+    """
+    held: list[tuple[bytes, bytes]] = []
+    place: tuple[int, int] | None = None
+    section = np.zeros(0, bool)
+    size = (1 << FILTER_BITS) // ranges
+
+    def merge() -> None:
+        keys = np.concatenate([np.frombuffer(k, np.uint64) for k, _ in held])
+        times = np.concatenate([np.frombuffer(t, np.uint32) for _, t in held]).astype(np.int64)
+        order = np.argsort(keys)
+        keys = keys[order]
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        often = keys[starts[np.add.reduceat(times[order], starts) >= least]]
+        section[(often >> np.uint64(64 - FILTER_BITS)) - np.uint64(place[0] * size)] = True
+        held.clear()
+
+    def finished() -> pa.RecordBatch:
+        bits = np.packbits(section, bitorder="little").tobytes()
+        return pa.record_batch([pa.array([place[0]]), pa.array([bits], pa.binary())], ["range", "found"])
+
+    for batch in batches:
+        for number, shard, keys, times in zip(*(batch.column(c).to_pylist() for c in ("range", "shard", "keys", "times")), strict=True):
+            if place != (number, shard):
+                if held:
+                    merge()
+                if place is None or place[0] != number:
+                    if place is not None:
+                        yield finished()
+                    section = np.zeros(size, bool)
+                place = number, shard
+            held.append((keys, times))
+    if held:
+        merge()
+        yield finished()
 
 
 def _counted(batches: Iterator[pa.RecordBatch], longest: int, found: Found) -> Iterator[pa.RecordBatch]:
     """Exact counts of the found phrases as ``lang, length, phrase, times``; length 0 has the number of all words."""
+    held: list[pa.RecordBatch] = []
+    for part in _slice_counts(batches, longest, found):
+        held.append(part)
+        if sum(h.num_rows for h in held) >= HELD:
+            yield from _summed(held)
+            held.clear()
+    if held:
+        yield from _summed(held)
+
+
+def _summed(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    keys = ["lang", "length", "phrase"]
+    summed = pa.Table.from_batches(parts).group_by(keys).aggregate([("times", "sum")])
+    return summed.select([*keys, "times_sum"]).rename_columns([*keys, "times"]).to_batches()
+
 
+def _slice_counts(batches: Iterator[pa.RecordBatch], longest: int, found: Found) -> Iterator[pa.RecordBatch]:
     def rows(lang: pa.Array, length: int, phrase: pa.Array, times: np.ndarray) -> pa.RecordBatch:
         lengths = pa.array(np.full(len(lang), length, np.int32))
         return pa.record_batch([lang, lengths, phrase.cast(pa.string()), pa.array(times)], ["lang", "length", "phrase", "times"])
@@ -144,19 +215,25 @@ def frequent_phrases(
     A row of length 0 has the number of all words of the language.  Documents are dealt
     over ``shards`` by their text.  Each shard is mined completely for phrases that occur
     ``support / shards`` times in it, first words, then longer phrases whose parts were
-    found; these passes move hashes only.  What any shard found is then counted over all
+    found; these passes move hashes only, sorted and counted in arrays.  What any shard found is then counted over all
     documents, by its words.  Hashes that meet by chance cost time but change no count.
     """
     rows = docs.select(
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
         F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
     ).select("text", "lang", F.xxhash64("lang").alias("lang_key"), F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int").alias("shard"))
+    size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    ranges = 1 << min(FILTER_BITS - 3, max(6, (size // RANGE_BYTES).bit_length()))
+    least = -(-support // shards)
     found = Found()
     for length in range(1, longest + 1):
-        mined = rows.select("text", "lang_key", "shard").mapInArrow(
-            lambda batches, length=length: _mined(batches, length, found), "shard int, key bigint, times bigint"
+        found.add(
+            rows.select("text", "lang_key", "shard")
+            .mapInArrow(partial(_mined, length=length, found=found, ranges=ranges), "range bigint, shard int, keys binary, times binary")
+            .repartition("range")
+            .sortWithinPartitions("range", "shard")
+            .mapInArrow(partial(_merged, least=least, ranges=ranges), "range bigint, found binary")
         )
-        found.add(mined.groupBy("shard", "key").agg(F.sum("times").alias("times")).where(F.col("times") * shards >= support))
     counted = rows.select("text", "lang", "lang_key").mapInArrow(
         lambda batches: _counted(batches, longest, found), "lang string, length int, phrase string, times bigint"
     )

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.bytetext import slices
+from strata.llm.bytetext import pack, slices
 from strata.llm.tables import cut
 
 #: What separates terms: all ASCII characters but letters.
@@ -30,7 +30,9 @@ TEXT_BYTES, CELLS = 8 << 20, 1 << 20
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``lang, source, term, times, docs`` of each part of the texts."""
     for batch in slices(batches, "text", TEXT_BYTES):
-        lists = pc.split_pattern_regex(pc.ascii_lower(batch.column("text").cast(pa.large_string())), SEPARATORS)
+        data, offsets = pack(batch.column("text"))  # a copy of its own: ascii_lower misreads slices of a column
+        texts = pa.LargeStringArray.from_buffers(batch.num_rows, pa.py_buffer(offsets), pa.py_buffer(data))
+        lists = pc.split_pattern_regex(pc.ascii_lower(texts), SEPARATORS)
         terms = pc.list_flatten(lists).dictionary_encode()
         table = pa.table({"row": pc.list_parent_indices(lists), "term": terms.indices})
         each = table.group_by(["row", "term"]).aggregate([([], "count_all")])

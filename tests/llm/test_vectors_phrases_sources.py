@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -193,9 +194,22 @@ def test_source_divergence(text_docs, text_rows, min_docs, monkeypatch):
     assert len(found) == len(want) > 20 and set(found) == want
 
 
-def test_source_divergence_of_counts_beyond_64_bits():
-    import pyarrow as pa
+def test_terms_are_counted_alike_in_small_parts(text_rows, monkeypatch):
+    _, texts, langs, sources = zip(*text_rows, strict=True)
+    batch = pa.record_batch([pa.array(x, pa.string()) for x in (texts, langs, sources)], ["text", "lang", "source"])
+
+    def counted():
+        found = Counter()
+        for row in pa.Table.from_batches(source_audit._term_counts(iter([batch]))).to_pylist():
+            found[row["lang"], row["source"], row["term"]] += row["times"]
+        return found
+
+    whole = counted()
+    monkeypatch.setattr(source_audit, "TEXT_BYTES", 100)
+    assert counted() == whole
 
+
+def test_source_divergence_of_counts_beyond_64_bits():
     kind = pa.schema([("lang", pa.string()), ("shard", pa.int32()), ("name", pa.string()), ("total", pa.int64()), ("terms", pa.int64()),
                       ("counts", pa.list_(pa.struct([("source", pa.string()), ("times", pa.int64())])))])
     a, b = 3 * 10**12, 10**12 + 7
