@@ -86,20 +86,23 @@ class Phrases:
 
 
 def _mined(batches: Iterator[pa.RecordBatch], length: int, found: Found, ranges: int) -> Iterator[pa.RecordBatch]:
-    """Counts of the candidate phrases of ``length`` words by shard, as sorted arrays for each range of keys."""
+    """Counts of the candidate phrases of ``length`` words by shard, as sorted arrays for each range of keys.
+
+    Within its range a key goes by its next 32 bits.
+    """
     held: dict[int, list[np.ndarray]] = {}
-    bits = np.uint64(64 - (ranges.bit_length() - 1))
+    dropped = np.uint64(32 - (ranges.bit_length() - 1))
 
     def release() -> Iterator[pa.RecordBatch]:
         for shard, keys in held.items():
             key, times = np.unique(np.concatenate(keys), return_counts=True)
-            edges = np.searchsorted(key >> bits if ranges > 1 else np.zeros(len(key), np.uint64), np.arange(ranges + 1, dtype=np.uint64))
+            edges = np.searchsorted(key >> np.uint64(32), np.arange(ranges + 1, dtype=np.uint64))
             some = np.flatnonzero(np.diff(edges))
+            key, times = key.astype(np.uint32), times.astype(np.uint32)
             columns = [
                 pa.array(some),
                 pa.array(np.full(len(some), shard, np.int32)),
-                pa.array([key[edges[i] : edges[i + 1]].tobytes() for i in some], pa.binary()),
-                pa.array([times[edges[i] : edges[i + 1]].astype(np.uint32).tobytes() for i in some], pa.binary()),
+                *(pa.array([x[edges[i] : edges[i + 1]].tobytes() for i in some], pa.binary()) for x in (key, times)),
             ]
             yield pa.record_batch(columns, ["range", "shard", "keys", "times"])
         held.clear()
@@ -109,50 +112,59 @@ def _mined(batches: Iterator[pa.RecordBatch], length: int, found: Found, ranges:
         *_, (_, firsts, keys) = phrases.candidates(length, found)
         shards = batch.column("shard").to_numpy()[phrases.text[firsts]]
         for shard in np.unique(shards).tolist():
-            held.setdefault(shard, []).append(keys[shards == shard])
+            held.setdefault(shard, []).append(keys[shards == shard] >> dropped)
         if sum(len(k) for keys in held.values() for k in keys) >= HELD:
             yield from release()
     yield from release()
 
 
-def _merged(batches: Iterator[pa.RecordBatch], least: int, ranges: int) -> Iterator[pa.RecordBatch]:
-    """For each range of keys, its section of the filter with what any shard has ``least`` times.
+def _sums(keys: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each key once, with its times summed."""
+    key, time = np.concatenate(keys), np.concatenate(times).astype(np.int64)
+    order = np.argsort(key)
+    key = key[order]
+    starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+    return key[starts], np.add.reduceat(time[order], starts)
+
+
+def _merged(batches: Iterator[pa.RecordBatch], support: int, shards: int, ranges: int) -> Iterator[pa.RecordBatch]:
+    """For each range of keys, its section of the filter with what the shards found.
 
-    Rows arrive sorted by range and shard.
+    Rows arrive sorted by range and shard.  A shard finds what it has ``support / shards``
+    times, rounded up.  What others found can be less frequent there by one time at least,
+    so some finds are known to be too rare in all.
     """
-    held: list[tuple[bytes, bytes]] = []
+    least = -(-support // shards)
+    bits = FILTER_BITS - (ranges.bit_length() - 1)
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    finds: list[tuple[np.ndarray, np.ndarray]] = []
     place: tuple[int, int] | None = None
-    section = np.zeros(0, bool)
-    size = (1 << FILTER_BITS) // ranges
-
-    def merge() -> None:
-        keys = np.concatenate([np.frombuffer(k, np.uint64) for k, _ in held])
-        times = np.concatenate([np.frombuffer(t, np.uint32) for _, t in held]).astype(np.int64)
-        order = np.argsort(keys)
-        keys = keys[order]
-        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        often = keys[starts[np.add.reduceat(times[order], starts) >= least]]
-        section[(often >> np.uint64(64 - FILTER_BITS)) - np.uint64(place[0] * size)] = True
+
+    def end_shard() -> None:
+        key, times = _sums(*zip(*held, strict=True))
+        finds.append((key[times >= least], times[times >= least] - (least - 1)))
         held.clear()
 
-    def finished() -> pa.RecordBatch:
-        bits = np.packbits(section, bitorder="little").tobytes()
-        return pa.record_batch([pa.array([place[0]]), pa.array([bits], pa.binary())], ["range", "found"])
+    def end_range() -> pa.RecordBatch:
+        end_shard()
+        section = np.zeros(1 << bits, bool)
+        if sum(len(k) for k, _ in finds):
+            key, above = _sums(*zip(*finds, strict=True))
+            section[key[above + shards * (least - 1) >= support] >> np.uint32(32 - bits)] = True
+        finds.clear()
+        packed = np.packbits(section, bitorder="little").tobytes()
+        return pa.record_batch([pa.array([place[0]]), pa.array([packed], pa.binary())], ["range", "found"])
 
     for batch in batches:
         for number, shard, keys, times in zip(*(batch.column(c).to_pylist() for c in ("range", "shard", "keys", "times")), strict=True):
-            if place != (number, shard):
-                if held:
-                    merge()
-                if place is None or place[0] != number:
-                    if place is not None:
-                        yield finished()
-                    section = np.zeros(size, bool)
-                place = number, shard
-            held.append((keys, times))
+            if held and number != place[0]:
+                yield end_range()
+            elif held and shard != place[1]:
+                end_shard()
+            place = number, shard
+            held.append((np.frombuffer(keys, np.uint32), np.frombuffer(times, np.uint32)))
     if held:
-        merge()
-        yield finished()
+        yield end_range()
 
 
 def _counted(batches: Iterator[pa.RecordBatch], longest: int, found: Found) -> Iterator[pa.RecordBatch]:
@@ -224,7 +236,6 @@ def frequent_phrases(
     ).select("text", "lang", F.xxhash64("lang").alias("lang_key"), F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int").alias("shard"))
     size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     ranges = 1 << min(FILTER_BITS - 3, max(6, (size // RANGE_BYTES).bit_length()))
-    least = -(-support // shards)
     found = Found()
     for length in range(1, longest + 1):
         found.add(
@@ -232,7 +243,7 @@ def frequent_phrases(
             .mapInArrow(partial(_mined, length=length, found=found, ranges=ranges), "range bigint, shard int, keys binary, times binary")
             .repartition("range")
             .sortWithinPartitions("range", "shard")
-            .mapInArrow(partial(_merged, least=least, ranges=ranges), "range bigint, found binary")
+            .mapInArrow(partial(_merged, support=support, shards=shards, ranges=ranges), "range bigint, found binary")
         )
     counted = rows.select("text", "lang", "lang_key").mapInArrow(
         lambda batches: _counted(batches, longest, found), "lang string, length int, phrase string, times bigint"
