@@ -96,7 +96,7 @@ def _stretches_of(batches: Iterator[pa.RecordBatch], window: int, anchor: int, c
         found = found[wanted]
         parts = -(-(found[:, 2] - found[:, 1]) // most)  # a run over repetitive text can be long
         number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        text, first, end, key, _ = np.repeat(found, parts, 0).T
+        text, first, end, key, again = np.repeat(found, parts, 0).T
         first = first + number * most
         end = np.minimum(end, first + most)
         raw = data.tobytes()
@@ -106,9 +106,10 @@ def _stretches_of(batches: Iterator[pa.RecordBatch], window: int, anchor: int, c
                 batch.column("text_key").take(pa.array(text)),
                 pa.array(first - offsets[text]),
                 pa.array(key),
+                pa.array(again == 1),
                 pa.array([raw[a : b + window - 1] for a, b in zip(first.tolist(), end.tolist(), strict=True)], pa.binary()),
             ],
-            ["doc_id", "text_key", "start", "anchor", "stretch"],
+            ["doc_id", "text_key", "start", "anchor", "again", "stretch"],
         )
 
 
@@ -118,7 +119,9 @@ SPANS_DDL = "array<struct<start: bigint, end: bigint, repeat: bigint>>"
 def _repeats_by_anchor(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The repeats in each stretch; rows arrive sorted by anchor, and whole anchors share a suffix array.
 
-    Equal stretches stand in the array once, and are a repeat as a whole.
+    Equal stretches stand in the array once, and are a repeat as a whole.  One that is the
+    only stretch of its anchor, and holds the anchor once, has no other repeat: equal
+    strings have equal anchors.  It needs no place in the array.
     """
     held: list[pa.RecordBatch] = []
     size = 0
@@ -127,12 +130,20 @@ def _repeats_by_anchor(batches: Iterator[pa.RecordBatch], window: int) -> Iterat
         rows = pa.Table.from_batches(held).combine_chunks()
         places: dict[bytes, int] = {}
         which = np.array([places.setdefault(x, len(places)) for x in rows["stretch"].to_pylist()])
-        times = np.bincount(which)
-        data = np.frombuffer(b"".join(places), np.uint8)
-        sizes = np.fromiter(map(len, places), np.int64, len(places))
+        anchor_of, again = np.zeros(len(places), np.int64), np.zeros(len(places), bool)
+        anchor_of[which], again[which] = rows["anchor"].to_numpy(), rows["again"].to_numpy()
+        _, group, n_distinct = np.unique(anchor_of, return_inverse=True, return_counts=True)
+        alone = (n_distinct[group] == 1) & ~again
+        order = np.argsort(alone, kind="stable")  # the others come first
+        which = np.argsort(order)[which]
+        distinct = list(places)
+        distinct = [distinct[i] for i in order]
+        data = np.frombuffer(b"".join(distinct), np.uint8)
+        sizes = np.fromiter(map(len, distinct), np.int64, len(distinct))
         starts = np.cumsum(sizes) - sizes
-        equal = np.flatnonzero(times > 1)
-        repeats = list(maximal_repeats(data, starts, window))
+        equal = np.flatnonzero(np.bincount(which) > 1)
+        searched = int(len(alone) - alone.sum())
+        repeats = list(maximal_repeats(data[: sizes[:searched].sum()], starts[:searched], window))
         begin = np.concatenate([starts[equal], *(positions for _, positions in repeats)])
         length = np.repeat([length for length, _ in repeats] or [0], [len(p) for _, p in repeats] or [0])
         owner = np.searchsorted(starts, begin, "right") - 1
@@ -258,7 +269,7 @@ def repeated_passages(
     concerned = cut(
         rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))).drop("id", "key")
     )
-    schema = f"doc_id {kind}, text_key bigint, start bigint, anchor bigint, stretch binary"
+    schema = f"doc_id {kind}, text_key bigint, start bigint, anchor bigint, again boolean, stretch binary"
 
     def found(column: str) -> DataFrame:
         return concerned.where(F.size(column) > 0).mapInArrow(
