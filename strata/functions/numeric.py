@@ -1,12 +1,12 @@
 """Numeric columns: exact sums and means, percentages, rescaling.
 
 Sums of money and distances are taken in whole units of the last decimal
-(cents, hundredths of a mile) as 64-bit integers and divided back at the
-end.  A double sum depends on the order in which partitions are merged, so
-two runs over the same data on a cluster can differ in the last bits; an
-integer sum is exact, so reruns give identical tables.  It is also much
-faster than a DECIMAL sum, whose 28-digit buffer leaves the long fast path.
-What a value has beyond ``scale`` decimals is summed apart as a double, so finer
+(cents, hundredths of a mile) and divided back at the end.  A plain sum of doubles
+depends on the order in which partitions are merged, so two runs over the same data on
+a cluster can differ in the last bits.  Doubles add whole numbers exactly while the sum
+stays below 2**53, 90 trillion dollars in cents, so reruns give identical tables.  Larger
+and infinite values are summed as doubles are; no value is too large to be summed.
+What a value has beyond ``scale`` decimals is summed apart, so finer
 values lose nothing; for all others that part is exactly 0.  NaN counts as missing.
 """
 
@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 
 def scaled_units(value: Column | str, scale: int = 2) -> Column:
-    """``value`` in whole units of ``10 ** -scale`` as a long (NaN gives NULL)."""
-    col = F.col(value) if isinstance(value, str) else value
-    return F.rint(F.nanvl(col, F.lit(None).cast("double")) * F.lit(float(10 ** scale))).cast("long")
+    """``value`` in whole units of ``10 ** -scale``, still a double (NaN gives NULL)."""
+    return F.rint(known(value) * F.lit(float(10 ** scale)))
 
 
 def known(value: Column | str) -> Column:
@@ -34,7 +33,8 @@ def exact_sum(value: Column | str, scale: int = 2, over: WindowSpec | None = Non
     """
     col = known(value)
     unit = F.lit(float(10 ** scale))
-    whole, rest = F.sum(scaled_units(col, scale)), F.sum(col - F.rint(col * unit) / unit)
+    units = scaled_units(col, scale)
+    whole, rest = F.sum(units), F.sum(F.nanvl(col - units / unit, F.lit(0.0)))  # infinite values have no rest
     if over is not None:
         whole, rest = whole.over(over), rest.over(over)
     return whole / unit + rest

@@ -1,4 +1,5 @@
 import datetime as dt
+import math
 
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from strata.functions import (
 )
 from strata.functions.keys import surrogate_key
 from strata.functions.parse import is_decimal_text, is_no_figure
+from strata.operators.aggregates import daily_aggregate
 
 
 def ts(text):
@@ -113,3 +115,21 @@ def test_sums_keep_finer_decimals_and_means_skip_nan(spark):
     df = spark.createDataFrame([(0.004, 1.0), (0.004, float("nan")), (0.004, 3.0)], "fine double, gap double")
     fine, gap = df.agg(exact_sum("fine"), exact_mean("gap")).first()
     assert abs(fine - 0.012) < 1e-12 and gap == 2.0
+
+
+def test_sums_take_any_amount(spark):
+    inf = float("inf")
+    groups = {"large": [1e18, 2.5, 0.1], "infinite": [inf, 1.0], "both": [inf, -inf], "fine": [0.1, 0.2, 0.005], "none": [None, float("nan")]}
+    df = spark.createDataFrame([(k, v) for k, values in groups.items() for v in values], "k string, v double")
+    rows = {r.k: (r.s, r.m) for r in df.groupBy("k").agg(exact_sum("v").alias("s"), exact_mean("v").alias("m")).collect()}
+    assert rows["large"][0] == 1e18 and rows["infinite"] == (inf, inf) and math.isnan(rows["both"][0])
+    assert math.isclose(rows["fine"][0], 0.305) and rows["none"] == (None, None)
+
+
+def test_daily_fact_takes_any_amount(spark):
+    at = dt.datetime(2024, 1, 2, 8)
+    row = {"tpep_pickup_datetime": at, "payment_type": 1, "passenger_count": 1.0, "trip_distance": 1.0, "fare_amount": 1e18,
+           "tip_amount": float("inf"), "tolls_amount": 0.1, "total_amount": 1e300, "trip_duration_minutes": 5.0}
+    df = spark.createDataFrame([row, row])
+    fact = daily_aggregate(df, ["payment_type"]).first()
+    assert (fact.total_fare_amount, fact.total_tip_amount, fact.total_tolls_amount, fact.total_revenue) == (2e18, float("inf"), 0.2, 2e300)
