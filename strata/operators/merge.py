@@ -33,9 +33,3 @@ def upsert(existing: DataFrame | None, updates: DataFrame, keys: Sequence[str])
         updates.select(*keys).alias("_u"), null_safe_match("_e", "_u", keys), "left_anti"
     ).select("_e.*")
     return kept.unionByName(updates.select(*existing.columns))
-
-
-def restrict_to_keys(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose key appears in ``keys_df`` (a NULL-safe semi join)."""
-    return df.alias("_d").join(keys_df.select(*keys).distinct().alias("_k"),
-                               null_safe_match("_d", "_k", keys), "left_semi").select("_d.*")

@@ -3,7 +3,6 @@
 from strata.sources.readers import (
     feed_path,
     ingest_csv,
-    ingest_json_text,
     ingest_parquet,
     read_feed,
 )
@@ -19,7 +18,6 @@ __all__ = [
     "WriteResult",
     "feed_path",
     "ingest_csv",
-    "ingest_json_text",
     "ingest_parquet",
     "job_dir",
     "read_feed",

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.sources.readers import feed_path, read_feed
+from strata.sources.readers import feed_path, ingest_csv, read_feed
 from strata.sources.schemas import RATE_OBSERVATIONS
 from strata.sources.tables import path_exists
 
@@ -17,52 +17,33 @@ TEXT_COLUMNS = RATE_OBSERVATIONS.fieldNames()[3:]
 NEEDED = ("CURRENCY", "CURRENCY_DENOM", "TIME_PERIOD", "OBS_VALUE")
 
 
-def read_rate_files(spark: SparkSession, paths: str | Sequence[str], max_fields: int = 64) -> DataFrame:
-    """The records of CSV files with a header, shaped like the raw rate table.
+def read_rate_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The records of rate files, shaped like the raw rate table, with the ``path`` of their file.
 
-    Every file is read by its own header, so files may order their columns differently.
-    Fields keep their text unchanged, line breaks included.  ``line_number`` is the
-    record's place in its file, the header being 1, and ``downloaded_at`` the file's
-    modification time.  An absent column gives NULL, but a file without one of
-    ``NEEDED`` raises.  A file may have up to ``max_fields`` columns.
+    Fields keep their text unchanged.  ``downloaded_at`` is the file's modification time.
+    An absent column gives NULL, but a file without one of ``NEEDED`` raises.
     """
-    fields = ", ".join(f"c{i} string" for i in range(max_fields))
-    lines = (spark.read.schema(fields)
-             .options(header=False, multiLine=True, quote='"', escape='"',
-                      ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-             .csv([paths] if isinstance(paths, str) else list(paths)))
-    # A file is read by one task, in order, so its rows get consecutive ids
-    placed = lines.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("downloaded_at"),
-        F.monotonically_increasing_id().alias("id"),
-        F.array(*[f"c{i}" for i in range(max_fields)]).alias("fields"),
-    )
-    whole = Window.partitionBy("path")
-    known = placed.withColumns({"header": F.min_by("fields", "id").over(whole), "first": F.min("id").over(whole)})
+    rows = ingest_csv(spark, paths, TEXT_COLUMNS, NEEDED).withColumn("OBS_COMMENT", F.nullif("OBS_COMMENT", F.lit("")))
+    return rows.select("source_file", F.col("modified_at").alias("downloaded_at"), "line_number", *TEXT_COLUMNS, "path")
 
-    def field(name: str):
-        value = F.get("fields", F.array_position("header", F.lit(name)).cast("int") - 1)
-        present = F.array_contains(F.transform("header", lambda h: F.coalesce(h, F.lit(""))), name)
-        if name == "OBS_COMMENT":
-            return F.nullif(value, F.lit("")).alias(name)
-        absent = F.raise_error(F.concat(F.lit(f"no column {name} in "), "path")).cast("string") if name in NEEDED else F.lit(None)
-        return F.when(present, F.coalesce(value, F.lit(""))).otherwise(absent).alias(name)
 
-    return known.where("id > first").select(
-        "source_file",
-        "downloaded_at",
-        (F.col("id") - F.col("first") + 1).cast("int").alias("line_number"),
-        *[field(name) for name in TEXT_COLUMNS],
-    )
+def _contents(rows: DataFrame, *file: str) -> DataFrame:
+    """``file`` and ``content``: a 128-bit digest of the records of each file, whatever their order."""
+    line = F.struct("line_number", *TEXT_COLUMNS)
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), line)) for seed in (1, 2)]
+    return rows.groupBy(*file).agg(F.concat_ws(":", F.count("*"), *digests).alias("content"))
 
 
 def land_rate_files(spark: SparkSession, paths: str | Sequence[str], base_dir: str) -> DataFrame:
-    """Append the files not landed yet to the rate feed of ``base_dir``, where all rate jobs read; returns the feed."""
-    rows = read_rate_files(spark, paths)
-    if path_exists(spark, feed_path(base_dir, "rate_observations")):
-        landed = read_feed(spark, base_dir, "rate_observations").select("source_file").distinct()
-        rows = rows.join(landed, "source_file", "left_anti")
-    rows.write.mode("append").parquet(feed_path(base_dir, "rate_observations"))
+    """Append the files not landed yet to the rate feed of ``base_dir``, where all rate jobs read; returns the feed.
+
+    A file has landed when one of the same name and content has.  A corrected download
+    lands under its old name again, as do files of one name from different folders.
+    """
+    rows, feed = read_rate_files(spark, paths), feed_path(base_dir, "rate_observations")
+    found = _contents(rows, "source_file", "path").groupBy("source_file", "content").agg(F.min("path").alias("path"))
+    if path_exists(spark, feed):
+        landed = _contents(read_feed(spark, base_dir, "rate_observations"), "source_file", "downloaded_at")
+        found = found.join(landed, ["source_file", "content"], "left_anti")
+    rows.join(found.select("path"), "path", "left_semi").drop("path").write.mode("append").parquet(feed)
     return read_feed(spark, base_dir, "rate_observations")

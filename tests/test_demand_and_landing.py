@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.plans.demand import forecast_zone_trips, peak_in_progress, zone_demand_forecast
 from strata.plans.rates import rate_rows_typed
+from strata.sources.readers import ingest_csv, read_feed
 from strata.sources.rate_files import land_rate_files, read_rate_files
 
 HEADER = "KEY,FREQ,CURRENCY,CURRENCY_DENOM,EXR_TYPE,EXR_SUFFIX,TIME_PERIOD,OBS_VALUE,OBS_STATUS,OBS_COMMENT"
@@ -48,7 +49,6 @@ def test_forecast_weighs_weeks_of_the_same_weekday(spark):
 def test_forecast_beats_last_week(spark, data_root, size):
     """The squared error stays below that of repeating the zone's count a week before the forecast."""
     from strata.plans.trips import valid_trips
-    from strata.sources.readers import read_feed
 
     folder = os.path.join(data_root, size)
     last = (valid_trips(read_feed(spark, folder, "trip_records"))
@@ -89,6 +89,29 @@ def test_landed_rate_files_feed_the_rate_jobs_once(spark, scratch):
     assert sorted((r.source_file, r.exchange_rate) for r in rate_rows_typed(spark, base).collect()) == [("a.csv", 1.09), ("b.csv", 1.1)]
 
 
+def test_no_landed_file_is_lost_for_its_name(spark, scratch):
+    base = f"{scratch}/landed"
+
+    def land(folder, *lines):
+        write(f"{scratch}/{folder}", "rates.csv", "\n".join([HEADER, *lines]) + "\n")
+        land_rate_files(spark, f"{scratch}/{folder}", base)
+        return sorted(r.TIME_PERIOD + r.OBS_VALUE for r in read_feed(spark, base, "rate_observations").collect())
+
+    one, two, corrected = ("K,D,USD,EUR,SP00,A,2024-01-0%s,A," % x for x in ("2,1.09", "3,1.10", "2,1.07"))
+    assert land("a", one) == ["2024-01-021.09"]
+    assert land("b", two) == ["2024-01-021.09", "2024-01-031.10"]
+    assert land("c", one) == ["2024-01-021.09", "2024-01-031.10"]  # the same file again
+    assert land("a", corrected) == ["2024-01-021.07", "2024-01-021.09", "2024-01-031.10"]
+
+
+def test_csv_files_of_any_width(spark, scratch):
+    names = [f"x{i}" for i in range(150)]
+    write(scratch, "wide.csv", ",".join([*names, "last"]) + "\n" + ",".join(["1"] * 150 + ["end"]) + "\n")
+    write(scratch, "narrow.csv", "last\nonly\n")
+    rows = ingest_csv(spark, scratch, ["last", "x149"]).orderBy("source_file").collect()
+    assert [(r.source_file, r.line_number, r.last, r.x149) for r in rows] == [("narrow.csv", 2, "only", None), ("wide.csv", 2, "end", "1")]
+
+
 def test_a_file_without_rates_is_refused(spark, scratch):
     write(scratch, "a.csv", "CURRENCY,TIME_PERIOD\nUSD,2024-01-02\n")
     with pytest.raises(PySparkException, match="no column"):

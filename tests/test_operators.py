@@ -24,8 +24,13 @@ from strata.operators import (
     tag_constants,
     upsert,
 )
+from strata.operators.calendar import attach_date_key
+from strata.operators.cleaning import stamp_audit
+from strata.operators.ranking import sort_rows
+from strata.operators.timeseries import growth_pct, lag_value
 from strata.plans.gold import dim_date
 from strata.plans.indicator import ingest_indicator_json
+from strata.sources.tables import read_table, write_table
 
 
 def test_cast_columns_gives_null_for_bad_text_and_nan(spark):
@@ -174,3 +179,26 @@ def test_hot_key_holding_a_third_of_rows_is_combined_before_the_shuffle(spark):
     latest = dedupe_latest(df, ["zone"], ["tpep_pickup_datetime"])
     assert "partial_max_by" in latest._jdf.queryExecution().executedPlan().toString()
     assert {r.zone: r.tpep_pickup_datetime for r in latest.collect()}[161] == base + dt.timedelta(minutes=2997)
+
+
+def test_previous_values_and_growth(spark):
+    df = spark.createDataFrame([("a", 1, 100.0), ("a", 2, 150.0), ("a", 4, None), ("b", 1, 0.0), ("b", 2, 5.0)], "k string, t int, v double")
+    rows = growth_pct(lag_value(df, "v", "t", ["k"]), "v", "t", ["k"]).orderBy("k", "t").collect()
+    assert [(r.prev_v, r.growth_pct) for r in rows] == [(None, None), (100.0, 50.0), (150.0, None), (None, None), (0.0, None)]
+    assert [r.prev_v for r in lag_value(df, "v", "t", ["k"], offset=2).orderBy("k", "t").collect()] == [None, None, 100.0, None, None]
+
+
+def test_calendar_keys_stamps_and_order(spark):
+    days = [dt.date(2024, 1, 1), None, dt.date(2023, 12, 31)]
+    df = spark.createDataFrame([(d,) for d in days], "day date")
+    at = dt.datetime(2024, 5, 6, 7, 8)
+    rows = sort_rows(stamp_audit(attach_date_key(df, "day", "2024-01-01", "2024-12-31"), "at", at), ["day"]).collect()
+    assert [(r.day, r.date_id) for r in rows] == [(None, None), (days[2], None), (days[0], 20240101)]
+    assert len({r["at"] for r in rows}) == 1
+    assert sort_rows(df, [F.desc("day")]).first().day == days[0]
+
+
+def test_tables_are_replaced_and_read_by_name(spark, scratch):
+    for n in (3, 2):
+        write_table(spark.range(n), "counted_rows", scratch)
+        assert read_table(spark, "counted_rows").count() == read_table(spark, "counted_rows", scratch).count() == n
