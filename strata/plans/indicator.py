@@ -35,6 +35,7 @@ RECORD_FIELDS = ["country_code", "year", "gdp_usd", "indicator_id"]
 
 # Jobs of this module that take (spark, base_dir).
 JOBS = (
+    "gdp_history",
     "indicator_records",
     "indicator_response_quarantine",
     "bronze_indicator",
@@ -210,6 +211,29 @@ def dim_gdp_country(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(result.path)
 
 
+def figure_versions(records: DataFrame) -> DataFrame:
+    """``country_code, year, gdp_usd, valid_from, valid_to, is_current``: each figure with the time it was valid.
+
+    A version begins when a country and year first appear and whenever the figure of a later
+    fetch differs, a missing one included.  A fetch without them ends nothing.  Of responses
+    fetched at one time the last one counts.
+    """
+    key = ["country_code", "year"]
+    fetched = records.groupBy(*key, "fetched_at").agg(
+        F.max_by(F.struct("gdp_usd"), F.struct("response_id", "gdp_usd")).alias("figure"))
+    order = Window.partitionBy(*key).orderBy("fetched_at")
+    changed = ~F.col("figure").eqNullSafe(F.lag("figure").over(order))
+    return (fetched.withColumn("changed", changed).where("changed")
+            .withColumn("valid_to", F.lead("fetched_at").over(order))
+            .select(*key, "figure.gdp_usd", F.col("fetched_at").alias("valid_from"), "valid_to",
+                    F.col("valid_to").isNull().alias("is_current")))
+
+
+def gdp_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every published GDP figure with the time in which it was valid, so that old reports can be reproduced."""
+    return figure_versions(records_of(_responses(spark, base_dir)))
+
+
 def bronze_indicator_all(spark: SparkSession, base_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """Land GDP of every economy and year, latest fetch winning, as ``bronze_worldbank_gdp_all``."""
     return _land_with_rejects(spark, base_dir, bronze_indicator_all_rows(spark, base_dir, at),
@@ -382,3 +406,15 @@ DIM_GDP_COUNTRY_SQL = RECORDS_CTE + """
 select country_code, country_name, cast(coalesce(country_code like 'X%', false) as integer) as is_region
 from named where rn = 1
 """
+
+GDP_HISTORY_SQL = RECORDS_CTE.rstrip() + """,
+fetches as (
+  select country_code, year, fetched_at, gdp_usd from record_rows
+  qualify row_number() over (partition by country_code, year, fetched_at order by response_id desc, gdp_usd desc nulls last) = 1),
+changes as (
+  select *, row_number() over w = 1 or gdp_usd is distinct from lag(gdp_usd) over w as changed from fetches
+  window w as (partition by country_code, year order by fetched_at))
+select country_code, year, gdp_usd, fetched_at as valid_from, lead(fetched_at) over w as valid_to,
+       lead(fetched_at) over w is null as is_current
+from changes where changed window w as (partition by country_code, year order by fetched_at)
+"""

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -182,6 +182,35 @@ def stream_quarantine_summary(spark: SparkSession, source: str, store: TableStor
     return current if current is not None else spark.createDataFrame([], agg.schema)
 
 
+def trip_digest() -> list[Column]:
+    """Two 64-bit hashes that together stand for a trip: equal for copies, and for no other trips.
+
+    NULLs match each other, as do zeros of either sign.  Hashing passes over NULLs, so where they are is hashed too.
+    """
+    missing = F.concat(*[F.isnull(c).cast("int").cast("string") for c in TRIP_RECORDS.fieldNames()])
+    return [F.xxhash64(F.lit(seed), missing, *TRIP_RECORDS.fieldNames()).alias(f"digest_{seed}") for seed in (1, 2)]
+
+
+def stream_distinct_trips(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
+                          max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+    """Append each trip of the landed files to ``out_dir`` once, however far apart its copies land.
+
+    The state store keeps 16 bytes of every trip seen, split over its partitions by those
+    bytes.  On large feeds keep it on disk: set ``spark.sql.streaming.stateStore.providerClass``
+    to the RocksDB provider.
+    """
+    stream = trip_stream(spark, source, LANDED_TRIP_RECORDS, max_files_per_trigger)
+    digests = trip_digest()
+    once = (stream.select("*", *digests).dropDuplicates(["digest_1", "digest_2"])
+            .select(*LANDED_TRIP_RECORDS.fieldNames()))
+    query = (once.writeStream.format("parquet")
+             .option("checkpointLocation", checkpoint_dir)
+             .trigger(availableNow=True)
+             .start(out_dir))
+    _await([query])
+    return _read_sink(spark, out_dir, LANDED_TRIP_RECORDS)
+
+
 # ---------------------------------------------------------------- jobs over the landed trip feed
 
 def streaming_silver_trips(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -263,3 +292,10 @@ from (select source_file, landed_at,
       from landed_trip_records)
 group by source_file
 """
+
+
+def streaming_distinct_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed trips without repeats, kept free of copies while files arrive."""
+    source = feed_path(base_dir, "landed_trip_records")
+    root = job_dir(spark, "streaming_distinct_trips", source)
+    return stream_distinct_trips(spark, source, f"{root}/trips", f"{root}/checkpoint")

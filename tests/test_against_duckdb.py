@@ -57,6 +57,7 @@ CASES = {
                                      indicator.GDP_LATEST_GROWTH_BY_COUNTRY_SQL),
     "gdp_growth_leaders": (indicator.gdp_growth_leaders, indicator.GDP_GROWTH_LEADERS_SQL),
     "gdp_coverage": (indicator.gdp_coverage, indicator.GDP_COVERAGE_SQL),
+    "gdp_history": (indicator.gdp_history, indicator.GDP_HISTORY_SQL),
     "gdp_revision_log": (indicator.gdp_revision_log, indicator.GDP_REVISION_LOG_SQL),
     "rate_rows_typed": (rates.rate_rows_typed, rates.RATE_ROWS_TYPED_SQL),
     "rate_quarantine": (rates.rate_quarantine, rates.RATE_QUARANTINE_SQL),
