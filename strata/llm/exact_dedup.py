@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.tables import texts
+from strata.llm.tables import texts, unused
 
 #: ASCII white space: runs of it count as one space when texts are compared.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -49,11 +49,16 @@ def mark_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text an earlier ``doc_id`` already holds; all columns stay."""
-    dropped = (
-        mark_exact_duplicates(docs, id_col, text_col)
-        .where(~F.col("kept"))
-        .select(F.col("doc_id").alias(id_col))
-        .distinct()
-    )
-    return docs.join(dropped, id_col, "left_anti")
+    """``docs`` with one row of each group of equal texts, that with the smallest id; all columns stay.
+
+    An id's other texts stay or go by themselves.  Of rows that repeat id and text one
+    stays.  Rows without an id come after all others.
+    """
+    keys = [unused("id_of_row", docs), unused("digest_of_text", docs)]
+    first = mark_exact_duplicates(docs, id_col, text_col).where("kept").select("doc_id", "text_sha256").distinct()
+    first = first.select(F.struct("doc_id", "text_sha256").alias(unused("first", docs)))
+    text = single_spaced(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
+    keyed = docs.select("*", F.col(id_col).alias(keys[0]), F.sha2(text, 256).alias(keys[1]))
+    chosen = F.col(first.columns[0])
+    same = F.col(keys[0]).eqNullSafe(chosen["doc_id"]) & (F.col(keys[1]) == chosen["text_sha256"])
+    return keyed.join(first, same, "left_semi").dropDuplicates(keys).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -1,7 +1,8 @@
 """Personal data in texts: patterns propose, checksums confirm, nearby words weigh.
 
 Every proposal is a span of code points with a kind and a score.  Card numbers
-must pass the Luhn test and account numbers (IBAN) the mod-97 test.
+must pass the Luhn test and account numbers (IBAN) the mod-97 test.  What national ids
+and access keys look like is no proof, so words nearby decide whether they are reported.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from strata.llm.tables import texts
 #: Kinds whose every confirmed match is reported, in the order of ties.
 BASE_KINDS = ("email", "ip", "card", "phone")
 #: Kinds reported only from ``min_score`` on.
-SCORED_KINDS = ("iban",)
+SCORED_KINDS = ("iban", "national_id", "access_key")
 KINDS = BASE_KINDS + SCORED_KINDS
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -28,6 +29,8 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b")
+NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
+ACCESS_KEY = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{16,}")
 
 #: Words before a span that speak for its kind, and words that speak against any.
 FOR = {
@@ -36,9 +39,11 @@ FOR = {
     "card": {"card", "credit", "debit", "visa", "mastercard", "payment"},
     "phone": {"phone", "call", "tel", "mobile", "fax", "contact"},
     "iban": {"iban", "account", "bank", "transfer", "konto"},
+    "national_id": {"ssn", "social", "security", "taxpayer", "identity", "citizen"},
+    "access_key": {"key", "secret", "token", "password", "credential", "credentials", "apikey", "bearer"},
 }
 AGAINST = {"version", "example", "sample", "isbn", "order", "serial"}
-PRIOR = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.8}
+PRIOR = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.6, "national_id": 0.4, "access_key": 0.4}
 CONTEXT_CHARS, CONTEXT_STEP = 40, 0.2
 WORD = re.compile(r"[a-z]+")
 
@@ -88,6 +93,8 @@ def _proposals(text: str) -> Iterator[tuple[int, int, str]]:
         for m in PHONE.finditer(text, begin, end):
             if 9 <= sum("0" <= c <= "9" for c in m[0]) <= 15:
                 yield m.start(), m.end(), "phone"
+        for m in NATIONAL_ID.finditer(text, begin, end):
+            yield m.start(), m.end(), "national_id"
     for m in IBAN.finditer(text):
         found = m[0]
         while len(found) > 14:
@@ -95,10 +102,18 @@ def _proposals(text: str) -> Iterator[tuple[int, int, str]]:
                 yield m.start(), m.start() + len(found), "iban"
                 break
             found = found.rpartition(" ")[0]
+    for m in ACCESS_KEY.finditer(text):
+        found = m[0]
+        if any("0" <= c <= "9" for c in found) and not found.islower() and not found.isupper():
+            yield m.start(), m.end(), "access_key"
 
 
 def find_personal_data(text: str, min_score: float = 0.5) -> list[tuple[int, int, str, float]]:
-    """``(start, end, kind, score)`` of all personal data in ``text``, by start and then kind."""
+    """``(start, end, kind, score)`` of all personal data in ``text``, by start and then kind.
+
+    A word for the kind shortly before a span raises its score, one against personal data lowers it.
+    Base kinds are reported whatever their score, others from ``min_score`` on.
+    """
     found = []
     for begin, end, kind in _proposals(text):
         near = set(WORD.findall(text[max(0, begin - CONTEXT_CHARS) : begin].lower()))

@@ -60,6 +60,14 @@ def test_exact_duplicates(docs, rows):
     assert kept.columns == docs.columns and kept.count() == len(groups)
 
 
+def test_exact_duplicates_with_repeated_and_missing_ids(spark):
+    rows = [(1, "same"), (2, "same"), (2, "only here"), (None, "same"), (None, "no id"), (None, "no  id"), (3, "twice"), (3, "twice"), (4, None), (5, "")]
+    kept = exact_dedup.drop_exact_duplicates(spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, id string"))
+    assert kept.columns == ["doc_id", "text", "id"]
+    found = [(r.doc_id, (r.text or "").replace("  ", " ")) for r in kept.collect()]
+    assert sorted(found, key=repr) == sorted([(1, "same"), (2, "only here"), (None, "no id"), (3, "twice"), (4, "")], key=repr)
+
+
 def test_repeated_lines(docs, rows):
     def key(line):
         return re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\f\r"))

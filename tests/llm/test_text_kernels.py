@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -112,6 +113,44 @@ def test_personal_data_kinds():
     assert pii.find_personal_data("4242 4242 4242 4241 a@b @c.d " + "9" * 5000) == []
 
 
+@pytest.mark.parametrize(("text", "kinds"), [
+    # made-up numbers and keys
+    ("Transfer to account DE89 3704 0044 0532 0130 00", ["iban"]),
+    ("Example sample order version DE89 3704 0044 0532 0130 00", []),
+    ("her SSN is 123-45-6789 today", ["national_id"]),
+    ("part 123-45-6789 of the series", []),
+    ("the secret key: aK3x9_Qw7LmN2pRt5v", ["access_key"]),
+    ("see chapter aK3x9_Qw7LmN2pRt5v there", []),
+])
+def test_words_nearby_decide_what_is_personal(text, kinds):
+    assert [k for _, _, k, _ in pii.find_personal_data(text)] == kinds
+
+
+def plain_spans(text):
+    """The base kinds by their patterns alone, leftmost and without overlaps within a kind."""
+    def luhn(d):
+        return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+
+    tests = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 12 <= len(d := re.sub("[ -]", "", m)) <= 19 and luhn(d)),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(re.sub("[^0-9]", "", m)) <= 15),
+    }
+    found = [(m.start(), list(tests).index(k), m.end(), k) for k, (p, ok) in tests.items() for m in re.finditer(p, text) if ok(m[0])]
+    return [(a, b, k) for a, _, b, k in sorted(found)]
+
+
+def test_base_kinds_equal_their_patterns():
+    rng = random.Random(8)
+    parts = ["4242 4242 4242 4242", "10.0.0.255", "1.2.3.4.5", "300.1.1.1", "+1 (555) 010-0199", "a.b@c-d.example", "@", "+", "x@y", ".", "-", " ",
+             "12", "7", "é", "+49.30.123456", "0" * 12, "(", ")", "@a.b.c@d.e"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 9)))
+        found = [(a, b, k) for a, b, k, _ in pii.find_personal_data(text) if k in pii.BASE_KINDS]
+        assert found == plain_spans(text), text
+
+
 def test_main_text_leaves_out_the_chrome():
     page = """<body><header><h1>Site</h1></header><div class="cookie-notice">A notice as long as any paragraph of the text.</div>
     <div id=content><h2>Title</h2><p>A first paragraph that is long &amp; has a <a href=x>link</a><br>in it.<p>Short.
