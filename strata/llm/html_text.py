@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -53,25 +54,70 @@ SIBLINGS = {
 SCOPES = frozenset("ul ol dl table article section div main body html".split())
 
 
+#: Blocks that hold others; a short text in one of its own beside the article is a header or footer.
+CONTAINERS = frozenset("html body div section center fieldset table header footer main article aside".split())
+#: How a notice of rights begins or ends.
+RIGHTS = re.compile(r"(?i)(?:©|\(c\)|copyright\b).*|.*\ball rights reserved\W*")
+
+#: Marks of chrome around a text.  Markup seldom nests chrome; what lies deeper than this adds none.
 Marks = tuple[int | str, ...]
+MOST_MARKS = 16
+
+
+class Element(NamedTuple):
+    """An open element, with what holds for all inside it.  Elements are numbered in page order."""
+
+    tag: str
+    number: int
+    hidden: bool = False
+    chrome: Marks = ()
+    link: bool = False
+    in_article: bool = False
+    block: int = 0  #: the innermost block element, itself included
+    container: int = 0  #: the innermost container
+
+
+class Line(NamedTuple):
+    """The text of a block, the tags before it, and where it stands."""
+
+    text: str
+    tags: int
+    chrome: Marks
+    linked: int  #: how much of the text is links
+    block: int
+    container: int
+    in_article: bool
+
+
+OUTSIDE = Element("", 0)
 
 
 class PageLines(HTMLParser):
-    """Collects ``lines``: text, tags, marks of chrome around it, the open block elements, and the length of its links.
+    """Collects ``lines``: the texts of a page's blocks, in page order.
 
     A mark is the number of an element that is chrome by its kind, the negative number of one
     that is by its whole name, or a name that only contains a word of chrome.  ``articles`` has
-    the numbers of the outermost elements marked as the page's content, with their tags and marks.
+    the tags and marks of the outermost elements marked as the page's content.  ``around``
+    leads from each block element to the one around it, and ``last`` to the last element
+    inside it, so what a page needs grows with its length, however deep it nests.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, Marks, tuple[int, ...], int]] = []
-        self.articles: dict[int, tuple[str, Marks]] = {}
-        self.open: list[tuple[str, int, bool, Marks, bool]] = []  # tag, number, hidden, chrome, link
+        self.lines: list[Line] = []
+        self.articles: list[tuple[str, Marks]] = []
+        self.pages: set[int] = {0}  # the html and body elements
+        self.around: dict[int, int] = {0: 0}
+        self.last: dict[int, int] = {}
+        self.open: list[Element] = []
+        self.open_tags: Counter[str] = Counter()
         self.parts: list[str] = []
         self.tags = self.count = self.linked = 0
 
+    @property
+    def inner(self) -> Element:
+        return self.open[-1] if self.open else OUTSIDE
+
     def updatepos(self, i: int, j: int) -> int:
         return j  # line numbers are not needed
 
@@ -80,15 +126,30 @@ class PageLines(HTMLParser):
             return
         text = " ".join("".join(self.parts).split())
         if text:
-            around = tuple(number for tag, number, *_ in self.open if tag in BLOCKS)
-            self.lines.append((text, self.tags, self.open[-1][3] if self.open else (), around, self.linked))
+            at = self.inner
+            self.lines.append(Line(text, self.tags, at.chrome, self.linked, at.block, at.container, at.in_article))
             self.tags = 0
         self.parts.clear()
         self.linked = 0
 
     def leave(self, position: int) -> None:
+        for element in self.open[position:]:
+            self.open_tags[element.tag] -= 1
+            if element.block == element.number:
+                self.last[element.number] = self.count
         del self.open[position:]
 
+    def holds(self, outer: int, inner: int) -> bool:
+        """Whether a block element is, or lies around, another one."""
+        return outer == 0 or outer <= inner <= self.last.get(outer, self.count)
+
+    def common(self, blocks: list[int]) -> int:
+        """The innermost block element around all ``blocks``; that around the first and last of them is."""
+        a, b = min(blocks), max(blocks)
+        while a != b:
+            a, b = sorted((a, self.around[b]))
+        return a
+
     def chrome_marks(self, tag: str, attrs: dict[str, str | None]) -> Marks:
         """The mark of the element that begins, if it has one."""
         if not attrs and tag not in ("form", "header"):  # most elements
@@ -102,7 +163,7 @@ class PageLines(HTMLParser):
             return (self.count,)
         if tag in CONTENT:
             return ()
-        in_article = any(t in CONTENT for t, *_ in self.open)
+        in_article = self.inner.in_article
         if tag == "header" and not in_article:
             return (self.count,)
         chrome = CHROME_NAMES if in_article else CHROME_NAMES | PAGE_HEADER
@@ -121,34 +182,50 @@ class PageLines(HTMLParser):
 
     def end_head(self) -> None:
         """Leaves a head that is open without need for its end tag."""
-        for i, (tag, *_) in enumerate(self.open[:3]):
-            if tag == "head":
+        for i, element in enumerate(self.open[:3]):
+            if element.tag == "head":
                 self.leave(i)
                 break
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
-        if tag == "body" or (self.open and self.open[-1][0] == "head" and tag not in IN_HEAD):
+        if tag == "body" or (self.inner.tag == "head" and tag not in IN_HEAD):
             self.end_head()
         if tag == "br":
             self.parts.append(" ")
         if tag in BLOCKS:
             self.end_line()
-            ending = SIBLINGS.get(tag, ())
-            for i in range(len(self.open) - 1, -1, -1):
-                if self.open[i][0] == "p" or self.open[i][0] in ending:
-                    self.leave(i)
-                elif self.open[i][0] in SCOPES:
-                    break
+            ending = ("p", *SIBLINGS.get(tag, ()))
+            if any(self.open_tags[t] for t in ending):
+                for i in range(len(self.open) - 1, -1, -1):
+                    if self.open[i].tag in ending:
+                        self.leave(i)
+                    elif self.open[i].tag in SCOPES:
+                        break
         if tag in VOID:
             return
-        hidden, chrome, link = self.open[-1][2:] if self.open else (False, (), False)
+        at = self.inner
         self.count += 1
-        if tag in CONTENT and not any(t in CONTENT for t, *_ in self.open):
-            self.articles[self.count] = tag, chrome
+        if tag in CONTENT and not at.in_article:
+            self.articles.append((tag, at.chrome))
         named = dict(attrs)
+        marks = self.chrome_marks(tag, named) if len(at.chrome) < MOST_MARKS else ()
+        if tag in BLOCKS:
+            self.around[self.count] = at.block
+        if tag in ("html", "body"):
+            self.pages.add(self.count)
+        self.open_tags[tag] += 1
         self.open.append(
-            (tag, self.count, hidden or tag in HIDDEN, chrome + self.chrome_marks(tag, named), link or (tag == "a" and "href" in named))
+            Element(
+                tag,
+                self.count,
+                at.hidden or tag in HIDDEN,
+                at.chrome + marks,
+                at.link or (tag == "a" and "href" in named),
+                at.in_article or tag in CONTENT,
+                self.count if tag in BLOCKS else at.block,
+                self.count if tag in CONTAINERS else at.container,
+            )
         )
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -158,19 +235,21 @@ class PageLines(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
+        if not self.open_tags[tag]:
+            return
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].tag == tag:
                 self.leave(i)
                 break
-            if self.open[i][0] in BLOCKS and tag not in BLOCKS:
+            if self.open[i].tag in BLOCKS and tag not in BLOCKS:
                 break
 
     def handle_data(self, data: str) -> None:
-        if self.open and self.open[-1][0] == "head" and data.strip():
+        if self.inner.tag == "head" and data.strip():
             self.end_head()
-        if not (self.open and self.open[-1][2]):
+        if not self.inner.hidden:
             self.parts.append(data)
-            if self.open and self.open[-1][4]:
+            if self.inner.link:
                 self.linked += len(data.strip())
 
 
@@ -193,7 +272,7 @@ def running_text(lengths: np.ndarray, tags: np.ndarray, sigma: float = 1.0) -> n
     return smooth >= (low + high) / 2
 
 
-def outside_chrome(page: PageLines, sigma: float) -> list[tuple[str, int, Marks, tuple[int, ...], int]]:
+def outside_chrome(page: PageLines, sigma: float) -> list[Line]:
     """The lines outside the page's chrome.
 
     What is marked as chrome but holds the page's content is a wrapper.  A form, or an
@@ -203,33 +282,33 @@ def outside_chrome(page: PageLines, sigma: float) -> list[tuple[str, int, Marks,
     is no text elsewhere.
     """
 
-    def holders(lines: list) -> set[int | str]:
+    def holders(lines: list[Line]) -> set[int | str]:
         """The marks around most of the running text of ``lines``."""
-        lengths = np.array([len(line[0]) for line in lines], float)
-        chosen = running_text(lengths, np.array([line[1] for line in lines], float), sigma)
+        lengths = np.array([len(line.text) for line in lines], float)
+        chosen = running_text(lengths, np.array([line.tags for line in lines], float), sigma)
         held: Counter[int | str] = Counter()
         for line, size in zip(lines, lengths * chosen, strict=True):
-            for mark in set(line[2]):
+            for mark in set(line.chrome):
                 held[mark] += size
         return {mark for mark, size in held.items() if 2 * size > (lengths * chosen).sum()}
 
     wrappers: set[int | str] = set()
-    around = [{mark for mark in marks if isinstance(mark, int)} for _, marks in page.articles.values()]
+    around = [{mark for mark in marks if isinstance(mark, int)} for _, marks in page.articles]
     if page.lines and around and all(around):
         wrappers = holders(page.lines) & set().union(*around)
-    lines = [line for line in page.lines if all(isinstance(m, str) or m in wrappers for m in line[2])]
-    if any(line[2] for line in lines):
-        content = [marks for tag, marks in page.articles.values() if tag == "main"] or [m for _, m in page.articles.values()]
+    lines = [line for line in page.lines if all(isinstance(m, str) or m in wrappers for m in line.chrome)]
+    if any(line.chrome for line in lines):
+        content = [marks for tag, marks in page.articles if tag == "main"] or [m for _, m in page.articles]
         only = set(content[0]) if len(content) == 1 else set()
         wrappers |= {mark for mark in only | holders(lines) if isinstance(mark, str)}
-        lines = [line for line in lines if wrappers.issuperset(line[2])]
+        lines = [line for line in lines if wrappers.issuperset(line.chrome)]
     if lines:
         return lines
     named = [
-        line for line in page.lines if all(isinstance(m, str) or m < 0 for m in line[2]) and 2 * line[4] <= len(line[0])
+        line for line in page.lines if all(isinstance(m, str) or m < 0 for m in line.chrome) and 2 * line.linked <= len(line.text)
     ]
     wrappers = holders(named) if named else set()
-    return [line for line in named if wrappers.issuperset(line[2])] or named
+    return [line for line in named if wrappers.issuperset(line.chrome)] or named
 
 
 def main_text(html: str, sigma: float = 1.0) -> str:
@@ -239,7 +318,8 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     is left out.  Of the rest, the article is what stands in ``article`` and
     ``main`` elements, if they hold most of the running text.  On other pages it is
     the innermost element around all running text, with the headings and texts
-    beside it; only lines of links are left out there.
+    beside it.  Left out there are lines of links, notices of rights, and short texts in
+    containers of their own before or after the running text: headers and footers without a mark.
     """
     page = PageLines()
     page.feed(html)
@@ -248,16 +328,22 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     lines = outside_chrome(page, sigma)
     if not lines:
         return ""
-    lengths = np.array([len(line[0]) for line in lines], float)
-    chosen = running_text(lengths, np.array([line[1] for line in lines], float), sigma)
-    marked = np.array([not page.articles.keys().isdisjoint(line[3]) for line in lines])
+    lengths = np.array([len(line.text) for line in lines], float)
+    chosen = running_text(lengths, np.array([line.tags for line in lines], float), sigma)
+    marked = np.array([line.in_article for line in lines])
     if 2 * lengths[chosen & marked].sum() > lengths[chosen].sum():
-        return "\n\n".join(line[0] for line, inside in zip(lines, marked, strict=True) if inside)
-    common = set.intersection(*(set(line[3][:-1] or line[3]) for line, is_text in zip(lines, chosen, strict=True) if is_text))
-    article = max(common, default=None)
-    return "\n\n".join(
-        text for text, _, _, around, linked in lines if article is None or article in around or 2 * linked <= len(text)
-    )
+        return "\n\n".join(line.text for line in lines if line.in_article)
+    running = np.flatnonzero(chosen)
+    article = page.common([page.around[lines[i].block] or lines[i].block for i in running])
+
+    def belongs(place: int, line: Line) -> bool:
+        between = running[0] <= place <= running[-1]
+        if page.holds(article, line.block) and (between or article not in page.pages):
+            return True
+        beside = line.container in page.pages or page.holds(line.container, article)
+        return beside and 2 * line.linked <= len(line.text) and not RIGHTS.fullmatch(line.text)
+
+    return "\n\n".join(line.text for place, line in enumerate(lines) if belongs(place, line))
 
 
 def extract_main_text(

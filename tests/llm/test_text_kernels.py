@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -205,3 +206,19 @@ def test_main_text_keeps_sections_named_with_a_word_of_chrome():
 def test_main_text_of_pages_without_the_end_of_the_head(begin):
     page = f"<html><head><meta charset=utf-8><title>T</title><script>var a;</script>\n{begin}<h1>Title</h1><p>{LONG}</p></html>"
     assert html_text.main_text(page).split("\n\n") == [*begin.split("<")[0].split(), "Title", LONG]
+
+
+@pytest.mark.parametrize("wrap", ["<div>{}</div>", "{}"])
+def test_main_text_leaves_out_headers_and_footers_without_a_mark(wrap):
+    text = wrap.format(f"<h1>Title</h1><p>Lead.</p><p>{LONG}</p><p>{LONG}</p><p>End.</p>")
+    page = f"""<body><div>My site</div><div><a href=/a>Home</a> <a href=/b>News</a></div>{text}
+    <div>Made by hand</div><p>Copyright 2020 A Firm. All rights reserved.</p></body>"""
+    assert html_text.main_text(page).split("\n\n") == ["Title", "Lead.", LONG, LONG, "End."]
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<nav>", "<p><b>", "<li><span>", "<h1><i>", "</div>", "<div class=menu>", "<div></span>", "<form>"])
+def test_pages_of_unclosed_tags_take_no_more_than_their_length(tag):
+    text = f"<p>{LONG}</p>" + f"{tag}word " * 100_000
+    start = time.perf_counter()
+    html_text.main_text(text)
+    assert time.perf_counter() - start < 20
