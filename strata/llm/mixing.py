@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.tables import cut, text_key, unused
@@ -58,6 +58,39 @@ def source_targets(
     )
 
 
+def _filled(docs: str, before: str, rest: str, place: str) -> Column:
+    """Which of ``docs``, in their order, bring the sum from ``before`` close to ``rest``.
+
+    A document that would go beyond is passed over, and later ones that fit are taken.  If one
+    more brings the sum closer although it goes beyond, the smallest does.  ``last`` is the last document
+    before the first one passed over, and ``others`` has what is taken after it.
+    """
+    none = F.lit(None).cast(place)
+    start = F.struct(
+        F.col(before).cast("long").alias("sum"),
+        none.alias("last"),
+        F.array().cast(f"array<{place}>").alias("others"),
+        F.lit(None).cast(f"struct<size:bigint,place:{place}>").alias("least"),
+    )
+
+    def step(done: Column, doc: Column) -> Column:
+        fits, whole = done["sum"] + doc["size"] <= F.col(rest), done["least"].isNull()
+        passed = F.struct(doc["size"].alias("size"), doc["place"].alias("place"))
+        return F.struct(
+            F.when(fits, done["sum"] + doc["size"]).otherwise(done["sum"]).alias("sum"),
+            F.when(fits & whole, doc["place"]).otherwise(done["last"]).alias("last"),
+            F.when(fits & ~whole, F.array_append(done["others"], doc["place"])).otherwise(done["others"]).alias("others"),
+            F.when(fits, done["least"]).otherwise(F.least(done["least"], passed)).alias("least"),
+        )
+
+    def end(done: Column) -> Column:
+        closer = done["least"]["size"] < 2 * (F.col(rest) - done["sum"])
+        others = F.when(closer, F.array_append(done["others"], done["least"]["place"])).otherwise(done["others"])
+        return F.struct(done["last"].alias("last"), others.alias("others"))
+
+    return F.aggregate(docs, start, step, end)
+
+
 def mix_sources(
     docs: DataFrame,
     quality: DataFrame | None = None,
@@ -75,8 +108,8 @@ def mix_sources(
     A source's target (``source_targets``) is filled with complete epochs first.
     The rest is drawn without replacement, the chance of a document growing with
     its quality: every document gets the exponential key ``-ln(u) / weight``, and
-    those with the smallest keys are taken until the next one would take the source
-    further from its target than it is.  ``u`` comes from a hash of ``seed``, the id
+    those with the smallest keys are taken.  Where the target is met, documents too large
+    for what is left are passed over for later ones that fit.  ``u`` comes from a hash of ``seed``, the id
     and the text, so reruns agree.  ``quality`` holds positive weights as ``doc_id,
     weight``; documents without one weigh 1.
 
@@ -124,22 +157,26 @@ def mix_sources(
         .select(F.col("source").alias("edge_source"), F.col("slice").alias("edge"), "before")
     )
     at_edge = F.col("source").eqNullSafe(F.col("edge_source")) & (F.col("slice") == F.col("edge"))
-    up_to = Window.partitionBy("source").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    last = (
+    drawn = (
         placed.join(edges, at_edge)
-        .withColumn("sum", F.col("before") + F.coalesce(F.sum("size").over(up_to), F.lit(0)))
-        .groupBy("edge_source", "edge")
-        .agg(F.max(F.when(F.col("sum") + F.col("size") / 2 <= F.col("rest"), F.col("place"))).alias("last"))
+        .groupBy("edge_source", "edge", "before", "rest", "place")  # equal rows are taken together
+        .agg(F.sum("size").alias("size"))
+        .groupBy("edge_source", "edge", "before", "rest")
+        .agg(F.array_sort(F.collect_list(F.struct("place", "size"))).alias("docs"))
+        .select("edge_source", "edge", _filled("docs", "before", "rest", rows.schema["place"].dataType.simpleString()).alias("drawn"))
+    )
+    chosen = (F.col("slice") < F.col("edge")) | (
+        (F.col("slice") == F.col("edge"))
+        & (F.coalesce(F.col("place") <= F.col("drawn.last"), F.lit(False)) | F.array_contains("drawn.others", F.col("place")))
     )
-    drawn = (F.col("slice") < F.col("edge")) | ((F.col("slice") == F.col("edge")) & (F.col("place") <= F.col("last")))
-    return placed.join(last, F.col("source").eqNullSafe(F.col("edge_source")), "left").select(
+    return placed.join(drawn, F.col("source").eqNullSafe(F.col("edge_source")), "left").select(
         "doc_id",
         "text_key",
         "source",
         "size",
         "source_size",
         "target",
-        (F.col("epochs") + F.coalesce(drawn, F.lit(False)).cast("long")).alias("copies"),
+        (F.col("epochs") + F.coalesce(chosen, F.lit(False)).cast("long")).alias("copies"),
     )
 
 

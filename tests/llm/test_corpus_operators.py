@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.llm import (
-    components, decontaminate, exact_dedup, html_text, line_dedup, mixing, ngram_join, passage_dedup, pii, quality,
+    components, decontaminate, exact_dedup, html_text, line_dedup, mixing, ngram_join, passage_dedup, pii, quality, queries,
 )
 from strata.llm.tables import text_key, texts
 
@@ -153,6 +153,21 @@ def test_mix_meets_its_targets(spark):
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in got)
 
 
+@pytest.mark.parametrize(("sizes", "target", "taken"), [
+    ([50] * 20 + [900] + [50] * 20, 1000, 1000), ([700], 400, 700), ([700], 300, 0), ([5, 900, 7], 13, 12), ([], 10, 0)])
+def test_a_mix_passes_over_documents_too_large_for_what_is_left(spark, sizes, target, taken):
+    docs = spark.createDataFrame([([((i / 100, i, 0), s) for i, s in enumerate(sizes)], 0, target)],
+                                 "docs array<struct<place: struct<key: double, doc_id: long, text_key: long>, size: long>>, before long, rest long")
+    drawn = docs.select(mixing._filled("docs", "before", "rest", "struct<key:double,doc_id:bigint,text_key:bigint>").alias("d")).first().d
+    others = {p.doc_id for p in drawn.others}
+    assert sum(s for i, s in enumerate(sizes) if i in others or (drawn.last and i <= drawn.last.doc_id)) == taken
+
+
+def test_small_sources_come_near_their_targets(spark, sf01):
+    rows = queries.source_mix(spark, sf01).groupBy("source", "source_size", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert len(rows) > 10 and all(abs(r.taken - r.target) <= 0.01 * r.target for r in rows)
+
+
 def test_token_files_round_trip(spark, docs, rows, tmp_path):
     tokenizers = pytest.importorskip("tokenizers")
     from strata.llm.token_files import read_token_files, write_token_files
