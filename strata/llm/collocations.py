@@ -20,8 +20,8 @@ from strata.llm.bytetext import Words, byte_set, byte_values, mix, pack, slices
 from strata.llm.tables import cut
 
 SUPPORT, LONGEST, SHARDS = 10, 3, 2
-#: Text read at a time, and how many counts are gathered before they leave a task.
-TEXT_BYTES, HELD = 8 << 20, 1 << 21
+#: Text read at a time, and how many keys or counted phrases are gathered before they leave a task.
+TEXT_BYTES, HELD_KEYS, HELD_PHRASES = 4 << 20, 1 << 21, 1 << 19
 #: Text for each range of keys that is merged at a time.
 RANGE_BYTES = 8 << 20
 #: The filter of found phrases has two to the power of this many bits.
@@ -113,7 +113,7 @@ def _mined(batches: Iterator[pa.RecordBatch], length: int, found: Found, ranges:
         shards = batch.column("shard").to_numpy()[phrases.text[firsts]]
         for shard in np.unique(shards).tolist():
             held.setdefault(shard, []).append(keys[shards == shard] >> dropped)
-        if sum(len(k) for keys in held.values() for k in keys) >= HELD:
+        if sum(len(k) for keys in held.values() for k in keys) >= HELD_KEYS:
             yield from release()
     yield from release()
 
@@ -172,7 +172,7 @@ def _counted(batches: Iterator[pa.RecordBatch], longest: int, found: Found) -> I
     held: list[pa.RecordBatch] = []
     for part in _slice_counts(batches, longest, found):
         held.append(part)
-        if sum(h.num_rows for h in held) >= HELD:
+        if sum(h.num_rows for h in held) >= HELD_PHRASES:
             yield from _summed(held)
             held.clear()
     if held:
