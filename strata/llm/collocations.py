@@ -21,7 +21,7 @@ from strata.llm.tables import cut
 
 SUPPORT, LONGEST, SHARDS = 10, 3, 2
 #: Text read at a time, and how many keys or counted phrases are gathered before they leave a task.
-TEXT_BYTES, HELD_KEYS, HELD_PHRASES = 4 << 20, 1 << 21, 1 << 19
+TEXT_BYTES, HELD_KEYS, HELD_PHRASES = 1 << 20, 1 << 20, 1 << 18
 #: Text for each range of keys that is merged at a time.
 RANGE_BYTES = 8 << 20
 #: The filter of found phrases has two to the power of this many bits.
