@@ -280,13 +280,25 @@ def collocations(
     counts = cut(frequent_phrases(docs, support, longest, shards, text_col, lang_col))
     single = counts.where("length > 0").select("lang", "phrase", "times")
     phrases = counts.where("length > 1").withColumn("words", F.split("phrase", " "))
-    cuts = phrases.select("lang", "phrase", F.col("times").alias("a"), "words", F.explode(F.sequence(F.lit(1), F.col("length") - 1)).alias("k")).select(
-        "lang",
-        "phrase",
-        "a",
-        "k",
-        F.expr(_joined("words", "1", "k")).alias("left_part"),
-        F.expr(_joined("words", "k + 1", "size(words) - k")).alias("right_part"),
+    places = (
+        phrases.where("length > 2")
+        .select("lang", "times", "words", F.explode(F.sequence(F.lit(2), F.col("length") - 1)).alias("part"))
+        .select("lang", "times", "words", "part", F.explode(F.sequence(F.lit(1), F.size("words") - F.col("part") + 1)).alias("first"))
+    )
+    longer = places.groupBy("lang", F.expr(_joined("words", "first", "part")).alias("phrase")).agg(F.max("times").alias("longer"))
+    standing = phrases.drop("words").join(longer, ["lang", "phrase"], "left").where(
+        F.col("longer").isNull() | (F.col("longer") * 100 < F.col("times") * covered_pct)
+    )
+    # The two parts spell the phrase, which needn't move with them
+    cuts = (
+        standing.select("lang", F.col("times").alias("a"), F.split("phrase", " ").alias("words"), F.explode(F.sequence(F.lit(1), F.col("length") - 1)).alias("k"))
+        .select(
+            "lang",
+            "a",
+            "k",
+            F.expr(_joined("words", "1", "k")).alias("left_part"),
+            F.expr(_joined("words", "k + 1", "size(words) - k")).alias("right_part"),
+        )
     )
     lefts = single.select("lang", F.col("phrase").alias("left_part"), F.col("times").alias("l"))
     rights = single.select("lang", F.col("phrase").alias("right_part"), F.col("times").alias("r"))
@@ -295,20 +307,12 @@ def collocations(
         cuts.join(lefts, ["lang", "left_part"])
         .join(rights, ["lang", "right_part"])
         .withColumn("score", F.expr(f"({product}) div (cast(l as decimal(19, 0)) * cast(r as decimal(19, 0)))"))
-        .groupBy("lang", "phrase", "a")
+        .groupBy("lang", F.concat_ws(" ", "left_part", "right_part").alias("phrase"), "a")
         .agg(F.min(F.struct("score", "k", "l", "r")).alias("best"))
     )
-    places = (
-        phrases.where("length > 2")
-        .select("lang", "times", "words", F.explode(F.sequence(F.lit(2), F.col("length") - 1)).alias("part"))
-        .select("lang", "times", "words", "part", F.explode(F.sequence(F.lit(1), F.size("words") - F.col("part") + 1)).alias("first"))
-    )
-    longer = places.groupBy("lang", F.expr(_joined("words", "first", "part")).alias("phrase")).agg(F.max("times").alias("longer"))
     order = Window.partitionBy("lang").orderBy(F.desc("best.score"), F.desc("a"), "phrase")
     return (
-        scored.join(longer, ["lang", "phrase"], "left")
-        .where(F.col("longer").isNull() | (F.col("longer") * 100 < F.col("a") * covered_pct))
-        .withColumn("rank", F.row_number().over(order).cast("long"))
+        scored.withColumn("rank", F.row_number().over(order).cast("long"))
         .where(F.col("rank") <= top)
         .join(counts.where("length = 0").select("lang", F.col("times").alias("n")), "lang")
         .select("lang", "rank", "phrase", "a", F.col("best.l").alias("l"), F.col("best.r").alias("r"), "n", F.col("best.score").alias("score"))
