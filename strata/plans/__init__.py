@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job by name, for the command line."""
-    from strata.plans import audits, cross, demand, fares, fleet, gold, indicator, merges, rates, refresh, trips
+    from strata.plans import audits, cross, demand, drift, fares, fleet, gold, indicator, merges, rates, refresh, trips
     from strata.streaming import ingest
     from strata.streaming import trips as stream_trips
 
-    modules = [trips, gold, indicator, rates, cross, demand, audits, fleet, fares, merges, refresh]
+    modules = [trips, gold, indicator, rates, cross, demand, audits, drift, fleet, fares, merges, refresh]
     found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
     for module in modules:
         for name in getattr(module, "JOBS", ()):

@@ -9,7 +9,7 @@ from strata.operators.cleaning import filter_valid, zone_trip_rules
 from strata.plans.trips import DROPOFF, PICKUP, valid_gps_trips
 from strata.sources.readers import read_feed
 from strata.sources.schemas import TRIP_COLUMNS
-from strata.sources.storage import shared_dir
+from strata.sources.storage import checkpointed
 
 # Jobs of this module that take (spark, base_dir).
 JOBS = (
@@ -97,14 +97,6 @@ def shareable_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     return shared_rides(_valid(spark, base_dir))
 
 
-def _kept(df: DataFrame) -> DataFrame:
-    """``df`` in the shared checkpoint folder, so that later steps start from there."""
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_dir(df.sparkSession))
-    return df.checkpoint()
-
-
 def hot_spots(points: DataFrame, x: str, y: str) -> DataFrame:
     """``peak_x, peak_y, pickups, longitude, latitude`` of the places of greatest demand.
 
@@ -121,7 +113,7 @@ def hot_spots(points: DataFrame, x: str, y: str) -> DataFrame:
     cells = points.groupBy(F.floor((whole(x) - CORNER_X) / CELL).cast("int").alias("x"),
                            F.floor((whole(y) - CORNER_Y) / CELL).cast("int").alias("y")).agg(
         F.count("*").alias("n"), F.sum(whole(x)).alias("sum_x"), F.sum(whole(y)).alias("sum_y"))
-    cells = _kept(cells)
+    cells = checkpointed(cells)
 
     def near(df: DataFrame, reach: int) -> DataFrame:
         """Each row once for every cell within ``reach`` of its own."""
@@ -132,11 +124,11 @@ def hot_spots(points: DataFrame, x: str, y: str) -> DataFrame:
     heat = near(cells, AROUND).groupBy(F.col("to_x").alias("x"), F.col("to_y").alias("y")).agg(F.sum("n").alias("heat"))
     # The hottest of a cell and its neighbours: the least of (-heat, x, y)
     best = near(heat, 1).groupBy("to_x", "to_y").agg(F.min(F.struct((-F.col("heat")).alias("cold"), "x", "y")).alias("to"))
-    ways = _kept(best.select(F.struct(F.col("to_x").alias("x"), F.col("to_y").alias("y")).alias("cell"),
+    ways = checkpointed(best.select(F.struct(F.col("to_x").alias("x"), F.col("to_y").alias("y")).alias("cell"),
                              F.struct("to.x", "to.y").alias("end")))
     while True:
         onward = ways.select(F.col("cell").alias("end"), F.col("end").alias("onward"))
-        longer = _kept(ways.join(onward, "end").select("cell", "end", "onward"))
+        longer = checkpointed(ways.join(onward, "end").select("cell", "end", "onward"))
         if longer.where(F.col("end") != F.col("onward")).isEmpty():
             break
         ways = longer.select("cell", F.col("onward").alias("end"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[int, str] = {}
 
@@ -30,6 +30,14 @@ def shared_dir(spark: SparkSession) -> str:
     return _LOCAL_FALLBACK[key]
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` in the shared checkpoint folder, so that later steps start from there."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A folder for one job over given inputs; the same inputs give the same folder.
 
