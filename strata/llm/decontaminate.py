@@ -7,15 +7,14 @@ length, the window's words are hit.
 
 A benchmark is far smaller than a corpus but has no fixed size.  It is read in
 blocks of at most ``BLOCK_WORDS`` words (or one longer item), each small enough to
-send to all tasks, and the documents pass each block in turn.
+send to all tasks.  The texts are read once for each block; only hits are kept in between.
 """
 
 from __future__ import annotations
 
-import itertools
 import uuid
 from collections.abc import Iterator, Sequence
-from typing import Any
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -168,8 +167,9 @@ def benchmark_blocks(benchmark: DataFrame, id_col: str, text_col: str, size: int
     yield names, pa.array(items, pa.string())
 
 
-_INDEXES: dict[tuple[int, str], PassageIndex] = {}
+_INDEXES: dict[str, PassageIndex] = {}
 HIT = pa.struct([("first", pa.int64()), ("end", pa.int64()), ("start_byte", pa.int64()), ("end_byte", pa.int64())])
+HITS = "array<struct<first: bigint, end: bigint, start_byte: bigint, end_byte: bigint>>"
 
 
 def benchmark_hits(
@@ -191,53 +191,66 @@ def benchmark_hits(
     sorted.  Words are runs of ASCII letters, digits and non-ASCII characters, A-Z
     in lower case.
 
-    No row is shuffled.  NULL texts have no words; items without words match
+    No row is shuffled, unless the benchmark takes several blocks: then the rows meet
+    the hits of earlier blocks once.  NULL texts have no words; items without words match
     nothing, and an item without an id counts towards ``hits`` only.  ``keep``
     limits which columns of ``docs`` are returned.
     """
-    name = {c: unused(c, docs) for c in ("n_words", "hits", "items")}
-    shape = "array<struct<first: bigint, end: bigint, start_byte: bigint, end_byte: bigint>>"
-    rows = docs.withColumns(
-        {name["n_words"]: F.lit(0).cast("long"), name["hits"]: F.array().cast(shape), name["items"]: F.array().cast("array<string>")}
-    )
-    run = uuid.uuid4().hex
-    wanted = [*(docs.columns if keep is None else keep), *name.values()]
+    n_words, hits, items, digest = (unused(c, docs) for c in ("n_words", "hits", "items", "digest"))
     blocks = benchmark_blocks(benchmark, item_id_col, item_text_col, block_words)
-    following = next(blocks, None)
-    for number in itertools.count():
+    block, following = next(blocks), next(blocks, None)
+    keyed = docs.withColumn(digest, F.md5(F.col(text_col)))
+    nothing = F.array().cast(HITS), F.array().cast("array<string>")
+    rows = docs.withColumns({hits: nothing[0], items: nothing[1]})
+    earlier: list[DataFrame] = []
+    while following is not None:
+        # Hits depend on the text alone, so they are kept by its hash, and only where there are any
+        found = _search(keyed.withColumns({hits: nothing[0], items: nothing[1]}), text_col, [digest], (n_words, hits, items), block, window)
+        earlier.append(cut(found.where(F.size(hits) > 0).groupBy(digest).agg(F.first(hits).alias(hits), F.first(items).alias(items))))
         block, following = following, next(blocks, None)
-        if number:
-            rows = cut(rows)  # else every block would need a Python worker of its own at once
-        returned = rows.columns if following else wanted
-        sent = docs.sparkSession.sparkContext.broadcast(block)
-
-        def scan(batches: Iterator[pa.RecordBatch], sent: Any = sent, key: Any = (number, run), returned: Any = returned) -> Iterator[pa.RecordBatch]:
-            if key not in _INDEXES:
-                _INDEXES.clear()
-                _INDEXES[key] = PassageIndex(*sent.value, window)
-            for batch in slices(batches, text_col):
-                words, ranges, found = _INDEXES[key].search(batch.column(text_col))
-                _, offsets = pack(batch.column(text_col))
-                earlier = batch.column(name["hits"]).to_pylist()
-                hits, items = [], []
-                for i, own in enumerate(ranges):
-                    own = merged(own + [(h["first"], h["end"]) for h in earlier[i]]) if earlier[i] else own
-                    at = words.first[i]
-                    hits.append(
-                        [(a, b, words.starts[at + a] - offsets[i], words.ends[at + b - 1] - offsets[i]) for a, b in own]
-                    )
-                    known = batch.column(name["items"])[i].as_py()
-                    items.append(sorted({*known, *(x for x in found[i] if x is not None)}))
-                new = {
-                    name["n_words"]: pa.array(np.diff(words.first)),
-                    name["hits"]: pa.array(hits, pa.list_(HIT)),
-                    name["items"]: pa.array(items, pa.list_(pa.string())),
-                }
-                yield pa.record_batch([new[c] if c in new else batch.column(c) for c in returned], returned)
-
-        rows = rows.mapInArrow(scan, rows.select(*[F.col(f"`{c}`") for c in returned]).schema)
-        if following is None:
-            return rows
+    if earlier:
+        known = reduce(DataFrame.unionByName, earlier).groupBy(digest).agg(
+            F.flatten(F.collect_list(hits)).alias(hits), F.flatten(F.collect_list(items)).alias(items)
+        )
+        rows = keyed.join(known, digest, "left").withColumns(
+            {hits: F.coalesce(hits, nothing[0]), items: F.coalesce(items, nothing[1])}
+        )
+    return _search(rows, text_col, docs.columns if keep is None else keep, (n_words, hits, items), block, window)
+
+
+def _search(
+    rows: DataFrame, text_col: str, keep: Sequence[str], names: tuple[str, str, str], block: tuple[list[str], pa.Array], window: int
+) -> DataFrame:
+    """The columns ``keep`` of ``rows`` and, under ``names``, the number of words, and the hits and items with those of one block added."""
+    n_words, hits_name, items_name = names
+    returned, key = [*keep, *names], uuid.uuid4().hex
+    read = dict.fromkeys([*keep, text_col, hits_name, items_name])
+    sent = rows.sparkSession.sparkContext.broadcast(block)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if key not in _INDEXES:
+            _INDEXES.clear()
+            _INDEXES[key] = PassageIndex(*sent.value, window)
+        for batch in slices(batches, text_col):
+            words, ranges, found = _INDEXES[key].search(batch.column(text_col))
+            _, offsets = pack(batch.column(text_col))
+            earlier = batch.column(hits_name).to_pylist()
+            hits, items = [], []
+            for i, own in enumerate(ranges):
+                own = merged(own + [(h["first"], h["end"]) for h in earlier[i]]) if earlier[i] else own
+                at = words.first[i]
+                hits.append([(a, b, words.starts[at + a] - offsets[i], words.ends[at + b - 1] - offsets[i]) for a, b in own])
+                known = batch.column(items_name)[i].as_py()
+                items.append(sorted({*known, *(x for x in found[i] if x is not None)}))
+            new = {
+                n_words: pa.array(np.diff(words.first)),
+                hits_name: pa.array(hits, pa.list_(HIT)),
+                items_name: pa.array(items, pa.list_(pa.string())),
+            }
+            yield pa.record_batch([new[c] if c in new else batch.column(c) for c in returned], returned)
+
+    shape = rows.withColumn(n_words, F.lit(0).cast("long")).select(*[F.col(f"`{c}`") for c in returned]).schema
+    return rows.select(*[F.col(f"`{c}`") for c in read]).mapInArrow(scan, shape)
 
 
 def hit_words(hits: Column) -> Column:
