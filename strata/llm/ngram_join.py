@@ -177,8 +177,9 @@ def join_near_duplicates(
     2. Sets sharing a band of their signature (``choose_bands``) become
        candidates, each tied to the smallest id of the band, never to all others.
     3. Candidates that hang together are compared on their full sets, in blocks of
-       about ``block_rows``: a large group is many blocks, spread over tasks.  Only
-       counts and one tie per document leave a block, not pairs.
+       about ``block_rows``: a large group is many blocks, spread over tasks.  A text
+       goes only to blocks with a band of its own, so chains of chance candidates stay
+       cheap, however long.  Only counts and one tie per document leave a block, not pairs.
 
     Documents without words are alone and have no links.  Rows that
     repeat an id and text get equal results; those that repeat an id with another text
@@ -230,10 +231,18 @@ def _classified(
             F.pmod(F.xxhash64("node"), "n_blocks").cast("int").alias("own"),
         )
     )
+    # In a group of several blocks, a set meets the blocks that share a band with it
+    banded = (
+        classes.select("node", "bands")
+        .join(placed.where("n_blocks > 1").select("node", "own"), "node")
+        .select("node", "own", F.explode("bands").alias("band"))
+    )
+    mates = banded.join(banded.groupBy("band").agg(F.collect_set("own").alias("blocks")), "band")
+    others = mates.select("node", F.explode("blocks").alias("other")).groupBy("node").agg(F.collect_set("other").alias("others"))
     # One text stands for a class; rows that repeat its id and text are one
     meeting = (
-        rows.join(placed, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        rows.join(placed.join(others, "node", "left"), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
+        .withColumn("other", F.explode(F.coalesce("others", F.array(F.lit(0)))))
         .select(
             F.col("component").alias("candidate"),
             F.least("own", "other").alias("low"),

@@ -118,6 +118,17 @@ def test_near_duplicates(docs, rows, block_rows):
     assert got == {i: (group[i], links[i]) for i in sets}
 
 
+def test_long_chains_of_near_duplicates(spark):
+    # Each text shares most words with the next ones only, so all hang together but few are alike.
+    words = [f"w{i}" for i in range(700)]
+    table = [(i, " ".join(words[2 * i : 2 * i + 60])) for i in range(300)]
+    sets = [{tuple(t.split()[a : a + 5]) for a in range(56)} for _, t in table]
+    links = [sum(a != b and len(a & b) >= 0.8 * len(a | b) for b in sets) for a in sets]
+    docs = spark.createDataFrame(table, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.class_id, r.n_links) for r in ngram_join.join_near_duplicates(docs, block_rows=20).collect()}
+    assert got == {i: (0, n) for i, n in enumerate(links)}
+
+
 def test_near_duplicates_with_repeated_and_missing_ids(spark):
     a, b, c, d = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "abcd")
     table = [(1, a), (2, a + " x"), (2, b), (2, b), (3, b + " x"), (3, c), (None, c + " x"), (None, d), (None, d + " x"), (4, None)]
