@@ -54,7 +54,8 @@ def with_expected_fare(trips: DataFrame, learn_from: Column) -> DataFrame:
     Each rate code has its own tariff, a base with a price per mile and per minute, learned from
     the plausible ones of the trips for which ``learn_from`` holds.  Codes with few trips, new
     and missing ones share the tariff of all.  Only distance, duration and rate code count.
-    The tariffs have a row for each rate code; trips stay where they are.
+    The tariffs have a row for each rate code and go to the trips.  Nearly all trips have the
+    same code, so dealing them out by it would bring them to one task.
     """
     micros = F.expr(f"timestampdiff(microsecond, {PICKUP}, {DROPOFF})")
     rows = trips.withColumns({"_miles": _within(F.col("trip_distance"), MOST_MILES), "_minutes": _within(micros / F.lit(60e6), MOST_MINUTES)})
@@ -66,7 +67,7 @@ def with_expected_fare(trips: DataFrame, learn_from: Column) -> DataFrame:
         F.col("RatecodeID").alias("_code"), *[F.col(c).alias(f"own_{c}") for c in ("base", "per_mile", "per_minute")])
     tariff = {c: F.coalesce(f"own_{c}", c, F.lit(0.0)) for c in ("base", "per_mile", "per_minute")}
     expected = tariff["base"] + tariff["per_mile"] * F.col("_miles") + tariff["per_minute"] * F.col("_minutes")
-    return (rows.join(by_code, F.col("RatecodeID") == F.col("_code"), "left").join(F.broadcast(fit_tariffs(plausible).drop("n")))
+    return (rows.join(F.broadcast(by_code), F.col("RatecodeID") == F.col("_code"), "left").join(F.broadcast(fit_tariffs(plausible).drop("n")))
             .select(*trips.columns, expected.alias("expected_fare"))
             .withColumn("unexplained", F.col("fare_amount") - F.col("expected_fare")))
 

@@ -157,6 +157,18 @@ def test_expected_fares(spark, data_root):
     assert later.unexplained.abs().median() < 0.25 * (later.fare_amount - usual).abs().median()
 
 
+def test_trips_are_not_dealt_out_by_rate_code(spark):
+    """Most trips share a code, so one task would read them; tariffs go to the trips, large tables or not."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        trips = spark.createDataFrame([trip()] * 5, TRIP_RECORDS).select(*fares.FARE_COLUMNS)
+        plan = fares.with_expected_fare(trips, F.lit(True))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
 def test_expected_fares_of_odd_trips(spark):
     learned = [trip(T0 + dt.timedelta(hours=i), 5 + i % 17, miles=1.0 + i % 5, fare=3 + 2.0 * (1 + i % 5) + 0.5 * (5 + i % 17)) for i in range(200)]
     odd = [trip(dt.datetime(2024, 6, 2), m, miles=d, code=c, fare=f) for m, d, c, f in
