@@ -56,6 +56,28 @@ def match_reversals(trips: DataFrame) -> DataFrame:
     ``cancelled`` or ``standing``, a reversal is ``reversal`` or, without a charge,
     ``unmatched reversal``; rows without an amount charged are ``standing``.
 
+    Only rows that may pair are counted, see ``may_pair``; all others stand as they are.
+    """
+    pairing, others = may_pair(trips)
+    return others.select(*TRIP_COLUMNS, F.lit("standing").alias("settlement")).unionByName(_settled(pairing))
+
+
+def may_pair(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The reversals with the rows that look like their charges, and all other rows.
+
+    Rows are told apart by a hash of what a charge and its reversal share.  A few rows that
+    meet by chance are among the first, but no charge with a reversal is among the second.
+    Only the hashes of reversals are held in memory; trips pass by.
+    """
+    shared = F.xxhash64(*[F.col(c) for c in TRIP_COLUMNS if c not in AMOUNTS], *[F.abs(c) for c in AMOUNTS])
+    keyed = trips.withColumn("_shared", shared)
+    reversals = keyed.where(F.col("total_amount") < 0).select("_shared").distinct().hint("shuffle_hash")
+    return tuple(keyed.join(reversals, "_shared", how).drop("_shared") for how in ("left_semi", "left_anti"))
+
+
+def _settled(trips: DataFrame) -> DataFrame:
+    """``match_reversals`` by counting all of ``trips``.
+
     Charges and reversals that can pair differ in nothing but the sign, so they are counted
     in one group and the rows made again from the counts: copies meet before the shuffle,
     and no group is gathered, however often a row repeats.  NULLs match each other, as do

@@ -51,6 +51,15 @@ def test_reversals_pair_with_charges_one_to_one(spark):
     assert {s for _, s in want} == {"cancelled", "standing", "reversal", "unmatched reversal"}
 
 
+def test_only_rows_that_may_pair_are_counted(spark):
+    """Charges without a reversal pass by, whatever the sign of their zeros; only reversals' hashes are kept for them."""
+    free = [trip(zone=zone, fee=-0.0) for zone in range(3, 40)]
+    paired = [trip(), trip(), negated(trip()), negated(trip(code=2)), trip(fee=0.0), negated(trip(fee=0.0))]
+    pairing, others = audits.may_pair(spark.createDataFrame(free + paired, TRIP_RECORDS))
+    assert Counter(map(tuple, pairing.collect())) == Counter(paired)
+    assert Counter(map(tuple, others.collect())) == Counter(free)
+
+
 def test_rows_repeat_in_several_parts(spark):
     df = spark.createDataFrame([("a", 7), ("b", 3), ("c", 0), ("d", 1), ("e", 6)], "x string, n long")
     assert Counter(r.x for r in audits.repeat_rows(df, F.col("n"), most=3).collect()) == {"a": 7, "b": 3, "d": 1, "e": 6}
