@@ -102,6 +102,19 @@ def test_repeated_passages(docs, rows, most):
         assert got[i] == bytes(c for b, c in enumerate(t) if b not in gone)
 
 
+def test_repeated_passages_write_down_no_texts(spark):
+    """Only lists of anchors are kept between steps, so the folder for them stays far smaller than the corpus."""
+    def written():
+        folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+
+    draw = random.Random(3)
+    texts_ = ["".join(draw.choices("abcdefghijklmnop ", k=4000)) for _ in range(100)]
+    before = written()
+    passage_dedup.remove_repeated_passages(spark.createDataFrame(list(enumerate(texts_ * 2)), "doc_id long, text string"))
+    assert written() - before < 800_000 / 2
+
+
 @pytest.mark.parametrize("block_rows", [256, 4])
 def test_near_duplicates(docs, rows, block_rows):
     sets = {}
