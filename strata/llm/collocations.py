@@ -21,7 +21,7 @@ from strata.llm.tables import cut
 
 SUPPORT, LONGEST, SHARDS = 10, 3, 2
 #: Text read at a time, and how many keys or counted phrases are gathered before they leave a task.
-TEXT_BYTES, HELD_KEYS, HELD_PHRASES = 1 << 20, 1 << 20, 1 << 18
+TEXT_BYTES, HELD_KEYS, HELD_PHRASES = 1 << 20, 1 << 20, 1 << 19
 #: Text for each range of keys that is merged at a time.
 RANGE_BYTES = 8 << 20
 #: The filter of found phrases has two to the power of this many bits.
@@ -85,6 +85,28 @@ class Phrases:
         return words.dictionary_encode()
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """``numbers`` compressed, with the bytes of one place value together, as the high ones are nearly all alike."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), "zstd", asbytes=True)
+
+
+def _from_planes(data: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    raw = np.frombuffer(pa.decompress(data, width * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(raw.reshape(width, -1).T).view(kind).ravel()
+
+
+def packed(keys: np.ndarray, times: np.ndarray) -> bytes:
+    """Ascending ``keys`` and how often each occurs, compressed: steps between keys are small, and most times are 1."""
+    return _planes(np.concatenate([np.diff(keys, prepend=keys.dtype.type(0)), times]))
+
+
+def unpacked(data: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``size`` keys and times that ``packed`` made ``data`` from."""
+    steps, times = _from_planes(data, 2 * size, np.uint32).reshape(2, -1)
+    return np.cumsum(steps, dtype=np.uint32), times
+
+
 def _mined(batches: Iterator[pa.RecordBatch], length: int, found: Found, ranges: int) -> Iterator[pa.RecordBatch]:
     """Counts of the candidate phrases of ``length`` words by shard, as sorted arrays for each range of keys.
 
@@ -102,9 +124,10 @@ def _mined(batches: Iterator[pa.RecordBatch], length: int, found: Found, ranges:
             columns = [
                 pa.array(some),
                 pa.array(np.full(len(some), shard, np.int32)),
-                *(pa.array([x[edges[i] : edges[i + 1]].tobytes() for i in some], pa.binary()) for x in (key, times)),
+                pa.array(np.diff(edges)[some]),
+                pa.array([packed(key[edges[i] : edges[i + 1]], times[edges[i] : edges[i + 1]]) for i in some], pa.binary()),
             ]
-            yield pa.record_batch(columns, ["range", "shard", "keys", "times"])
+            yield pa.record_batch(columns, ["range", "shard", "size", "counts"])
         held.clear()
 
     for batch in slices(batches, "text", TEXT_BYTES):
@@ -156,39 +179,91 @@ def _merged(batches: Iterator[pa.RecordBatch], support: int, shards: int, ranges
         return pa.record_batch([pa.array([place[0]]), pa.array([packed], pa.binary())], ["range", "found"])
 
     for batch in batches:
-        for number, shard, keys, times in zip(*(batch.column(c).to_pylist() for c in ("range", "shard", "keys", "times")), strict=True):
+        for number, shard, size, counts in zip(*(batch.column(c).to_pylist() for c in ("range", "shard", "size", "counts")), strict=True):
             if held and number != place[0]:
                 yield end_range()
             elif held and shard != place[1]:
                 end_shard()
             place = number, shard
-            held.append((np.frombuffer(keys, np.uint32), np.frombuffer(times, np.uint32)))
+            held.append(unpacked(counts, size))
     if held:
         yield end_range()
 
 
-def _counted(batches: Iterator[pa.RecordBatch], longest: int, found: Found) -> Iterator[pa.RecordBatch]:
-    """Exact counts of the found phrases as ``lang, length, phrase, times``; length 0 has the number of all words."""
+def _counted(batches: Iterator[pa.RecordBatch], longest: int, found: Found, ranges: int) -> Iterator[pa.RecordBatch]:
+    """Exact counts of the found phrases for each range of keys, language and length, as compressed texts and times.
+
+    A phrase has no line end, so its phrases are one text with a line for each.  Length 0 has the number of all words.
+    """
     held: list[pa.RecordBatch] = []
-    for part in _slice_counts(batches, longest, found):
+    for part in _slice_counts(batches, longest, found, ranges):
         held.append(part)
         if sum(h.num_rows for h in held) >= HELD_PHRASES:
-            yield from _summed(held)
+            yield _phrase_lists(_summed(held))
             held.clear()
     if held:
-        yield from _summed(held)
+        yield _phrase_lists(_summed(held))
 
 
-def _summed(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-    keys = ["lang", "length", "phrase"]
+def _summed(parts: list[pa.RecordBatch]) -> pa.Table:
+    keys = ["range", "lang", "length", "phrase"]
     summed = pa.Table.from_batches(parts).group_by(keys).aggregate([("times", "sum")])
-    return summed.select([*keys, "times_sum"]).rename_columns([*keys, "times"]).to_batches()
+    return summed.select([*keys, "times_sum"]).rename_columns([*keys, "times"]).combine_chunks()
+
+
+def _phrase_lists(counts: pa.Table) -> pa.RecordBatch:
+    lang = counts["lang"].combine_chunks().dictionary_encode()
+    length, number = counts["length"].to_numpy().astype(np.int64), counts["range"].to_numpy().astype(np.int64)
+    group = (number * len(lang.dictionary) + lang.indices.to_numpy()) * (length.max() + 1) + length
+    order = np.argsort(group, kind="stable")
+    starts = np.flatnonzero(np.diff(group[order], prepend=-1))
+    ends = np.append(starts[1:], len(order)).astype(np.int64)
+    phrases = counts["phrase"].combine_chunks().cast(pa.large_string()).take(pa.array(order))
+    lists = pa.LargeListArray.from_arrays(pa.array(np.append(starts, len(order))), phrases)
+    lines = [x.as_buffer() for x in pc.binary_join(lists, pa.scalar("\n", pa.large_string())).cast(pa.large_binary())]
+    times = counts["times"].to_numpy()[order]
+    first = pa.array(order[starts])
+    columns = {c: counts[c].combine_chunks().take(first) for c in ("range", "lang", "length")}
+    columns |= {
+        "bytes": pa.array([len(x) for x in lines], pa.int64()),
+        "phrases": pa.array([pa.compress(x, "zstd", asbytes=True) for x in lines], pa.binary()),
+        "size": pa.array(ends - starts),
+        "times": pa.array([_planes(times[a:b]) for a, b in zip(starts, ends, strict=True)], pa.binary()),
+    }
+    return pa.record_batch(columns)
+
+
+def _totals(batches: Iterator[pa.RecordBatch], support: int) -> Iterator[pa.RecordBatch]:
+    """The phrases that occur ``support`` times, and the numbers of all words; rows arrive sorted by range."""
+    held: list[pa.RecordBatch] = []
+    place = None
+
+    def frequent() -> Iterator[pa.RecordBatch]:
+        summed = _summed(held)
+        kept = summed.filter(pc.or_(pc.greater_equal(summed["times"], support), pc.equal(summed["length"], 0)))
+        held.clear()
+        yield from kept.drop_columns("range").to_batches()
 
+    for batch in batches:
+        for row in batch.to_pylist():
+            if held and row["range"] != place:
+                yield from frequent()
+            place = row["range"]
+            lines = pa.decompress(row["phrases"], row["bytes"], "zstd", asbytes=True)
+            phrases = pc.split_pattern(pa.array([lines.decode()], pa.large_string()), "\n").values.cast(pa.string())
+            same = [pa.repeat(pa.scalar(row[c], batch.schema.field(c).type), row["size"]) for c in ("range", "lang", "length")]
+            times = pa.array(_from_planes(row["times"], row["size"], np.int64))
+            held.append(pa.record_batch([*same, phrases, times], ["range", "lang", "length", "phrase", "times"]))
+    if held:
+        yield from frequent()
 
-def _slice_counts(batches: Iterator[pa.RecordBatch], longest: int, found: Found) -> Iterator[pa.RecordBatch]:
-    def rows(lang: pa.Array, length: int, phrase: pa.Array, times: np.ndarray) -> pa.RecordBatch:
-        lengths = pa.array(np.full(len(lang), length, np.int32))
-        return pa.record_batch([lang, lengths, phrase.cast(pa.string()), pa.array(times)], ["lang", "length", "phrase", "times"])
+
+def _slice_counts(batches: Iterator[pa.RecordBatch], longest: int, found: Found, ranges: int) -> Iterator[pa.RecordBatch]:
+    dropped = np.uint64(64 - (ranges.bit_length() - 1))
+
+    def rows(keys: np.ndarray, lang: pa.Array, length: int, phrase: pa.Array, times: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.array((keys >> dropped).astype(np.int64)), lang, pa.array(np.full(len(lang), length, np.int32))]
+        return pa.record_batch([*columns, phrase.cast(pa.string()), pa.array(times)], ["range", "lang", "length", "phrase", "times"])
 
     for batch in slices(batches, "text", TEXT_BYTES):
         phrases = Phrases(batch)
@@ -197,12 +272,13 @@ def _slice_counts(batches: Iterator[pa.RecordBatch], longest: int, found: Found)
         langs = batch.column("lang").dictionary_encode()
         lang = langs.indices.to_numpy()[phrases.text].astype(np.int64)
         totals = np.bincount(lang, minlength=len(langs.dictionary))
-        yield rows(langs.dictionary, 0, pa.array([""] * len(totals)), totals)
+        yield rows(np.zeros(len(totals), np.uint64), langs.dictionary, 0, pa.array([""] * len(totals)), totals)
         words = phrases.spelled()
         word = words.indices.to_numpy().astype(np.int64)
         code = lang  # a number for each phrase of the current length, with its language
         for length, firsts, keys in phrases.candidates(longest, found):
-            firsts = firsts[found.has(keys)]
+            known = found.has(keys)
+            firsts, keys = firsts[known], keys[known]
             # the code of the phrase without its last word, and that word, fit in one number
             pairs = code[firsts] * len(words.dictionary) + word[firsts + length - 1]
             _, example, which = np.unique(pairs, return_index=True, return_inverse=True)
@@ -211,7 +287,7 @@ def _slice_counts(batches: Iterator[pa.RecordBatch], longest: int, found: Found)
             at = firsts[example]
             parts = [words.dictionary.take(pa.array(word[at + i])) for i in range(length)]
             phrase = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())) if length > 1 else parts[0]
-            yield rows(langs.dictionary.take(pa.array(lang[at])), length, phrase, np.bincount(which, minlength=len(at)))
+            yield rows(keys[example], langs.dictionary.take(pa.array(lang[at])), length, phrase, np.bincount(which, minlength=len(at)))
 
 
 def frequent_phrases(
@@ -240,15 +316,21 @@ def frequent_phrases(
     for length in range(1, longest + 1):
         found.add(
             rows.select("text", "lang_key", "shard")
-            .mapInArrow(partial(_mined, length=length, found=found, ranges=ranges), "range bigint, shard int, keys binary, times binary")
+            .mapInArrow(partial(_mined, length=length, found=found, ranges=ranges), "range bigint, shard int, size bigint, counts binary")
             .repartition("range")
             .sortWithinPartitions("range", "shard")
             .mapInArrow(partial(_merged, support=support, shards=shards, ranges=ranges), "range bigint, found binary")
         )
-    counted = rows.select("text", "lang", "lang_key").mapInArrow(
-        lambda batches: _counted(batches, longest, found), "lang string, length int, phrase string, times bigint"
+    return (
+        rows.select("text", "lang", "lang_key")
+        .mapInArrow(
+            partial(_counted, longest=longest, found=found, ranges=ranges),
+            "range bigint, lang string, length int, bytes bigint, phrases binary, size bigint, times binary",
+        )
+        .repartition("range")
+        .sortWithinPartitions("range")
+        .mapInArrow(partial(_totals, support=support), "lang string, length int, phrase string, times bigint")
     )
-    return counted.groupBy("lang", "length", "phrase").agg(F.sum("times").alias("times")).where((F.col("times") >= support) | (F.col("length") == 0))
 
 
 def _joined(words: str, first: str, length: str) -> str:

@@ -153,6 +153,15 @@ def test_collocations(text_docs, text_rows, longest, shards, top):
     assert len(rows) == len(want) > 30 and set(rows) == want
 
 
+def test_counts_are_packed_before_they_move():
+    """Keys as dense as a million in 64 ranges take under 3 of their 8 bytes each, and come back as they were."""
+    keys = np.unique(np.random.default_rng(5).integers(0, 2**32, 16384, dtype=np.uint32))
+    times = np.where(np.arange(len(keys)) % 50, 1, 70_000).astype(np.uint32)
+    data = collocations.packed(keys, times)
+    assert len(data) < 3 * len(keys)
+    assert all((a == b).all() for a, b in zip(collocations.unpacked(data, len(keys)), (keys, times), strict=True))
+
+
 def test_scores_of_phrases_beyond_64_bits(spark, monkeypatch):
     counts = [("en", 0, "", 10**15), ("en", 1, "a", 4 * 10**13 + 1), ("en", 1, "b", 7 * 10**13), ("en", 2, "a b", 3 * 10**13)]
     monkeypatch.setattr(collocations, "frequent_phrases", lambda *_: spark.createDataFrame(counts, "lang string, length int, phrase string, times long"))
